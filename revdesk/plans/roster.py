@@ -135,20 +135,31 @@ def supplement_rows(supplement_sheets: DataFrame) -> DataFrame:
 def milestone_register(first: DataFrame, roster: DataFrame, supplement: DataFrame) -> DataFrame:
     """Upgrade date per roster alias: notices first, the supplement for the rest.
 
-    The supplement is applied once, by key, to roster aliases without a notice;
-    its earliest date wins (NULL last, then file name and row).
+    Notice rows (one per alias) and the roster's supplement rows are stacked and
+    one row per alias is picked in a single aggregate: a notice always wins;
+    otherwise the earliest supplement date (NULL last, then file name and row).
+    The supplement is thus applied once, by key, and only where a notice is
+    missing; ``first`` is evaluated once.
     """
-    from_notice = first.select(
-        "alias", "nick_name", "milestone_date", F.lit("notice").alias("source")
+    notices = first.select(
+        "alias",
+        "nick_name",
+        "milestone_date",
+        F.lit(0).alias("_prio"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("int").alias("row_index"),
     )
-    missing = roster.join(first.select("alias"), "alias", "left_anti")
-    backfill = earliest_per_key(
-        supplement.join(missing, "alias", "left_semi"),
+    backfill = supplement.join(roster, "alias", "left_semi").select(
+        "alias", "nick_name", "milestone_date", F.lit(1).alias("_prio"), "file_name", "row_index"
+    )
+    picked = earliest_per_key(
+        notices.unionByName(backfill),
         ["alias"],
-        ["milestone_date", "file_name", "row_index"],
-        ["nick_name", "milestone_date"],
-    ).select("alias", "nick_name", "milestone_date", F.lit("supplement").alias("source"))
-    return from_notice.unionByName(backfill)
+        ["_prio", "milestone_date", "file_name", "row_index"],
+        ["nick_name", "milestone_date", "_prio"],
+    )
+    source = F.when(F.col("_prio") == 0, "notice").otherwise("supplement")
+    return picked.select("alias", "nick_name", "milestone_date", source.alias("source"))
 
 
 def milestone_coverage(roster: DataFrame, first: DataFrame, supplement: DataFrame) -> DataFrame:

@@ -16,11 +16,6 @@ from revdesk.functions import cells as C
 LEDGER_COLUMNS = ["file_name", "row_index", "nick_name", "alias", "biz_date", "date_text", "amount"]
 
 
-def _date_cell():
-    """Date cell of a deal row: the publication date if present, else the date."""
-    return F.when(C.has_label(L.PUBLISH_DATE), C.cell(L.PUBLISH_DATE)).otherwise(C.cell(L.DATE))
-
-
 def _missing_deal_headers():
     """Required deal headers that the row's header row lacks, in a fixed order."""
     return F.filter(
@@ -34,6 +29,26 @@ def _missing_deal_headers():
     )
 
 
+def _resolve(rows: DataFrame, keep: list[str], positions: dict[str, object], extra: dict | None = None) -> DataFrame:
+    """Look every needed header up once, then fetch each cell once.
+
+    Positions and cells land in their own projections, so each is computed
+    once per row and shared by the conversions that follow, instead of being
+    re-derived inside every output expression.
+    """
+    with_pos = rows.select(
+        *keep,
+        "cells",
+        *[(p if not isinstance(p, str) else C.label_position(p)).alias(f"_p_{n}") for n, p in positions.items()],
+        *[(e).alias(n) for n, e in (extra or {}).items()],
+    )
+    return with_pos.select(
+        *keep,
+        *(extra or {}).keys(),
+        *[C.cell_at_position(F.col(f"_p_{n}")).alias(f"_c_{n}") for n in positions],
+    )
+
+
 def commercial_ledger_rows(deal_sheets: DataFrame) -> DataFrame:
     """The deal ledger with every column kept for downstream audits.
 
@@ -44,32 +59,42 @@ def commercial_ledger_rows(deal_sheets: DataFrame) -> DataFrame:
     fails the job with the file and sheet named.
     """
     rows = deal_sheets.filter(F.col("sheet_index") == 0)
-    missing = _missing_deal_headers()
+    second = C.second_label_position(L.AMOUNT)
+    date_pos = F.when(C.has_label(L.PUBLISH_DATE), C.label_position(L.PUBLISH_DATE)).otherwise(
+        C.label_position(L.DATE)
+    )
+    r = _resolve(
+        rows,
+        ["file_name", "sheet_name", "row_index"],
+        {
+            "name": L.ACCOUNT_NAME,
+            "alias": L.ALIAS,
+            "date": date_pos,
+            "amount": F.when(second > 0, second).otherwise(C.label_position(L.AMOUNT)),
+        },
+        {"_missing": _missing_deal_headers()},
+    )
     fail = F.raise_error(
         F.concat(
             F.lit("deal sheet lacks required headers "),
-            F.array_join(missing, ","),
+            F.array_join("_missing", ","),
             F.lit(": file "),
             F.col("file_name"),
             F.lit(", sheet "),
             F.col("sheet_name"),
         )
     )
-    name_cell = C.cell(L.ACCOUNT_NAME)
-    keep = F.when(F.size(missing) > 0, fail).otherwise(name_cell.isNotNull())
-    amount_pos = F.when(
-        C.second_label_position(L.AMOUNT) > 0, C.second_label_position(L.AMOUNT)
-    ).otherwise(C.label_position(L.AMOUNT))
-    d = _date_cell()
-    return rows.filter(keep).select(
+    keep = F.when(F.size("_missing") > 0, fail).otherwise(F.col("_c_name").isNotNull())
+    d = F.col("_c_date")
+    return r.filter(keep).select(
         "file_name",
         "sheet_name",
         "row_index",
-        C.cell_text(name_cell).alias("nick_name"),
-        C.alias_key(C.cell_text(C.cell(L.ALIAS))).alias("alias"),
+        C.cell_text(F.col("_c_name")).alias("nick_name"),
+        C.alias_key(C.cell_text(F.col("_c_alias"))).alias("alias"),
         C.cell_date(d).alias("biz_date"),
         C.cell_date_text(d).alias("date_text"),
-        C.cell_amount(C.cell_at_position(amount_pos)).alias("amount"),
+        C.cell_amount(F.col("_c_amount")).alias("amount"),
     )
 
 
@@ -92,17 +117,22 @@ def novel_ledger(report_sheets: DataFrame) -> DataFrame:
     amount_pos = C.first_position_where(lambda h: h.contains(L.TOPUP_MARKER))
     rows = report_sheets.filter(F.col("file_name").contains(L.NOVEL_FILE_MARKER) & sheet_ok)
     rows = rows.withColumn("_amount_pos", amount_pos).filter(F.col("_amount_pos") > 0)
-    d = C.cell(L.DATE)
-    return rows.select(
+    r = _resolve(
+        rows,
+        ["file_name", "sheet_name", "row_index"],
+        {"nick": L.NICK_NAME, "alias": L.ALIAS, "date": L.DATE, "amount": F.col("_amount_pos")},
+    )
+    d = F.col("_c_date")
+    return r.select(
         "file_name",
         "sheet_name",
         "row_index",
         F.concat("file_name", "sheet_name").alias("source_tag"),
-        C.cell_text(C.cell(L.NICK_NAME)).alias("nick_name"),
-        C.alias_key(C.cell_text(C.cell(L.ALIAS))).alias("alias"),
+        C.cell_text(F.col("_c_nick")).alias("nick_name"),
+        C.alias_key(C.cell_text(F.col("_c_alias"))).alias("alias"),
         C.cell_date(d).alias("biz_date"),
         C.cell_date_text(d).alias("date_text"),
-        C.cell_amount(C.cell_at_position(F.col("_amount_pos"))).alias("amount"),
+        C.cell_amount(F.col("_c_amount")).alias("amount"),
     )
 
 
@@ -115,16 +145,27 @@ def dispatch_ledger(report_sheets: DataFrame, sort: bool = True) -> DataFrame:
     rows = report_sheets.filter(
         F.col("file_name").contains(L.DISPATCH_FILE_MARKER) & (F.col("sheet_name") == L.DISPATCH_SHEET)
     )
-    d = C.cell(L.DATE)
-    out = rows.select(
+    r = _resolve(
+        rows,
+        ["file_name", "row_index"],
+        {
+            "date": L.DATE,
+            "channel": L.DISPATCH_CHANNEL,
+            "account": L.DISPATCH_ACCOUNT,
+            "orders": L.DISPATCH_ORDERS,
+            "amount": L.DISPATCH_AMOUNT,
+        },
+    )
+    d = F.col("_c_date")
+    out = r.select(
         "file_name",
         "row_index",
         C.cell_date(d).alias("biz_date"),
         C.cell_date_text(d).alias("date_text"),
-        C.cell_text(C.cell(L.DISPATCH_CHANNEL)).alias("dispatch_channel"),
-        C.cell_text(C.cell(L.DISPATCH_ACCOUNT)).alias("nick_name"),
-        C.cell_long(C.cell(L.DISPATCH_ORDERS)).alias("order_count"),
-        C.cell_amount(C.cell(L.DISPATCH_AMOUNT)).alias("amount"),
+        C.cell_text(F.col("_c_channel")).alias("dispatch_channel"),
+        C.cell_text(F.col("_c_account")).alias("nick_name"),
+        C.cell_long(F.col("_c_orders")).alias("order_count"),
+        C.cell_amount(F.col("_c_amount")).alias("amount"),
     )
     return out.orderBy(F.col("biz_date").asc_nulls_last()) if sort else out
 
@@ -161,9 +202,10 @@ def ad_history_rows(report_sheets: DataFrame) -> DataFrame:
     rows = hist.filter(F.col("sheet_index") == 0).join(
         F.broadcast(first_file), F.col("file_name") == F.col("_first_file")
     )
+    r = _resolve(rows, [], dict(L.AD_HISTORY_HEADERS))
     cols = []
-    for name, label in L.AD_HISTORY_HEADERS.items():
-        c = C.cell(label)
+    for name in L.AD_HISTORY_HEADERS:
+        c = F.col(f"_c_{name}")
         if name in _AD_HISTORY_TEXT:
             cols.append(C.cell_text(c).alias(name))
         elif name == "biz_date":
@@ -172,8 +214,8 @@ def ad_history_rows(report_sheets: DataFrame) -> DataFrame:
             cols.append(C.cell_amount(c).alias(name))
         else:
             cols.append(C.cell_long(c).alias(name))
-    cols.append(C.cell_date_text(C.cell(L.DATE)).alias("date_text"))
-    return rows.select(*cols)
+    cols.append(C.cell_date_text(F.col("_c_biz_date")).alias("date_text"))
+    return r.select(*cols)
 
 
 def ad_history(report_sheets: DataFrame) -> DataFrame:
@@ -212,8 +254,12 @@ def workbook_cells(sheets: DataFrame) -> DataFrame:
 def normalize_dates(sheets: DataFrame) -> DataFrame:
     """Repaired date of every dated sheet row, with the kind of its date cell."""
     rows = sheets.filter(C.has_label(L.PUBLISH_DATE) | C.has_label(L.DATE))
-    d = _date_cell()
-    return rows.select(
+    date_pos = F.when(C.has_label(L.PUBLISH_DATE), C.label_position(L.PUBLISH_DATE)).otherwise(
+        C.label_position(L.DATE)
+    )
+    r = _resolve(rows, ["folder", "file_name", "sheet_name", "row_index"], {"date": date_pos})
+    d = F.col("_c_date")
+    return r.select(
         "folder",
         "file_name",
         "sheet_name",
