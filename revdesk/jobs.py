@@ -18,6 +18,7 @@ from revdesk.functions.dates import as_date
 from revdesk.plans import ads as A
 from revdesk.plans import commercial as CM
 from revdesk.plans import curated as CU
+from revdesk.plans import estimates as E
 from revdesk.plans import report as R
 from revdesk.plans import roster as RO
 from revdesk.plans import workbooks as W
@@ -388,3 +389,65 @@ def novel_batch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_by_channel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly dispatch orders and income per dispatch channel."""
     return R.dispatch_by_channel_monthly(W.dispatch_ledger(_t(spark, data_dir).report_sheets, sort=False))
+
+
+# --- estimates and forecasts --------------------------------------------------
+
+
+def approx_active_ad_accounts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct accounts earning ad income per month."""
+    return E.approx_active_ad_accounts_monthly(_t(spark, data_dir).ad_stats)
+
+
+def approx_deal_aliases_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct aliases booking deals per month."""
+    return E.approx_deal_aliases_monthly(W.commercial_ledger(_t(spark, data_dir).deal_sheets))
+
+
+def approx_deal_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deal amount quantiles per month."""
+    return E.approx_deal_amount_quantiles(W.commercial_ledger(_t(spark, data_dir).deal_sheets))
+
+
+def approx_daily_ad_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily income quantiles of the two main slots."""
+    return E.approx_daily_ad_income_quantiles(CU.ad_stats_latest(_t(spark, data_dir).ad_stats))
+
+
+def approx_follower_quantiles(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Approximate account-size quantiles on the report date."""
+    return E.approx_follower_quantiles(CU.follower_daily_latest(_t(spark, data_dir).follower_daily), as_of_date(as_of))
+
+
+def _ad_daily(t: DeskTables) -> DataFrame:
+    return A.daily_account_income(CU.ad_stats_latest(t.ad_stats))
+
+
+def ad_income_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-days with ad income far from the account's recent level."""
+    return E.ad_income_anomalies(_ad_daily(_t(spark, data_dir)))
+
+
+def ad_income_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Daily ad income forecast per active account for the rest of the month."""
+    d = as_of_date(as_of)
+    month_end = (d.replace(day=1) + _dt.timedelta(days=32)).replace(day=1) - _dt.timedelta(days=1)
+    return E.ad_income_forecast(_ad_daily(_t(spark, data_dir)), d, month_end)
+
+
+def month_end_revenue_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Full-month revenue forecast per report line from month-to-date figures."""
+    return E.month_end_revenue_forecast(_line_daily(_t(spark, data_dir)), as_of_date(as_of))
+
+
+def follower_churn_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Accounts expected to lose more followers than they gain over the next four weeks."""
+    t = _t(spark, data_dir)
+    return E.follower_churn_forecast(
+        CU.follower_daily_latest(t.follower_daily), _ad_daily(t), RO.upgrade_notices(t.notifications), as_of_date(as_of)
+    )
+
+
+def account_income_clusters(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Aliases grouped by the shape of their monthly income across channels."""
+    return E.account_income_clusters(R.account_monthly_revenue(_account_daily(_t(spark, data_dir), as_of)))
