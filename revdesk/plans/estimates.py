@@ -129,23 +129,29 @@ def ad_income_forecast(
     horizon_end: _dt.date,
     history_days: int = 28,
     min_active_days: int = 20,
+    median_weight: float = 0.5,
+    dow_shrink: float = 8.0,
 ) -> DataFrame:
     """Daily ad income forecast per active account for the dates after ``fit_end``.
 
-    The level is the account's median daily income over the last
-    ``history_days`` days (robust to spikes, which is what an absolute-error
-    target rewards), scaled by the account's day-of-week profile over the same
-    days (median of each weekday relative to the overall median, shrunk toward
-    1).  Active accounts have income on at least ``min_active_days`` of those
-    days.  Forecasts are never negative.
+    The level blends the account's median and mean daily income over the last
+    ``history_days`` days (the median resists spikes, the mean keeps the
+    scale), and is scaled by the account's day-of-week profile over the same
+    days: each weekday's median relative to the overall median, shrunk toward 1
+    by ``n / (n + dow_shrink)`` for a weekday seen n times.  Active accounts
+    have income on at least ``min_active_days`` of those days.  Forecasts are
+    never negative.
     """
     start = fit_end - _dt.timedelta(days=history_days - 1)
     hist = daily.filter(F.col("biz_date").between(lit_date(start), lit_date(fit_end))).withColumn(
         "x", F.col("income").cast("double")
     )
-    level = hist.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("active_days"), F.median("x").alias("level")
-    ).filter(F.col("active_days") >= min_active_days)
+    level = (
+        hist.groupBy("account_id")
+        .agg(F.count(F.lit(1)).alias("active_days"), F.median("x").alias("median"), F.avg("x").alias("mean"))
+        .filter(F.col("active_days") >= min_active_days)
+        .withColumn("level", F.lit(median_weight) * F.col("median") + F.lit(1 - median_weight) * F.col("mean"))
+    )
     dow = hist.groupBy("account_id", F.dayofweek("biz_date").alias("dow")).agg(
         F.median("x").alias("dow_median"), F.count(F.lit(1)).alias("dow_n")
     )
@@ -153,11 +159,12 @@ def ad_income_forecast(
     future = level.select(
         "account_id",
         "level",
+        "median",
         F.explode(F.sequence(lit_date(fit_end + _dt.timedelta(days=1)), lit_date(fit_end + _dt.timedelta(days=days)), F.expr("interval 1 day"))).alias("biz_date"),
     ).withColumn("dow", F.dayofweek("biz_date"))
     j = future.join(dow, ["account_id", "dow"], "left")
-    ratio = F.when(F.col("level") > 0, F.col("dow_median") / F.col("level"))
-    weight = F.coalesce(F.col("dow_n"), F.lit(0)) / (F.coalesce(F.col("dow_n"), F.lit(0)) + F.lit(4.0))
+    ratio = F.when(F.col("median") > 0, F.col("dow_median") / F.col("median"))
+    weight = F.coalesce(F.col("dow_n"), F.lit(0)) / (F.coalesce(F.col("dow_n"), F.lit(0)) + F.lit(dow_shrink))
     factor = F.coalesce(F.lit(1.0) + weight * (ratio - F.lit(1.0)), F.lit(1.0))
     predicted = F.greatest(F.lit(0.0), F.coalesce(F.col("level") * factor, F.lit(0.0)))
     return j.select("account_id", F.col("biz_date").cast("date").alias("biz_date"), predicted.alias("predicted"))
