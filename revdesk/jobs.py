@@ -22,7 +22,14 @@ from revdesk.plans import estimates as E
 from revdesk.plans import report as R
 from revdesk.plans import roster as RO
 from revdesk.plans import workbooks as W
+from revdesk.plans import runs as RU
+from revdesk.schemas import AD_STATS, FOLLOWER_DAILY
+from revdesk.session import run_dir
+from revdesk.sources import sinks
 from revdesk.sources.tables import DeskTables
+from revdesk.streaming import curated as SC
+from revdesk.streaming import notices as SN
+from revdesk.streaming import workbooks as SW
 
 REPORT_DATE = "2019-03-10"
 AD_PROGRAMME_START = _dt.date(2018, 9, 1)
@@ -451,3 +458,98 @@ def follower_churn_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DAT
 def account_income_clusters(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Aliases grouped by the shape of their monthly income across channels."""
     return E.account_income_clusters(R.account_monthly_revenue(_account_daily(_t(spark, data_dir), as_of)))
+
+
+# --- stateful runs and streams ------------------------------------------------
+#
+# These jobs do their work when called (a stream processes what is available,
+# a run writes its outputs) in a fresh folder under the shared checkpoint
+# folder, and return the resulting table as a DataFrame.
+
+
+def incremental_stats_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy follower and ad statistics into the lake in load-time batches (quarterly cut-offs)."""
+    t = _t(spark, data_dir)
+    base = run_dir(spark, "stats-extract")
+    lake, state = f"{base}/lake", f"{base}/_marks"
+    sources = {"follower_daily": t.follower_daily, "ad_stats": t.ad_stats}
+    for name, table in sources.items():
+        first, last = table.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        if first is None:
+            continue
+        for cutoff in RU.quarter_cutoffs(first, last):
+            RU.extract_increment(spark, table, name, lake, state, cutoff)
+    return RU.lake_counts(spark, lake, state, {"follower_daily": FOLLOWER_DAILY, "ad_stats": AD_STATS})
+
+
+def daily_report_run(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, out: str | None = None, strict: bool = False) -> DataFrame:
+    """The scheduled run for one report date: milestones, eligible deals and the payback report."""
+    out = out or run_dir(spark, "daily-report")
+    return RU.daily_report_run(_t(spark, data_dir), out, as_of_date(as_of), strict=strict)
+
+
+def ad_stats_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated ad statistics kept current by a stream over the ad table."""
+    base = run_dir(spark, "ad-stats-latest")
+    SC.ad_stats_latest_stream(spark, data_dir, f"{base}/latest", f"{base}/_checkpoint", quarantine=f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/latest").select(*CU.AD_KEYS, *CU.AD_MEASURES, "fetched_at")
+
+
+def follower_daily_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated follower statistics kept current by a stream over the follower table."""
+    base = run_dir(spark, "follower-latest")
+    SC.follower_daily_latest_stream(spark, data_dir, f"{base}/latest", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/latest").select(*CU.FOLLOWER_KEYS, *CU.FOLLOWER_COUNTS, "fetched_at")
+
+
+def ad_income_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-account ad income per day, kept current by a stream over the ad table."""
+    base = run_dir(spark, "ad-income-daily")
+    SC.ad_income_daily_stream(spark, data_dir, f"{base}/latest", f"{base}/daily", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/daily").select(*SC.DAILY_COLUMNS)
+
+
+def upgrade_notice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First upgrade notice and notice count per account, kept by a stateful stream."""
+    base = run_dir(spark, "upgrade-notices")
+    SN.upgrade_notice_stream(spark, data_dir, f"{base}/first", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/first").select(*SN.COLUMNS)
+
+
+def workbook_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every workbook ingested once from the four folders by streams."""
+    base = run_dir(spark, "workbook-ingest")
+    return SW.workbook_ingest(spark, data_dir, f"{base}/cells", f"{base}/_files", f"{base}/_checkpoint")
+
+
+# --- writers ------------------------------------------------------------------
+
+
+def curate_ad_stats(spark: SparkSession, data_dir: str, target: str, quarantine: str) -> None:
+    """Merge the ad table into a curated table; rows without a slot go to quarantine."""
+    SC.curate_ad_batch(_t(spark, data_dir).ad_stats, target, quarantine)
+
+
+def curate_follower_daily(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Merge the follower table into a curated table keyed by account and day."""
+    SC.curate_follower_batch(_t(spark, data_dir).follower_daily, target)
+
+
+def write_payback_report(spark: SparkSession, data_dir: str, target: str, as_of=REPORT_DATE) -> None:
+    """Write the report lines into a report table; only this report date is replaced."""
+    sinks.write_report(payback_report(spark, data_dir, as_of), target)
+
+
+def write_ledgers(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Write the conformed deal, novel and dispatch ledgers and the cell table."""
+    t = _t(spark, data_dir)
+    sinks.write_table(W.commercial_ledger(t.deal_sheets), f"{root}/commercial_ledger")
+    sinks.write_table(W.novel_ledger(t.report_sheets), f"{root}/novel_ledger")
+    sinks.write_table(W.dispatch_ledger(t.report_sheets), f"{root}/dispatch_ledger")
+    sinks.write_table(W.workbook_cells(t.all_sheets()), f"{root}/workbook_cells", partition_by="folder")
+
+
+def write_quarantines(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Write the quarantined follower and ad rows with their reasons."""
+    sinks.write_quarantine(follower_validation(spark, data_dir), f"{root}/follower_quarantine")
+    sinks.write_quarantine(ad_stats_validation(spark, data_dir), f"{root}/ad_stats_quarantine")

@@ -281,6 +281,65 @@ ACCOUNT_DAILY = f"""
   GROUP BY alias, biz_date
 """
 
+AD_INCOME_DAILY = f"""
+  SELECT ref_date AS biz_date, count(DISTINCT account_id) AS accounts,
+         {money("CASE WHEN pos_type = 1 THEN " + cents('income') + " END")} AS slot1_income,
+         {money("CASE WHEN pos_type = 4 THEN " + cents('income') + " END")} AS slot4_income,
+         {money(cents('income'))} AS all_income
+  FROM ({AD_LATEST}) GROUP BY ref_date
+"""
+
+UPGRADE_NOTICES = """
+  SELECT account_id, min(update_time) AS first_time,
+         coalesce(min(msg_id) FILTER (WHERE update_time = (SELECT min(update_time) FROM notifications x
+                    WHERE x.account_id = n.account_id AND x.title = '服务号升级完成通知')), min(msg_id)) AS first_msg_id,
+         count(*) AS notice_count
+  FROM notifications n WHERE title = '服务号升级完成通知' AND account_id IS NOT NULL GROUP BY account_id
+"""
+
+SHEET_CATALOG = f"""
+  WITH s AS (SELECT folder, file_name, sheet_name, count(*) AS row_count, min(sheet_index) AS sheet_index,
+                    bool_or(len(list_filter(headers, lambda h: contains(h, '充值'))) > 0) AS topup
+             FROM ({SHEETS}) GROUP BY ALL),
+  h AS (SELECT min(file_name) AS f FROM report_sheets WHERE contains(file_name, '流量'))
+  SELECT folder, file_name, sheet_name,
+    CASE WHEN folder = 'deals' AND sheet_index = 0 THEN 'deals'
+         WHEN folder = 'roster' AND contains(sheet_name, '.') THEN 'roster'
+         WHEN folder = 'supplement' AND sheet_index = 0 THEN 'supplement'
+         WHEN folder = 'report' AND contains(file_name, '回本') AND (contains(sheet_name, '充值') OR contains(sheet_name, '绑定平台服务号')) AND topup THEN 'novel'
+         WHEN folder = 'report' AND contains(file_name, '派单') AND sheet_name = '明细表' THEN 'dispatch'
+         WHEN folder = 'report' AND file_name = (SELECT f FROM h) AND sheet_index = 0 THEN 'ad_history'
+         ELSE 'ignored' END AS role,
+    row_count
+  FROM s
+"""
+
+BREAK_EVEN = f"""
+  WITH ledger AS (
+    SELECT 1 AS base, biz_date, amount FROM ({NOVEL})
+    UNION ALL SELECT 2, biz_date, amount FROM ({NOVEL}) WHERE contains(source_tag, '一')
+    UNION ALL SELECT 3, biz_date, amount FROM ({NOVEL}) WHERE contains(source_tag, '二')
+    UNION ALL SELECT 4, biz_date, total_income FROM ({AD_INCOME_WITH_HISTORY})
+    UNION ALL SELECT 7, biz_date, amount FROM ({DISPATCH})
+  ),
+  parts(line_no, line, part) AS (VALUES (1, 'novel', 1), (2, 'novel batch 1', 2), (3, 'novel batch 2', 3),
+    (4, 'ads', 4), (5, 'not operating', NULL), (6, 'acquisition subtotal', 1), (6, 'acquisition subtotal', 4),
+    (7, 'dispatch', 7), (8, 'grand total', 1), (8, 'grand total', 4), (8, 'grand total', 7)),
+  cost_parts(line_no, part) AS (VALUES (1,1),(2,2),(3,3),(4,4),(5,5),(6,1),(6,4),(6,5),(7,7),(8,1),(8,4),(8,5),(8,7)),
+  costs AS (SELECT cp.line_no, sum(c.cost) AS cost FROM cost_parts cp JOIN report_costs c ON c.line_no = cp.part GROUP BY 1),
+  lines AS (SELECT DISTINCT line_no, line FROM parts),
+  dated AS (SELECT p.line_no, l.biz_date, l.amount FROM parts p JOIN ledger l ON l.base = p.part
+            WHERE l.biz_date IS NOT NULL AND l.biz_date <= DATE '2019-03-31'),
+  days AS (SELECT CAST(unnest(generate_series(DATE '2018-01-01', DATE '2019-03-31', INTERVAL 1 DAY)) AS DATE) AS d),
+  cum AS (SELECT ln.line_no, d.d, (SELECT coalesce(sum(amount), 0) FROM dated x WHERE x.line_no = ln.line_no AND x.biz_date <= d.d) AS rev
+          FROM lines ln CROSS JOIN days d)
+  SELECT CAST(ln.line_no AS INTEGER) AS line_no, ln.line, CAST(c.cost AS DECIMAL(18,2)) AS cost,
+         CAST((SELECT coalesce(sum(amount), 0) FROM dated x WHERE x.line_no = ln.line_no) AS DECIMAL(18,2)) AS revenue_to_date,
+         CASE WHEN ln.line_no = 5 OR c.cost IS NULL OR c.cost <= 0 THEN NULL
+              ELSE (SELECT min(d) FROM cum WHERE cum.line_no = ln.line_no AND cum.rev >= c.cost) END AS break_even_date
+  FROM lines ln LEFT JOIN costs c USING (line_no)
+"""
+
 QUERIES: dict[str, str] = {
     "commercial_ledger": LEDGER,
     "novel_ledger": NOVEL,
@@ -497,4 +556,18 @@ QUERIES: dict[str, str] = {
                                                       ELSE NOT list_contains(min(headers), x) END) AS missing,
         count(*) AS row_count, count(*) FILTER (WHERE cells[list_position(headers, '账号')] IS NULL) AS blank_name_rows
       FROM deal_sheets WHERE sheet_index = 0 GROUP BY file_name""",
+    "sheet_catalog": SHEET_CATALOG,
+    "break_even_dates": BREAK_EVEN,
+    "ad_stats_latest_stream": AD_LATEST,
+    "follower_daily_latest_stream": FOLLOWER_LATEST,
+    "ad_income_daily_stream": AD_INCOME_DAILY,
+    "upgrade_notice_stream": UPGRADE_NOTICES,
+    "incremental_stats_extract": """
+      SELECT 'follower_daily' AS source, ref_date, count(*) AS row_count FROM follower_daily GROUP BY ref_date
+      UNION ALL SELECT 'ad_stats', ref_date, count(*) FROM ad_stats GROUP BY ref_date""",
+    "daily_report_run": f"""
+      SELECT 'milestones' AS output, DATE '2019-03-10' AS as_of, (SELECT count(*) FROM ({REGISTER})) AS row_count
+      UNION ALL SELECT 'eligible_deals', DATE '2019-03-10', (SELECT count(*) FROM ({eligible()}))
+      UNION ALL SELECT 'payback_report', DATE '2019-03-10', 8""",
 }
+QUERIES["workbook_ingest_stream"] = QUERIES["workbook_scan"]
