@@ -24,9 +24,15 @@ from revdesk.plans.curated import AD_KEYS, AD_MEASURES, FOLLOWER_COUNTS, FOLLOWE
 from revdesk.session import read_parquet_or_none
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream of the Parquet files of table ``name`` landing in ``folder``."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+def table_stream(
+    spark: SparkSession, folder: str, name: str, max_files: int | None = None, glob: str | None = None
+) -> DataFrame:
+    """Stream of the Parquet files of table ``name`` landing in ``folder``.
+
+    Files are matched by ``glob`` (default ``<name>.parquet``, the layout of a
+    desk data folder); a landing folder of many files passes e.g. ``*.parquet``.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", glob or f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -58,22 +64,28 @@ def curate_follower_batch(batch: DataFrame, target: str) -> None:
 
 
 def ad_stats_latest_stream(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, quarantine: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    quarantine: str | None = None,
+    max_files: int | None = None,
+    glob: str | None = None,
 ) -> StreamingQuery:
     """Keep ``target`` at the latest ad row per account, day and slot."""
     return run_available(
-        table_stream(spark, folder, "ad_stats", max_files),
+        table_stream(spark, folder, "ad_stats", max_files, glob),
         lambda df, _epoch: curate_ad_batch(df, target, quarantine),
         checkpoint,
     )
 
 
 def follower_daily_latest_stream(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, folder: str, target: str, checkpoint: str, max_files: int | None = None, glob: str | None = None
 ) -> StreamingQuery:
     """Keep ``target`` at the latest follower row per account and day."""
     return run_available(
-        table_stream(spark, folder, "follower_daily", max_files),
+        table_stream(spark, folder, "follower_daily", max_files, glob),
         lambda df, _epoch: curate_follower_batch(df, target),
         checkpoint,
     )
@@ -94,7 +106,13 @@ def daily_income_of(latest: DataFrame) -> DataFrame:
 
 
 def ad_income_daily_stream(
-    spark: SparkSession, folder: str, latest: str, daily: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    latest: str,
+    daily: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    glob: str | None = None,
 ) -> StreamingQuery:
     """Keep ``daily`` at the all-account ad income per day.
 
@@ -113,4 +131,4 @@ def ad_income_daily_stream(
         touched = current.join(days, "ref_date", "left_semi")
         overwrite_partitions(daily_income_of(touched).select(*DAILY_COLUMNS), daily, "biz_date")
 
-    return run_available(table_stream(spark, folder, "ad_stats", max_files), handle, checkpoint)
+    return run_available(table_stream(spark, folder, "ad_stats", max_files, glob), handle, checkpoint)

@@ -34,7 +34,7 @@ def first_notice_state(notices: DataFrame) -> DataFrame:
 
 
 def upgrade_notice_stream(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, folder: str, target: str, checkpoint: str, max_files: int | None = None, glob: str | None = None
 ) -> StreamingQuery:
     """Keep ``target`` at one row per account: first upgrade notice and notice count."""
 
@@ -42,5 +42,5 @@ def upgrade_notice_stream(
         rows = batch.select(*COLUMNS).withColumn("bucket", bucket_of("account_id", NOTICE_BUCKETS))
         upsert_replace(rows, target, ["account_id"], "bucket")
 
-    state = first_notice_state(table_stream(spark, folder, "notifications", max_files))
+    state = first_notice_state(table_stream(spark, folder, "notifications", max_files, glob))
     return run_available(state, handle, checkpoint, output_mode="update")

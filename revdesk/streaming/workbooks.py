@@ -32,9 +32,19 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, folder: str
     new.select("file_name").distinct().write.mode("overwrite").parquet(f"{files_path}/folder={folder}/batch={epoch}")
 
 
-def ingest_folder(spark: SparkSession, source: str, folder: str, table: str, cells_path: str, files_path: str, checkpoint: str, max_files: int | None = None):
+def ingest_folder(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    table: str,
+    cells_path: str,
+    files_path: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    glob: str | None = None,
+):
     """Run the ingest stream of one folder until everything available is processed."""
-    stream = table_stream(spark, source, table, max_files)
+    stream = table_stream(spark, source, table, max_files, glob)
     return run_available(
         stream,
         lambda df, epoch: _ingest_batch(spark, df, epoch, folder, cells_path, files_path),
