@@ -340,23 +340,23 @@ BREAK_EVEN = f"""
   FROM lines ln LEFT JOIN costs c USING (line_no)
 """
 
-QUERIES: dict[str, str] = {
-    "commercial_ledger": LEDGER,
-    "novel_ledger": NOVEL,
-    "dispatch_ledger": DISPATCH,
-    "ad_history": AD_HISTORY,
-    "cohort_roster": ROSTER,
-    "cohort_roster_all_labels": f"""
-      SELECT DISTINCT alias FROM ({_ROSTER_ROWS}) WHERE contains(label, '18') AND alias IS NOT NULL""",
-    "roster_label_audit": f"""
+# One statement per query, named <query>_SQL after the query whose result it restates.
+COMMERCIAL_LEDGER_SQL = LEDGER
+NOVEL_LEDGER_SQL = NOVEL
+DISPATCH_LEDGER_SQL = DISPATCH
+AD_HISTORY_SQL = AD_HISTORY
+COHORT_ROSTER_SQL = ROSTER
+COHORT_ROSTER_ALL_LABELS_SQL = f"""
+      SELECT DISTINCT alias FROM ({_ROSTER_ROWS}) WHERE contains(label, '18') AND alias IS NOT NULL"""
+ROSTER_LABEL_AUDIT_SQL = f"""
       WITH roster_rows AS ({_ROSTER_ROWS}), blocks AS ({_LABEL_BLOCKS}),
       chosen AS (SELECT file_name, sheet_name, arg_max(label, first_row) AS label FROM blocks WHERE candidate GROUP BY ALL)
       SELECT b.file_name, b.sheet_name, b.label, CAST(b.first_row AS INTEGER) AS first_row, b.row_count, b.candidate,
              c.label IS NOT NULL AS chosen
-      FROM blocks b LEFT JOIN chosen c ON b.file_name = c.file_name AND b.sheet_name = c.sheet_name AND b.label = c.label""",
-    "first_milestone": FIRST,
-    "milestone_register": REGISTER,
-    "milestone_coverage": f"""
+      FROM blocks b LEFT JOIN chosen c ON b.file_name = c.file_name AND b.sheet_name = c.sheet_name AND b.label = c.label"""
+FIRST_MILESTONE_SQL = FIRST
+MILESTONE_REGISTER_SQL = REGISTER
+MILESTONE_COVERAGE_SQL = f"""
       SELECT roster_count, notice_count, supplement_count, missing_count, extra_count,
              CASE WHEN missing_count > 0 THEN 'short' WHEN extra_count > 0 THEN 'excess' ELSE 'equal' END AS status
       FROM (WITH r AS ({ROSTER}), f AS ({FIRST}), s AS (SELECT DISTINCT alias FROM ({SUPPLEMENT}))
@@ -365,28 +365,28 @@ QUERIES: dict[str, str] = {
              (SELECT count(*) FROM r WHERE alias NOT IN (SELECT alias FROM f) AND alias IN (SELECT alias FROM s)) AS supplement_count,
              (SELECT count(*) FROM r WHERE alias NOT IN (SELECT alias FROM f) AND alias NOT IN (SELECT alias FROM s)) AS missing_count,
              (SELECT count(*) FROM s WHERE alias NOT IN (SELECT alias FROM r)) AS extra_count,
-             NULL AS _status)""",
-    "roster_gaps": f"""
+             NULL AS _status)"""
+ROSTER_GAPS_SQL = f"""
       WITH r AS ({ROSTER}), g AS ({REGISTER})
       SELECT r.alias, CASE WHEN g.alias IS NULL THEN 'no_milestone' ELSE 'no_date' END AS reason,
              r.alias IN (SELECT alias FROM ({ACCOUNT_KEYS})) AS in_accounts
-      FROM r LEFT JOIN g USING (alias) WHERE g.alias IS NULL OR g.milestone_date IS NULL""",
-    "supplement_overlap": f"""
+      FROM r LEFT JOIN g USING (alias) WHERE g.alias IS NULL OR g.milestone_date IS NULL"""
+SUPPLEMENT_OVERLAP_SQL = f"""
       SELECT f.alias, f.milestone_date AS notice_date, min(s.milestone_date) AS supplement_date,
              CAST(min(s.milestone_date) - f.milestone_date AS INTEGER) AS days_apart, count(*) AS supplement_rows
-      FROM ({FIRST}) f JOIN ({SUPPLEMENT}) s USING (alias) GROUP BY f.alias, f.milestone_date""",
-    "multiple_upgrade_notices": f"""
+      FROM ({FIRST}) f JOIN ({SUPPLEMENT}) s USING (alias) GROUP BY f.alias, f.milestone_date"""
+MULTIPLE_UPGRADE_NOTICES_SQL = f"""
       SELECT n.account_id, {key('a.alias')} AS alias, count(*) AS notice_count,
              count(*) FILTER (WHERE update_time IS NULL) AS null_times, min(update_time) AS first_time, max(update_time) AS last_time
       FROM notifications n LEFT JOIN accounts a USING (account_id)
       WHERE n.title = '服务号升级完成通知' AND n.account_id IS NOT NULL
-      GROUP BY n.account_id, a.alias HAVING count(*) >= 2""",
-    "alias_case_conflicts": f"""
+      GROUP BY n.account_id, a.alias HAVING count(*) >= 2"""
+ALIAS_CASE_CONFLICTS_SQL = f"""
       SELECT {key('alias')} AS alias, count(*) AS account_count, list_sort(list(account_id)) AS account_ids,
              list_sort(list(DISTINCT alias)) AS spellings
-      FROM accounts WHERE {key('alias')} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2""",
-    "post_milestone_income": eligible(),
-    "excluded_deals": f"""
+      FROM accounts WHERE {key('alias')} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+POST_MILESTONE_INCOME_SQL = eligible()
+EXCLUDED_DEALS_SQL = f"""
       SELECT l.file_name, l.row_index, l.alias, l.biz_date, l.date_text, l.amount, r.milestone_date,
         CASE WHEN r.alias IS NULL OR r.milestone_date IS NULL THEN 'no_milestone'
              WHEN l.biz_date IS NULL THEN 'undated'
@@ -394,67 +394,67 @@ QUERIES: dict[str, str] = {
              WHEN l.biz_date > DATE '2019-03-10' THEN 'after_as_of' END AS reason
       FROM ({LEDGER}) l LEFT JOIN ({REGISTER}) r ON l.alias = r.alias
       WHERE r.alias IS NULL OR r.milestone_date IS NULL OR l.biz_date IS NULL OR l.biz_date < r.milestone_date
-         OR l.biz_date > DATE '2019-03-10'""",
-    "commercial_income_monthly": f"""
+         OR l.biz_date > DATE '2019-03-10'"""
+COMMERCIAL_INCOME_MONTHLY_SQL = f"""
       SELECT alias, CAST(date_trunc('month', biz_date) AS DATE) AS month, count(*) AS deal_count, {money('amount')} AS amount
-      FROM ({eligible()}) GROUP BY ALL""",
-    "top_commercial_accounts": f"""
+      FROM ({eligible()}) GROUP BY ALL"""
+TOP_COMMERCIAL_ACCOUNTS_SQL = f"""
       SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, alias) AS INTEGER) AS rank, alias, total_amount
       FROM (SELECT alias, {money('amount')} AS total_amount FROM ({eligible()}) GROUP BY alias)
-      ORDER BY total_amount DESC, alias LIMIT 10""",
-    "commercial_period_summary": f"""
+      ORDER BY total_amount DESC, alias LIMIT 10"""
+COMMERCIAL_PERIOD_SUMMARY_SQL = f"""
       SELECT DATE '2019-03-10' AS as_of, {money('amount')} AS total,
              {money("CASE WHEN biz_date = DATE '2019-03-10' THEN amount END")} AS day_income,
              {money('CASE WHEN month(biz_date) = 3 THEN amount END')} AS month_income,
              CAST({money('CASE WHEN month(biz_date) = 3 THEN amount END')} AS DOUBLE) / 10 AS avg_day
-      FROM ({eligible()})""",
-    "period_summary_lenient": f"""
+      FROM ({eligible()})"""
+PERIOD_SUMMARY_LENIENT_SQL = f"""
       SELECT {money('amount')} AS total, {money('CASE WHEN month(biz_date) = 3 THEN amount END')} AS month_income,
              CAST({money('CASE WHEN month(biz_date) = 3 THEN amount END')} AS DOUBLE) / 10 AS avg_day,
              {money("CASE WHEN biz_date = DATE '2019-03-10' THEN amount END")} AS day_income
-      FROM ({LEDGER})""",
-    "milestone_cohort_income": f"""
+      FROM ({LEDGER})"""
+MILESTONE_COHORT_INCOME_SQL = f"""
       WITH r AS (SELECT alias, CAST(date_trunc('month', milestone_date) AS DATE) AS milestone_month
                  FROM ({REGISTER}) WHERE milestone_date IS NOT NULL),
       e AS ({eligible()})
       SELECT milestone_month, count(DISTINCT r.alias) AS accounts, count(e.alias) AS deals, {money('e.amount')} AS amount,
              CAST({money('e.amount')} AS DOUBLE) / count(DISTINCT r.alias) AS amount_per_account
-      FROM r LEFT JOIN e USING (alias) GROUP BY milestone_month""",
-    "duplicate_deals": f"""
+      FROM r LEFT JOIN e USING (alias) GROUP BY milestone_month"""
+DUPLICATE_DEALS_SQL = f"""
       SELECT nick_name, alias, biz_date, date_text, amount, count(*) AS copies, list_sort(list(DISTINCT file_name)) AS files
-      FROM ({LEDGER}) GROUP BY ALL HAVING count(*) >= 2""",
-    "ad_slot_pairs": SLOT_PAIRS,
-    "ad_income": AD_INCOME,
-    "ad_income_missing_as_zero": ad_income_sql(True),
-    "ad_income_with_history": AD_INCOME_WITH_HISTORY,
-    "single_slot_days": f"""
+      FROM ({LEDGER}) GROUP BY ALL HAVING count(*) >= 2"""
+AD_SLOT_PAIRS_SQL = SLOT_PAIRS
+AD_INCOME_SQL = AD_INCOME
+AD_INCOME_MISSING_AS_ZERO_SQL = ad_income_sql(True)
+AD_INCOME_WITH_HISTORY_SQL = AD_INCOME_WITH_HISTORY
+SINGLE_SLOT_DAYS_SQL = f"""
       SELECT account_id, biz_date, CASE WHEN slot1_income IS NULL THEN 1 ELSE 4 END AS missing_slot,
              coalesce(slot1_income, slot4_income) AS present_income
-      FROM ({SLOT_PAIRS}) WHERE (slot1_income IS NULL) <> (slot4_income IS NULL)""",
-    "ad_days_without_followers": f"""
+      FROM ({SLOT_PAIRS}) WHERE (slot1_income IS NULL) <> (slot4_income IS NULL)"""
+AD_DAYS_WITHOUT_FOLLOWERS_SQL = f"""
       SELECT account_id, biz_date, slot1_income, slot4_income FROM ({SLOT_PAIRS}) p
-      WHERE NOT EXISTS (SELECT 1 FROM follower_daily f WHERE f.account_id = p.account_id AND f.ref_date = p.biz_date)""",
-    "orphan_ad_stats": """
+      WHERE NOT EXISTS (SELECT 1 FROM follower_daily f WHERE f.account_id = p.account_id AND f.ref_date = p.biz_date)"""
+ORPHAN_AD_STATS_SQL = """
       SELECT account_id, count(*) AS row_count, min(ref_date) AS first_date, max(ref_date) AS last_date,
              CAST(coalesce(sum(income), 0) AS BIGINT) AS income
-      FROM ad_stats WHERE account_id NOT IN (SELECT account_id FROM accounts) GROUP BY account_id""",
-    "ad_income_monthly": f"""
+      FROM ad_stats WHERE account_id NOT IN (SELECT account_id FROM accounts) GROUP BY account_id"""
+AD_INCOME_MONTHLY_SQL = f"""
       SELECT account_id, CAST(date_trunc('month', biz_date) AS DATE) AS month, count(DISTINCT biz_date) AS days,
              {money('slot1_income')} AS slot1_income, {money('slot4_income')} AS slot4_income, {money('total_income')} AS total_income
-      FROM ({AD_INCOME}) GROUP BY ALL""",
-    "ad_stats_latest": AD_LATEST,
-    "follower_daily_latest": FOLLOWER_LATEST,
-    "slot_performance_monthly": f"""
+      FROM ({AD_INCOME}) GROUP BY ALL"""
+AD_STATS_LATEST_SQL = AD_LATEST
+FOLLOWER_DAILY_LATEST_SQL = FOLLOWER_LATEST
+SLOT_PERFORMANCE_MONTHLY_SQL = f"""
       SELECT pos_type, CAST(date_trunc('month', ref_date) AS DATE) AS month, count(*) AS row_count,
              CAST(coalesce(sum(view_count), 0) AS BIGINT) AS views, CAST(coalesce(sum(click_count), 0) AS BIGINT) AS clicks,
              {money(cents('income'))} AS income,
              CASE WHEN coalesce(sum(view_count), 0) <> 0 THEN CAST(coalesce(sum(click_count), 0) AS DOUBLE) / sum(view_count) END AS ctr
-      FROM ({AD_LATEST}) GROUP BY ALL""",
-    "top_ad_accounts": f"""
+      FROM ({AD_LATEST}) GROUP BY ALL"""
+TOP_AD_ACCOUNTS_SQL = f"""
       SELECT CAST(row_number() OVER (ORDER BY income DESC, account_id) AS INTEGER) AS rank, account_id, income
       FROM (SELECT account_id, {money(cents('income'))} AS income FROM ({AD_LATEST}) GROUP BY account_id)
-      ORDER BY income DESC, account_id LIMIT 10""",
-    "follower_validation": """
+      ORDER BY income DESC, account_id LIMIT 10"""
+FOLLOWER_VALIDATION_SQL = """
       WITH g AS (SELECT account_id, ref_date, fetched_at, cumulate_user, new_user, cancel_user, count(*) AS copies
                  FROM follower_daily GROUP BY ALL),
       m AS (SELECT account_id, ref_date, max(fetched_at) AS newest FROM follower_daily GROUP BY ALL),
@@ -466,8 +466,8 @@ QUERIES: dict[str, str] = {
           CASE WHEN copies > 1 THEN 'repeated' END,
           CASE WHEN m.newest > g.fetched_at THEN 'superseded' END]) AS reason
         FROM g JOIN m USING (account_id, ref_date))
-      SELECT account_id, ref_date, fetched_at, cumulate_user, new_user, cancel_user, reason, copies FROM r WHERE reason IS NOT NULL""",
-    "ad_stats_validation": """
+      SELECT account_id, ref_date, fetched_at, cumulate_user, new_user, cancel_user, reason, copies FROM r WHERE reason IS NOT NULL"""
+AD_STATS_VALIDATION_SQL = """
       WITH g AS (SELECT account_id, ref_date, pos_type, view_count, click_count, income, fetched_at, count(*) AS copies
                  FROM ad_stats GROUP BY ALL),
       m AS (SELECT account_id, ref_date, pos_type, max(fetched_at) AS newest FROM ad_stats WHERE pos_type IS NOT NULL GROUP BY ALL),
@@ -482,14 +482,14 @@ QUERIES: dict[str, str] = {
           CASE WHEN m.newest > g.fetched_at THEN 'superseded' END]) AS reason
         FROM g LEFT JOIN m ON g.account_id = m.account_id AND g.ref_date = m.ref_date AND g.pos_type = m.pos_type)
       SELECT account_id, ref_date, pos_type, view_count, click_count, income, fetched_at, reason, copies FROM r
-      WHERE reason IS NOT NULL""",
-    "follower_monthly": f"""
+      WHERE reason IS NOT NULL"""
+FOLLOWER_MONTHLY_SQL = f"""
       SELECT account_id, CAST(date_trunc('month', ref_date) AS DATE) AS month, count(*) AS days,
              CAST(coalesce(sum(new_user), 0) AS BIGINT) AS new_users, CAST(coalesce(sum(cancel_user), 0) AS BIGINT) AS cancelled,
              CAST(coalesce(sum(new_user), 0) - coalesce(sum(cancel_user), 0) AS BIGINT) AS net,
              arg_max(cumulate_user, ref_date) FILTER (WHERE cumulate_user IS NOT NULL) AS end_followers
-      FROM ({FOLLOWER_LATEST}) GROUP BY ALL""",
-    "revenue_per_follower_monthly": f"""
+      FROM ({FOLLOWER_LATEST}) GROUP BY ALL"""
+REVENUE_PER_FOLLOWER_MONTHLY_SQL = f"""
       WITH i AS (SELECT account_id, CAST(date_trunc('month', ref_date) AS DATE) AS month, {money(cents('income'))} AS ad_income
                  FROM ({AD_LATEST}) GROUP BY ALL),
       f AS (SELECT account_id, CAST(date_trunc('month', ref_date) AS DATE) AS month, avg(cumulate_user) AS avg_followers
@@ -497,18 +497,18 @@ QUERIES: dict[str, str] = {
       SELECT coalesce(i.account_id, f.account_id) AS account_id, coalesce(i.month, f.month) AS month,
              CAST(coalesce(i.ad_income, 0) AS DECIMAL(18,2)) AS ad_income, f.avg_followers,
              CASE WHEN f.avg_followers <> 0 THEN 1000 * CAST(coalesce(i.ad_income, 0) AS DOUBLE) / f.avg_followers END AS income_per_thousand
-      FROM i FULL JOIN f ON i.account_id = f.account_id AND i.month = f.month""",
-    "payback_report": PAYBACK_REPORT,
-    "payback_report_month_to_date": PAYBACK_REPORT_MONTH_TO_DATE,
-    "payback_report_series": PAYBACK_REPORT_SERIES,
-    "channel_daily_revenue": f"""
+      FROM i FULL JOIN f ON i.account_id = f.account_id AND i.month = f.month"""
+PAYBACK_REPORT_SQL = PAYBACK_REPORT
+PAYBACK_REPORT_MONTH_TO_DATE_SQL = PAYBACK_REPORT_MONTH_TO_DATE
+PAYBACK_REPORT_SERIES_SQL = PAYBACK_REPORT_SERIES
+CHANNEL_DAILY_REVENUE_SQL = f"""
       SELECT channel, biz_date, count(*) AS row_count, {money('amount')} AS revenue
-      FROM ({CHANNELS_ELIGIBLE}) WHERE biz_date IS NOT NULL GROUP BY ALL""",
-    "channel_monthly_revenue": f"""
+      FROM ({CHANNELS_ELIGIBLE}) WHERE biz_date IS NOT NULL GROUP BY ALL"""
+CHANNEL_MONTHLY_REVENUE_SQL = f"""
       SELECT channel, CAST(date_trunc('month', biz_date) AS DATE) AS month, count(*) AS row_count,
              count(DISTINCT biz_date) AS active_days, {money('amount')} AS revenue
-      FROM ({CHANNELS_ELIGIBLE}) WHERE biz_date IS NOT NULL GROUP BY ALL""",
-    "channel_all_time_revenue": f"""
+      FROM ({CHANNELS_ELIGIBLE}) WHERE biz_date IS NOT NULL GROUP BY ALL"""
+CHANNEL_ALL_TIME_REVENUE_SQL = f"""
       SELECT channel, count(*) AS row_count, {money('amount')} AS total,
              {money('CASE WHEN biz_date IS NULL THEN amount END')} AS undated_total, min(biz_date) AS first_date, max(biz_date) AS last_date
       FROM (
@@ -516,22 +516,22 @@ QUERIES: dict[str, str] = {
         UNION ALL SELECT 'ads', biz_date, total_income FROM ({AD_INCOME_WITH_HISTORY})
         UNION ALL SELECT 'dispatch', biz_date, amount FROM ({DISPATCH})
         UNION ALL SELECT 'commercial', biz_date, amount FROM ({LEDGER})
-      ) GROUP BY channel""",
-    "account_daily_revenue": ACCOUNT_DAILY,
-    "account_monthly_revenue": f"""
+      ) GROUP BY channel"""
+ACCOUNT_DAILY_REVENUE_SQL = ACCOUNT_DAILY
+ACCOUNT_MONTHLY_REVENUE_SQL = f"""
       SELECT alias, CAST(date_trunc('month', biz_date) AS DATE) AS month, count(*) AS active_days,
              {money('novel')} AS novel, {money('ads')} AS ads, {money('commercial')} AS commercial, {money('total')} AS total
-      FROM ({ACCOUNT_DAILY}) GROUP BY ALL""",
-    "novel_batch_daily": f"""
+      FROM ({ACCOUNT_DAILY}) GROUP BY ALL"""
+NOVEL_BATCH_DAILY_SQL = f"""
       SELECT biz_date, {money('amount')} AS novel,
              {money("CASE WHEN contains(source_tag, '一') THEN amount END")} AS batch1,
              {money("CASE WHEN contains(source_tag, '二') THEN amount END")} AS batch2
-      FROM ({NOVEL}) WHERE biz_date IS NOT NULL GROUP BY biz_date""",
-    "dispatch_by_channel_monthly": f"""
+      FROM ({NOVEL}) WHERE biz_date IS NOT NULL GROUP BY biz_date"""
+DISPATCH_BY_CHANNEL_MONTHLY_SQL = f"""
       SELECT dispatch_channel, CAST(date_trunc('month', biz_date) AS DATE) AS month, count(*) AS row_count,
              CAST(coalesce(sum(order_count), 0) AS BIGINT) AS orders, {money('amount')} AS amount
-      FROM ({DISPATCH}) WHERE biz_date IS NOT NULL GROUP BY ALL""",
-    "workbook_scan": f"""
+      FROM ({DISPATCH}) WHERE biz_date IS NOT NULL GROUP BY ALL"""
+WORKBOOK_SCAN_SQL = f"""
       SELECT folder, file_name, sheet_name, row_index, CAST(i AS INTEGER) AS column_no,
         CASE WHEN i <= len(headers) THEN
           CASE WHEN len(list_filter(headers[1:i-1], lambda x: x = headers[i])) > 0
@@ -539,15 +539,15 @@ QUERIES: dict[str, str] = {
                ELSE headers[i] END END AS header,
         cells[i].num AS num, cells[i].ts AS ts, cells[i].text AS text
       FROM ({SHEETS}) s, range(1, len(cells) + 1) t(i)
-      WHERE cells[i] IS NOT NULL""",
-    "normalize_date": f"""
+      WHERE cells[i] IS NOT NULL"""
+NORMALIZE_DATE_SQL = f"""
       SELECT folder, file_name, sheet_name, row_index,
         CASE WHEN dc IS NULL THEN 'blank' WHEN dc.num IS NOT NULL THEN 'serial' WHEN dc.ts IS NOT NULL THEN 'timestamp'
              WHEN dc.text IS NOT NULL THEN 'text' ELSE 'blank' END AS kind,
         {date_of('dc')} AS biz_date, {text_date('dc')} AS date_text
       FROM (SELECT *, CASE WHEN list_position(headers, '发号日期') IS NOT NULL THEN {cell('发号日期')} ELSE {cell('日期')} END AS dc
-            FROM ({SHEETS}) WHERE list_contains(headers, '发号日期') OR list_contains(headers, '日期'))""",
-    "deal_sheet_layouts": """
+            FROM ({SHEETS}) WHERE list_contains(headers, '发号日期') OR list_contains(headers, '日期'))"""
+DEAL_SHEET_LAYOUTS_SQL = """
       SELECT file_name, min(sheet_name) AS sheet_name, CAST(len(min(headers)) AS INTEGER) AS column_count,
         CASE WHEN len(list_filter(min(headers), lambda h: h = '金额')) >= 2 THEN 'two_amounts'
              WHEN len(min(headers)) > 6 THEN 'wide' ELSE 'narrow' END AS layout,
@@ -555,19 +555,18 @@ QUERIES: dict[str, str] = {
         list_filter(['账号', 'ID', '金额', 'date'], lambda x: CASE WHEN x = 'date' THEN NOT (list_contains(min(headers), '发号日期') OR list_contains(min(headers), '日期'))
                                                       ELSE NOT list_contains(min(headers), x) END) AS missing,
         count(*) AS row_count, count(*) FILTER (WHERE cells[list_position(headers, '账号')] IS NULL) AS blank_name_rows
-      FROM deal_sheets WHERE sheet_index = 0 GROUP BY file_name""",
-    "sheet_catalog": SHEET_CATALOG,
-    "break_even_dates": BREAK_EVEN,
-    "ad_stats_latest_stream": AD_LATEST,
-    "follower_daily_latest_stream": FOLLOWER_LATEST,
-    "ad_income_daily_stream": AD_INCOME_DAILY,
-    "upgrade_notice_stream": UPGRADE_NOTICES,
-    "incremental_stats_extract": """
+      FROM deal_sheets WHERE sheet_index = 0 GROUP BY file_name"""
+SHEET_CATALOG_SQL = SHEET_CATALOG
+BREAK_EVEN_DATES_SQL = BREAK_EVEN
+AD_STATS_LATEST_STREAM_SQL = AD_LATEST
+FOLLOWER_DAILY_LATEST_STREAM_SQL = FOLLOWER_LATEST
+AD_INCOME_DAILY_STREAM_SQL = AD_INCOME_DAILY
+UPGRADE_NOTICE_STREAM_SQL = UPGRADE_NOTICES
+INCREMENTAL_STATS_EXTRACT_SQL = """
       SELECT 'follower_daily' AS source, ref_date, count(*) AS row_count FROM follower_daily GROUP BY ref_date
-      UNION ALL SELECT 'ad_stats', ref_date, count(*) FROM ad_stats GROUP BY ref_date""",
-    "daily_report_run": f"""
+      UNION ALL SELECT 'ad_stats', ref_date, count(*) FROM ad_stats GROUP BY ref_date"""
+DAILY_REPORT_RUN_SQL = f"""
       SELECT 'milestones' AS output, DATE '2019-03-10' AS as_of, (SELECT count(*) FROM ({REGISTER})) AS row_count
       UNION ALL SELECT 'eligible_deals', DATE '2019-03-10', (SELECT count(*) FROM ({eligible()}))
-      UNION ALL SELECT 'payback_report', DATE '2019-03-10', 8""",
-}
-QUERIES["workbook_ingest_stream"] = QUERIES["workbook_scan"]
+      UNION ALL SELECT 'payback_report', DATE '2019-03-10', 8"""
+WORKBOOK_INGEST_STREAM_SQL = WORKBOOK_SCAN_SQL

@@ -4,9 +4,10 @@ import pytest
 
 from compare import diff, duck_connection, duck_rows, spark_rows
 from revdesk import jobs
-from revdesk.plans.duckdb_sql import QUERIES
+from revdesk.plans import duckdb_sql
 
-NAMES = sorted(QUERIES)
+# Every statement is named <query>_SQL after the job it restates.
+NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(duckdb_sql) if n.endswith("_SQL"))
 
 
 @pytest.fixture(scope="module")
@@ -19,5 +20,5 @@ def connections(sf001, odd):
 def test_job_matches_sql(spark, connections, sf001, odd, name, which):
     data_dir = sf001 if which == "sf0.01" else odd
     got = spark_rows(getattr(jobs, name)(spark, data_dir))
-    want = duck_rows(connections[which], QUERIES[name])
+    want = duck_rows(connections[which], getattr(duckdb_sql, f"{name.upper()}_SQL"))
     assert got == want, diff(got, want)
