@@ -92,31 +92,33 @@ def ad_income_anomalies(
     """Account-days whose income departs sharply from the account's recent level.
 
     Robust z-score against the previous ``window_days`` days of the same account:
-    ``(x - median) / (1.4826 * MAD)``.  Each daily value is fanned out to the
-    ``window_days`` later dates whose baseline it belongs to, so the baselines
-    are plain grouped aggregates (exact medians over at most ``window_days``
-    values) on the key (account, date); the join back to the deviations and to
-    the day's own value reuse that partitioning.
+    ``(x - median) / (1.4826 * MAD)``.  Each daily value is fanned out to its
+    own date (offset 0) and to the ``window_days`` later dates whose baseline it
+    belongs to, then gathered per (account, date) in one shuffle: the offset-0
+    row gives the day's own income, the others the baseline, sorted as the
+    aggregate's result.  A baseline holds at most ``window_days`` values, so
+    its median and MAD are read from that small sorted array, and no join back
+    to the daily values is needed.  Keying by (account, date) spreads a large
+    account over all of its dates.
     """
-    x = daily.select("account_id", "biz_date", "income", F.col("income").cast("double").alias("x"))
-    fan = x.select(
-        "account_id", F.explode(F.sequence(F.lit(1), F.lit(window_days))).alias("_k"), F.col("biz_date").alias("_src"), "x"
-    ).select("account_id", F.date_add("_src", F.col("_k")).alias("biz_date"), F.col("x").alias("v"))
+    fan = daily.select(
+        "account_id",
+        F.col("biz_date").alias("_src"),
+        "income",
+        F.explode(F.sequence(F.lit(0), F.lit(window_days))).alias("_k"),
+    ).select("account_id", F.date_add("_src", F.col("_k")).alias("biz_date"), "_k", "income")
     keys = ["account_id", "biz_date"]
-    base = (
-        fan.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.median("v").alias("baseline_median"))
-        .filter(F.col("_n") >= min_points)
-    )
-    mad = (
-        fan.join(base, keys)
-        .groupBy(*keys, "baseline_median")
-        .agg(F.median(F.abs(F.col("v") - F.col("baseline_median"))).alias("mad"))
+    window = fan.groupBy(*keys).agg(
+        F.max(F.when(F.col("_k") == 0, F.col("income"))).alias("income"),
+        F.array_sort(F.collect_list(F.when(F.col("_k") > 0, F.col("income").cast("double")))).alias("_sorted"),
     )
-    score = (F.col("x") - F.col("baseline_median")) / (F.lit(1.4826) * F.col("mad"))
+    window = window.filter(F.col("income").isNotNull() & (F.size("_sorted") >= min_points))
+    median = _median(F.col("_sorted"))
+    deviations = F.array_sort(F.transform("_sorted", lambda v: F.abs(v - median)))
+    base = window.select(*keys, "income", median.alias("baseline_median"), _median(deviations).alias("mad"))
+    score = (F.col("income").cast("double") - F.col("baseline_median")) / (F.lit(1.4826) * F.col("mad"))
     return (
-        x.join(mad, keys)
-        .filter(F.col("mad") > 0)
+        base.filter(F.col("mad") > 0)
         .withColumn("score", score)
         .filter(F.abs("score") > threshold)
         .select("account_id", "biz_date", "income", "baseline_median", "mad", "score")
