@@ -1,5 +1,11 @@
 """Ingest workbooks as they land in the four shared folders, each file once.
 
+``ingest_workbook_files`` watches a folder of ``.xlsx`` files: the file
+source's checkpoint records which files were read and the Parquet file sink
+commits each micro-batch once, so every workbook's rows reach the sheet-row
+table exactly once, also after a restart.
+
+``ingest_folder`` works on sheet rows that already arrive as Parquet files.
 Sheet rows arrive per workbook.  Every micro-batch drops files whose name is
 already recorded for its folder by an earlier batch, turns the rest into the
 cell table, and records their names.  A batch writes its cells and its file
@@ -15,6 +21,7 @@ from pyspark.sql import functions as F
 from revdesk import schemas
 from revdesk.plans.workbooks import workbook_cells
 from revdesk.session import read_parquet_or_none
+from revdesk.sources.workbooks import read_workbooks_stream
 from revdesk.streaming.curated import run_available, table_stream
 
 CELL_COLUMNS = ["folder", "file_name", "sheet_name", "row_index", "column_no", "header", "num", "ts", "text"]
@@ -61,3 +68,26 @@ def workbook_ingest(spark: SparkSession, source: str, cells_path: str, files_pat
 
 def read_cells(spark: SparkSession, cells_path: str) -> DataFrame:
     return spark.read.parquet(cells_path).select(*CELL_COLUMNS)
+
+
+def ingest_workbook_files(
+    spark: SparkSession,
+    folder: str,
+    table_path: str,
+    checkpoint: str,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Append the sheet rows of every workbook landing in ``folder`` to the table at ``table_path``.
+
+    Without ``processing_time`` the query processes what is available and
+    stops; with it (for example ``"5 minutes"``) it keeps running and the
+    caller owns the returned query.
+    """
+    rows = read_workbooks_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", table_path)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

@@ -124,3 +124,23 @@ def test_ingest_writes_tables_the_jobs_read(spark, scratch):
     assert [(r.sheet_name, r.row_index, list(r.headers)) for r in rows] == [("2018.09", 2, ["类型", "ID"])]
     with pytest.raises(ValueError, match="not a sheet-row table"):
         ingest_workbook_folders(spark, {"nope": folder}, out)
+
+
+def test_stream_ingests_each_file_once(spark, scratch):
+    from revdesk.streaming.workbooks import ingest_workbook_files
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table, checkpoint = os.path.join(scratch, "deal_sheets.parquet"), os.path.join(scratch, "ckpt")
+
+    def land(name, amount):
+        write_xlsx(os.path.join(landing, name), [("明细", {1: {1: "ID", 2: "金额"}, 2: {1: name, 2: amount}})])
+
+    land("a.xlsx", 1.0)
+    land("b.xlsx", 2.0)
+    ingest_workbook_files(spark, landing, table, checkpoint)
+    ingest_workbook_files(spark, landing, table, checkpoint)
+    land("c.xlsx", 3.0)
+    ingest_workbook_files(spark, landing, table, checkpoint)
+    rows = spark.read.schema(SHEET_ROWS).parquet(table).collect()
+    assert sorted((r.file_name, r.cells[1].num) for r in rows) == [("a.xlsx", 1.0), ("b.xlsx", 2.0), ("c.xlsx", 3.0)]
