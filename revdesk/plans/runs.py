@@ -69,9 +69,10 @@ def read_lake(spark: SparkSession, lake: str, state: str, source: str, schema: T
     marks = committed_batches(spark, state, source)
     if marks is None:
         return spark.createDataFrame([], schema)
-    # One row per completed run: a short list, used for partition pruning.
-    batches = [r[0] for r in marks.select("load_batch").distinct().collect()]
-    rows = spark.read.parquet(f"{lake}/{source}").filter(F.col("load_batch").isin(batches))
+    # A semi-join on the partition column: Spark prunes batch folders without a
+    # committed mark, and no list of batches passes through the driver.
+    committed = marks.select("load_batch").distinct()
+    rows = spark.read.parquet(f"{lake}/{source}").join(committed, "load_batch", "left_semi")
     return rows.select(*schema.fieldNames())
 
 
