@@ -241,6 +241,12 @@ def ad_income_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ads_ledger(_t(spark, data_dir))
 
 
+def ad_history_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-days that both the spreadsheet ad history and the database ad income hold."""
+    t = _t(spark, data_dir)
+    return A.ad_history_overlap(W.ad_history_rows(t.report_sheets), _ad_income(t))
+
+
 def single_slot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot pairs that lose their total because one slot is missing."""
     return A.single_slot_days(A.ad_slot_pairs(_t(spark, data_dir).ad_stats))

@@ -107,6 +107,26 @@ def ad_income_with_history(history: DataFrame, income: DataFrame) -> DataFrame:
     return history.select(*AD_INCOME_COLUMNS).unionByName(income.select(*AD_INCOME_COLUMNS))
 
 
+def ad_history_overlap(history: DataFrame, income: DataFrame) -> DataFrame:
+    """Account-days held both by the spreadsheet ad history and by the database ad income.
+
+    The ads ledger of the report appends the two, so these days are counted
+    twice.  Each side is first summed per (account, day) with partial
+    aggregation, so repeated rows cannot multiply in the join, and the join is
+    keyed by (account, day), which spreads a large account over its days.
+    """
+    keys = ["account_id", "biz_date"]
+    h = (
+        history.filter(F.col("account_id").isNotNull() & F.col("biz_date").isNotNull())
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("history_rows"), money_sum("total_income").alias("history_income"))
+    )
+    d = income.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("database_rows"), money_sum("total_income").alias("database_income")
+    )
+    return h.join(d, keys).select(*keys, "history_rows", "history_income", "database_rows", "database_income")
+
+
 def single_slot_days(pairs: DataFrame) -> DataFrame:
     """Slot pairs where exactly one slot's income is missing, so the total is lost."""
     s1, s4 = F.col("slot1_income"), F.col("slot4_income")

@@ -427,6 +427,13 @@ AD_SLOT_PAIRS_SQL = SLOT_PAIRS
 AD_INCOME_SQL = AD_INCOME
 AD_INCOME_MISSING_AS_ZERO_SQL = ad_income_sql(True)
 AD_INCOME_WITH_HISTORY_SQL = AD_INCOME_WITH_HISTORY
+AD_HISTORY_OVERLAP_SQL = f"""
+      WITH h AS (SELECT account_id, biz_date, count(*) AS history_rows, {money('total_income')} AS history_income
+                 FROM ({AD_HISTORY}) WHERE account_id IS NOT NULL AND biz_date IS NOT NULL GROUP BY ALL),
+      d AS (SELECT account_id, biz_date, count(*) AS database_rows, {money('total_income')} AS database_income
+            FROM ({AD_INCOME}) GROUP BY ALL)
+      SELECT account_id, biz_date, history_rows, history_income, database_rows, database_income
+      FROM h JOIN d USING (account_id, biz_date)"""
 SINGLE_SLOT_DAYS_SQL = f"""
       SELECT account_id, biz_date, CASE WHEN slot1_income IS NULL THEN 1 ELSE 4 END AS missing_slot,
              coalesce(slot1_income, slot4_income) AS present_income
