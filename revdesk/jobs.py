@@ -247,6 +247,12 @@ def ad_history_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.ad_history_overlap(W.ad_history_rows(t.report_sheets), _ad_income(t))
 
 
+def ad_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spreadsheet ad history per account-day against the database's latest slot incomes."""
+    t = _t(spark, data_dir)
+    return A.ad_history_reconciliation(W.ad_history_rows(t.report_sheets), CU.ad_stats_latest(t.ad_stats))
+
+
 def single_slot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot pairs that lose their total because one slot is missing."""
     return A.single_slot_days(A.ad_slot_pairs(_t(spark, data_dir).ad_stats))

@@ -127,6 +127,46 @@ def ad_history_overlap(history: DataFrame, income: DataFrame) -> DataFrame:
     return h.join(d, keys).select(*keys, "history_rows", "history_income", "database_rows", "database_income")
 
 
+def ad_history_reconciliation(history: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each account-day of the spreadsheet ad history against the database's own statistics.
+
+    The database side is the latest income of the two reported slots (bottom
+    and in-article) per account and day, NULLs skipped.  Status is ``match``,
+    ``differs`` or ``not_in_database``.  Both sides are summed per (account,
+    day) before a join on that key, so repeats cannot multiply and a large
+    account is spread over its days.
+    """
+    keys = ["account_id", "biz_date"]
+    h = (
+        history.filter(F.col("account_id").isNotNull() & F.col("biz_date").isNotNull())
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("history_rows"), money_sum("total_income").alias("history_income"))
+    )
+    d = (
+        latest.filter(F.col("pos_type").isin(L.SLOT_BOTTOM, L.SLOT_IN_ARTICLE))
+        .groupBy("account_id", F.col("ref_date").alias("biz_date"))
+        .agg(
+            F.count(F.lit(1)).alias("database_slots"),
+            money_sum(cents_to_money("income")).alias("database_income"),
+        )
+    )
+    out = h.join(d, keys, "left")
+    status = (
+        F.when(F.col("database_slots").isNull(), F.lit("not_in_database"))
+        .when(F.col("history_income") == F.col("database_income"), F.lit("match"))
+        .otherwise(F.lit("differs"))
+    )
+    return out.select(
+        *keys,
+        "history_rows",
+        "history_income",
+        "database_slots",
+        "database_income",
+        (F.col("history_income") - F.col("database_income")).cast(MONEY).alias("difference"),
+        status.alias("status"),
+    )
+
+
 def single_slot_days(pairs: DataFrame) -> DataFrame:
     """Slot pairs where exactly one slot's income is missing, so the total is lost."""
     s1, s4 = F.col("slot1_income"), F.col("slot4_income")

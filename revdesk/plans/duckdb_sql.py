@@ -434,6 +434,16 @@ AD_HISTORY_OVERLAP_SQL = f"""
             FROM ({AD_INCOME}) GROUP BY ALL)
       SELECT account_id, biz_date, history_rows, history_income, database_rows, database_income
       FROM h JOIN d USING (account_id, biz_date)"""
+AD_HISTORY_RECONCILIATION_SQL = f"""
+      WITH h AS (SELECT account_id, biz_date, count(*) AS history_rows, {money('total_income')} AS history_income
+                 FROM ({AD_HISTORY}) WHERE account_id IS NOT NULL AND biz_date IS NOT NULL GROUP BY ALL),
+      d AS (SELECT account_id, ref_date AS biz_date, count(*) AS database_slots, {money(cents('income'))} AS database_income
+            FROM ({AD_LATEST}) WHERE pos_type IN (1, 4) GROUP BY ALL)
+      SELECT account_id, biz_date, history_rows, history_income, database_slots, database_income,
+             CAST(history_income - database_income AS DECIMAL(18,2)) AS difference,
+             CASE WHEN database_slots IS NULL THEN 'not_in_database'
+                  WHEN history_income = database_income THEN 'match' ELSE 'differs' END AS status
+      FROM h LEFT JOIN d USING (account_id, biz_date)"""
 SINGLE_SLOT_DAYS_SQL = f"""
       SELECT account_id, biz_date, CASE WHEN slot1_income IS NULL THEN 1 ELSE 4 END AS missing_slot,
              coalesce(slot1_income, slot4_income) AS present_income
