@@ -17,13 +17,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "revdesk") -> SparkSession:
-    """A session with the settings the jobs assume (UTC, AQE, no UI)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "revdesk") -> SparkSession:
+    """A session with the settings the jobs assume (UTC, AQE, no UI).
+
+    ``shuffle_partitions`` defaults to 8 for a local session; on a cluster the
+    cluster's own setting is kept (size it to the data, for example a few
+    thousand for tens of terabytes) and AQE coalesces small partitions at run
+    time and splits skewed join partitions.
+    """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
