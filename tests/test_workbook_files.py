@@ -93,22 +93,28 @@ def _table_rows(df):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("table", ["deal_sheets", "report_sheets", "roster_sheets"])
-def test_round_trip_of_sheet_tables(spark, data_root, table):
-    source = read_table(spark, f"{data_root}/sf0.001", table)
-    expected = _table_rows(source)
+def _write_books(expected_rows, folder):
+    """Lay sheet rows out as workbooks again: header in row 1, each row at its own row number."""
     books = defaultdict(dict)
-    for file_name, sheet_name, sheet_index, row_index, headers, cells in expected:
+    for file_name, sheet_name, sheet_index, row_index, headers, cells in expected_rows:
         sheet = books[file_name].setdefault(sheet_index, (sheet_name, {1: dict(enumerate(headers, 1))}))
         values = {}
         for i, c in enumerate(cells, 1):
             if c is not None:
                 values[i] = c[0] if c[0] is not None else c[1] if c[1] is not None else c[2]
         sheet[1][row_index] = values
-    folder = tempfile.mkdtemp(prefix="revdesk-books-")
+    os.makedirs(folder, exist_ok=True)
     for file_name, sheets in books.items():
         laid_out = [sheets.get(i, (f"blank{i}", {})) for i in range(max(sheets) + 1)]
         write_xlsx(os.path.join(folder, file_name), laid_out)
+
+
+@pytest.mark.parametrize("table", ["deal_sheets", "report_sheets", "roster_sheets"])
+def test_round_trip_of_sheet_tables(spark, data_root, table):
+    source = read_table(spark, f"{data_root}/sf0.001", table)
+    expected = _table_rows(source)
+    folder = tempfile.mkdtemp(prefix="revdesk-books-")
+    _write_books(expected, folder)
     got = read_workbooks(spark, folder)
     assert got.schema == SHEET_ROWS
     assert _table_rows(got) == expected
@@ -144,3 +150,21 @@ def test_stream_ingests_each_file_once(spark, scratch):
     ingest_workbook_files(spark, landing, table, checkpoint)
     rows = spark.read.schema(SHEET_ROWS).parquet(table).collect()
     assert sorted((r.file_name, r.cells[1].num) for r in rows) == [("a.xlsx", 1.0), ("b.xlsx", 2.0), ("c.xlsx", 3.0)]
+
+
+def test_reports_from_workbook_folders_equal_reports_from_tables(spark, data_root, scratch):
+    from compare import spark_rows
+    from revdesk import jobs
+    from revdesk.schemas import SHEET_FOLDERS
+
+    source = f"{data_root}/sf0.001"
+    lake = os.path.join(scratch, "lake")
+    folders = {}
+    for table in SHEET_FOLDERS.values():
+        folders[table] = os.path.join(scratch, "books", table)
+        _write_books(_table_rows(read_table(spark, source, table)), folders[table])
+    ingest_workbook_folders(spark, folders, lake)
+    for table in ["accounts", "follower_daily", "ad_stats", "notifications", "report_costs"]:
+        read_table(spark, source, table).write.parquet(f"{lake}/{table}.parquet")
+    for job in [jobs.payback_report, jobs.post_milestone_income, jobs.cohort_roster, jobs.ad_income_with_history]:
+        assert spark_rows(job(spark, lake)) == spark_rows(job(spark, source)), job.__name__
