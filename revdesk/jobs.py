@@ -26,6 +26,7 @@ from revdesk.plans import runs as RU
 from revdesk.schemas import AD_STATS, FOLLOWER_DAILY
 from revdesk.session import run_dir
 from revdesk.sources import sinks
+from revdesk.sources.jdbc import read_jdbc_increment
 from revdesk.sources.tables import DeskTables
 from revdesk.streaming import curated as SC
 from revdesk.streaming import notices as SN
@@ -494,6 +495,25 @@ def incremental_stats_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return RU.lake_counts(spark, lake, state, {"follower_daily": FOLLOWER_DAILY, "ad_stats": AD_STATS})
 
 
+def extract_stats_from_database(
+    spark: SparkSession, url: str, lake: str, state: str, cutoff: _dt.datetime, num_partitions: int = 64, **connection
+) -> dict[str, str | None]:
+    """Copy follower and ad statistics loaded up to ``cutoff`` from the database into the lake.
+
+    Each table's rows since its last committed mark are selected by the
+    database and read in range slices; a rerun after a stop neither loses nor
+    repeats rows.  Returns the batch written per table (None if up to date).
+    """
+    out = {}
+    for name in ("follower_daily", "ad_stats"):
+
+        def window(low, high, name=name):
+            return read_jdbc_increment(spark, url, name, low, high, num_partitions, **connection)
+
+        out[name] = RU.extract_increment(spark, window, name, lake, state, cutoff)
+    return out
+
+
 def daily_report_run(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, out: str | None = None, strict: bool = False) -> DataFrame:
     """The scheduled run for one report date: milestones, eligible deals and the payback report."""
     out = out or run_dir(spark, "daily-report")

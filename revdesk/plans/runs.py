@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +41,18 @@ def high_water_mark(spark: SparkSession, state: str, source: str) -> _dt.datetim
 
 
 def extract_increment(
-    spark: SparkSession, table: DataFrame, source: str, lake: str, state: str, cutoff: _dt.datetime
+    spark: SparkSession,
+    table: DataFrame | Callable[[_dt.datetime | None, _dt.datetime], DataFrame],
+    source: str,
+    lake: str,
+    state: str,
+    cutoff: _dt.datetime,
 ) -> str | None:
     """Copy rows with ``mark < fetched_at <= cutoff`` into the lake, then store the new mark.
 
+    ``table`` is the source table, or a function of ``(mark, cutoff)`` that
+    returns the rows of that window (so a database can select them itself).
+
     Rows go to a folder named after the (mark, cutoff) batch, partitioned by
     ``ref_date``, written with overwrite; the mark is appended only after that
     write has committed.  A run stopped before its mark is stored leaves a batch
@@ -54,6 +62,8 @@ def extract_increment(
     mark = high_water_mark(spark, state, source)
     if mark is not None and cutoff <= mark:
         return None
+    if callable(table):
+        table = table(mark, cutoff)
     rows = table.filter(F.col("fetched_at") <= F.lit(cutoff))
     if mark is not None:
         rows = rows.filter(F.col("fetched_at") > F.lit(mark))

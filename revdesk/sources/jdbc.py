@@ -13,6 +13,8 @@ the caller; none is stored here.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,17 @@ def range_bounds(spark: SparkSession, url: str, table: str, column: str, **conne
     return row["lo"], row["hi"]
 
 
+def _read_split(spark: SparkSession, url: str, name: str, source: str, num_partitions: int, **connection) -> DataFrame:
+    """``source`` (a table or a parenthesised query) read in range slices, cast to ``name``'s schema."""
+    column = RANGE_COLUMNS.get(name)
+    opts = jdbc_options(url, source, **connection)
+    if column is not None and num_partitions > 1:
+        lo, hi = range_bounds(spark, url, source, column, **connection)
+        if lo is not None and hi is not None and lo != hi:
+            opts = jdbc_options(url, source, range_column=column, bounds=(lo, hi), num_partitions=num_partitions, **connection)
+    return conform(spark.read.format("jdbc").options(**opts).load(), name)
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -81,14 +94,33 @@ def read_jdbc_table(
     **connection,
 ) -> DataFrame:
     """One desk table from the database, split on its range column when it has one."""
-    table = db_table or name
-    column = RANGE_COLUMNS.get(name)
-    opts = jdbc_options(url, table, **connection)
-    if column is not None and num_partitions > 1:
-        lo, hi = range_bounds(spark, url, table, column, **connection)
-        if lo is not None and hi is not None and lo != hi:
-            opts = jdbc_options(url, table, range_column=column, bounds=(lo, hi), num_partitions=num_partitions, **connection)
-    return conform(spark.read.format("jdbc").options(**opts).load(), name)
+    return _read_split(spark, url, name, db_table or name, num_partitions, **connection)
+
+
+def load_window_query(table: str, low: _dt.datetime | None, high: _dt.datetime, column: str = "fetched_at") -> str:
+    """A subquery selecting the rows of ``table`` loaded in ``(low, high]``."""
+    cond = [f"{column} <= '{high.isoformat(sep=' ')}'"]
+    if low is not None:
+        cond.insert(0, f"{column} > '{low.isoformat(sep=' ')}'")
+    return f"(SELECT * FROM {table} WHERE {' AND '.join(cond)}) increment"
+
+
+def read_jdbc_increment(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    low: _dt.datetime | None,
+    high: _dt.datetime,
+    num_partitions: int = 64,
+    db_table: str | None = None,
+    **connection,
+) -> DataFrame:
+    """Rows of ``name`` loaded in ``(low, high]``, selected by the database itself.
+
+    The load-time window is part of the query sent to the database, so only
+    the new rows leave it, whatever casts follow on the Spark side.
+    """
+    return _read_split(spark, url, name, load_window_query(db_table or name, low, high), num_partitions, **connection)
 
 
 def snapshot_database(

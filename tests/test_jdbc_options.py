@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from revdesk.schemas import TABLES
-from revdesk.sources.jdbc import conform, jdbc_options
+from revdesk.sources.jdbc import conform, jdbc_options, load_window_query
 
 
 def test_plain_and_range_options():
@@ -33,3 +33,31 @@ def test_conform_casts_to_declared_schema(spark):
     assert out.schema == TABLES["ad_stats"]
     row = out.first()
     assert (row.ref_date, row.pos_type, row.income) == (dt.date(2019, 3, 1), 1, 1234)
+
+
+def test_increment_window_is_sent_to_the_database():
+    first = load_window_query("ad_stats", None, dt.datetime(2019, 1, 1))
+    assert first == "(SELECT * FROM ad_stats WHERE fetched_at <= '2019-01-01 00:00:00') increment"
+    later = load_window_query("ad_stats", dt.datetime(2019, 1, 1), dt.datetime(2019, 4, 1, 6, 30))
+    assert "fetched_at > '2019-01-01 00:00:00' AND fetched_at <= '2019-04-01 06:30:00'" in later
+
+
+def test_extract_accepts_a_window_function(spark, sf001, scratch):
+    from revdesk.plans.runs import extract_increment, read_lake
+    from revdesk.sources.tables import read_table
+
+    table = read_table(spark, sf001, "ad_stats")
+    seen = []
+
+    def window(low, high):
+        seen.append((low, high))
+        rows = table.filter(table.fetched_at <= high)
+        return rows if low is None else rows.filter(table.fetched_at > low)
+
+    lake, state = f"{scratch}/lake", f"{scratch}/marks"
+    cut1, cut2 = dt.datetime(2018, 12, 1), dt.datetime(2100, 1, 1)
+    extract_increment(spark, window, "ad_stats", lake, state, cut1)
+    extract_increment(spark, window, "ad_stats", lake, state, cut2)
+    assert extract_increment(spark, window, "ad_stats", lake, state, cut2) is None
+    assert seen == [(None, cut1), (cut1, cut2)]
+    assert read_lake(spark, lake, state, "ad_stats", TABLES["ad_stats"]).count() == table.count()
