@@ -51,6 +51,11 @@ def ad_slot_pairs(ad_stats: DataFrame, since: _dt.date | None = None) -> DataFra
     all columns collapse, so exact repeats vanish while revised rows multiply.
     Both sides are hash-partitioned once on (account, day); the de-duplications
     and the full join reuse that partitioning instead of shuffling again.
+
+    Each side is de-duplicated before the join, and account and day are never
+    NULL, so every joined row is already distinct: a key either pairs its rows
+    or leaves them unmatched, never both.  No de-duplication after the join is
+    needed, which would shuffle all columns again.
     """
     stats = ad_stats.filter(F.col("pos_type").isin(L.SLOT_BOTTOM, L.SLOT_IN_ARTICLE))
     if since is not None:
@@ -59,7 +64,7 @@ def ad_slot_pairs(ad_stats: DataFrame, since: _dt.date | None = None) -> DataFra
     a = _slot_side(stats, L.SLOT_BOTTOM, "slot1")
     b = _slot_side(stats, L.SLOT_IN_ARTICLE, "slot4")
     pairs = a.join(b, ["account_id", "biz_date"], "full")
-    return pairs.select(*SLOT_PAIR_COLUMNS).distinct()
+    return pairs.select(*SLOT_PAIR_COLUMNS)
 
 
 def roster_accounts(accounts: DataFrame, roster: DataFrame) -> DataFrame:
