@@ -57,14 +57,18 @@ def ad_slot_pairs(ad_stats: DataFrame, since: _dt.date | None = None) -> DataFra
     or leaves them unmatched, never both.  No de-duplication after the join is
     needed, which would shuffle all columns again.
     """
+    a, b = slot_sides(ad_stats, since)
+    pairs = a.join(b, ["account_id", "biz_date"], "full")
+    return pairs.select(*SLOT_PAIR_COLUMNS)
+
+
+def slot_sides(ad_stats: DataFrame, since: _dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The de-duplicated bottom and in-article slot rows, hash-partitioned on (account, day)."""
     stats = ad_stats.filter(F.col("pos_type").isin(L.SLOT_BOTTOM, L.SLOT_IN_ARTICLE))
     if since is not None:
         stats = stats.filter(F.col("ref_date") >= lit_date(since))
     stats = stats.repartition("account_id", "ref_date")
-    a = _slot_side(stats, L.SLOT_BOTTOM, "slot1")
-    b = _slot_side(stats, L.SLOT_IN_ARTICLE, "slot4")
-    pairs = a.join(b, ["account_id", "biz_date"], "full")
-    return pairs.select(*SLOT_PAIR_COLUMNS)
+    return _slot_side(stats, L.SLOT_BOTTOM, "slot1"), _slot_side(stats, L.SLOT_IN_ARTICLE, "slot4")
 
 
 def roster_accounts(accounts: DataFrame, roster: DataFrame) -> DataFrame:
@@ -86,6 +90,11 @@ def ad_income(
     from ``since`` on, times its slot pairs of that day.  The total is the sum of
     both slots' income; a day with one slot has no total unless
     ``missing_as_zero``.  Ad days without a follower row are not reported.
+
+    Because only follower days are kept, the follower rows are joined to each
+    slot side in turn on their own (account, day) keys, which gives the same
+    rows as joining the full slot pairs, but every join stays on one
+    partitioning and the pairs are never shuffled again.
     """
     members = roster_accounts(accounts, roster)
     followers = follower_daily.filter(F.col("ref_date") >= lit_date(since))
@@ -97,8 +106,9 @@ def ad_income(
         "cancel_user",
         "cumulate_user",
     )
-    pairs = ad_slot_pairs(ad_stats, since=since)
-    rows = followers.join(pairs, ["account_id", "biz_date"], "left")
+    bottom, in_article = slot_sides(ad_stats, since)
+    keys = ["account_id", "biz_date"]
+    rows = followers.join(bottom, keys, "left").join(in_article, keys, "left")
     if missing_as_zero:
         total = F.coalesce("slot1_income", F.lit(0)) + F.coalesce("slot4_income", F.lit(0))
     else:
