@@ -63,7 +63,7 @@ def test_cell_decoding(scratch):
     assert _cells(rows[2]) == [(None, None, "丙"), None, (None, dt.datetime(2019, 3, 2), None), (None, None, "n/a")]
     assert {r["sheet_name"] for r in sheet_rows_of_workbook("deals.xlsx", data, sheet_name_contains=["no"])} == {"notes"}
     with pytest.raises(ValueError, match="broken.xlsx"):
-        list(sheet_rows_of_workbook("broken.xlsx", b"not a zip"))
+        list(sheet_rows_of_workbook("broken.xlsx", b"not a zip"))  # a made-up corrupt file
 
 
 def test_file_selection(spark, scratch):
