@@ -20,7 +20,7 @@ from revdesk.sources.workbooks import (
 from xlsx_writer import write_xlsx
 
 
-def test_format_and_reference_rules():
+def test_number_format_and_cell_address_rules():
     assert is_date_format("yyyy/m/d h:mm;@")
     assert is_date_format("[$-804]yyyy\"年\"m\"月\"d\"日\"")
     assert is_date_format("[h]:mm:ss")
