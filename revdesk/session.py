@@ -55,7 +55,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="revdesk-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -14,8 +14,6 @@ from revdesk.session import build_session
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app_name="revdesk-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revdesk-tests-"))
     yield session
     session.stop()
 
