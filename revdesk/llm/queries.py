@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revdesk.llm.near_copies import near_copies
+from revdesk.llm.quality_rules import quality_rules
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 85 % alike."""
     return near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, percent=85)
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics and verdict of the quality rules for every document."""
+    return quality_rules(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))

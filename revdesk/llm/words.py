@@ -65,7 +65,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         row = to
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def slice_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Polynomial hash of each slice, from one running sum over the block."""
     powers = _powers(_FACTOR, len(data))
     total = np.zeros(len(data) + 1, np.uint64)
@@ -100,7 +100,7 @@ def word_blocks(texts: pa.Array, lower: bool, block_bytes: int = BLOCK_BYTES) ->
         start = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
         end = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
         bounds = np.searchsorted(start, offsets)
-        yield Words(first, data, offsets, bounds, start, end, _hashes(data, start, end))
+        yield Words(first, data, offsets, bounds, start, end, slice_hashes(data, start, end))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
