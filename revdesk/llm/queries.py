@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from revdesk.llm.context_tree import score_texts
 from revdesk.llm.near_copies import near_copies
 from revdesk.llm.quality_rules import quality_rules
 
@@ -16,3 +18,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of the quality rules for every document."""
     return quality_rules(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under models of four fifths of the documents."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1)
