@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revdesk.llm.context_tree import score_texts
+from revdesk.llm.mixing import mix_sources
 from revdesk.llm.near_copies import near_copies
 from revdesk.llm.quality_rules import quality_rules
 
@@ -24,3 +25,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under models of four fifths of the documents."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1)
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix with sources weighing 5, 2, 1, repeating, takes of every document."""
+    return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
