@@ -9,6 +9,9 @@ from revdesk.llm.context_tree import score_texts
 from revdesk.llm.mixing import mix_sources
 from revdesk.llm.near_copies import near_copies
 from revdesk.llm.quality_rules import quality_rules
+from revdesk.llm.tokens import read_ranks
+from revdesk.llm.training_order import write_training_order
+from revdesk.session import run_dir
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +33,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with sources weighing 5, 2, 1, repeating, takes of every document."""
     return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def order_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token sequences in training order; one row per sequence."""
+    return write_training_order(spark.read.parquet(f"{data_dir}/documents.parquet"), run_dir(spark, "training-order"), read_ranks())

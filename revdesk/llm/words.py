@@ -48,6 +48,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space or a control from tab to carriage return."""
+    return _IS_SPACE[data]
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, text offsets) of runs of whole rows of about ``block_bytes``; nulls are empty."""
     if texts.null_count:
