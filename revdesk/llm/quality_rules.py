@@ -89,6 +89,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     return fit_trees(rows[list(FEATURES)].to_numpy(float), rows["y"].to_numpy(float), np.array([*FEATURES.values()]))
 
 
+def text_scores(texts: pa.Array, trees: Trees) -> np.ndarray:
+    """Probability that each text is good by the trees alone."""
+    return score_trees(trees, _features(*_statistics(texts)))
+
+
 def _verdicts(texts: pa.Array, trees: Trees) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     counts, more = _statistics(texts)
     n_words, n_repeat = counts[:, 0], counts[:, 4]

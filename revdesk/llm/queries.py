@@ -9,8 +9,10 @@ from revdesk.llm.context_tree import score_texts
 from revdesk.llm.mixing import mix_sources
 from revdesk.llm.near_copies import near_copies
 from revdesk.llm.quality_rules import quality_rules
+from revdesk.llm.site_quality import site_quality
 from revdesk.llm.tokens import read_ranks
 from revdesk.llm.training_order import write_training_order
+from revdesk.llm.warc_packages import read_packages, write_packages
 from revdesk.session import run_dir
 
 
@@ -38,3 +40,16 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token sequences in training order; one row per sequence."""
     return write_training_order(spark.read.parquet(f"{data_dir}/documents.parquet"), run_dir(spark, "training-order"), read_ranks())
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page into web-archive packages and read the records back."""
+    folder = run_dir(spark, "packages")
+    write_packages(spark.read.parquet(f"{data_dir}/pages.parquet"), folder).checkpoint()
+    number = lambda c: F.col(c).cast("long").alias(c)
+    return read_packages(spark, folder).select(number("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"))
+
+
+def judge_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and its language within the source."""
+    return site_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
