@@ -85,6 +85,15 @@ def near_copies(
     )
 
 
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, without the near copies of a document that stays.
+
+    Rows that repeat an id are one document: they stay or go together.
+    """
+    gone = near_copies(docs, id_col=id_col, **options).where(~F.col("kept")).select(id_col).distinct()
+    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+
+
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for block in word_blocks(texts, lower=True):

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revdesk.llm.context_tree import score_texts
+from revdesk.llm.leaks import find_leaks
 from revdesk.llm.mixing import mix_sources
 from revdesk.llm.near_copies import near_copies
+from revdesk.llm.personal_data import find_personal_data
 from revdesk.llm.quality_rules import quality_rules
 from revdesk.llm.site_quality import site_quality
 from revdesk.llm.tokens import read_ranks
@@ -53,3 +55,13 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document from its text, its source and its language within the source."""
     return site_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("found")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return find_leaks(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
