@@ -72,7 +72,7 @@ def cell(label: str, headers: str | Column = "headers", cells: str | Column = "c
 
 
 def has_label(label: str, headers: str | Column = "headers") -> Column:
-    return F.array_contains(_c(headers), F.lit(label))
+    return F.coalesce(label_position(label, headers) > 0, F.lit(False))
 
 
 def cell_text(c: Column) -> Column:

@@ -23,8 +23,3 @@ def money_sum(c: str | Column) -> Column:
 def long_sum(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
-
-
-def ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double; NULL when the denominator is 0 or NULL."""
-    return F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double")))

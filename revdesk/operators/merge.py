@@ -1,39 +1,62 @@
-"""Idempotent upserts into curated Parquet tables.
-
-A curated table is partitioned by a date column.  An upsert reads only the
-partitions the incoming rows touch, combines them with the new rows, keeps one
-row per key, and overwrites just those partitions (dynamic partition
-overwrite).  The combined rows are checkpointed into the shared checkpoint
-folder first, which cuts the lineage to the files about to be replaced and
-makes the write restartable: a rerun over the same input writes the same rows.
+"""Upserts into curated Parquet tables that a stop can't damage.
+
+A curated table is partitioned by one column.  An upsert reads only the
+partitions that the incoming rows touch, keeps one row per key, and writes the
+result as a new version beside the old ones; a small commit file then names
+the version of each partition it replaces.  Readers take the last committed
+version of every partition, so a write that was stopped half way is never
+seen, and its replay loses and repeats nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revdesk.operators.latest import latest_per_key
-from revdesk.session import read_parquet_or_none, shared_dir
+from revdesk.session import read_parquet_or_none
 
+COMMIT_SCHEMA = "column string, part string, sequence long, version string"
 
-def _touched(existing: DataFrame | None, batch: DataFrame, partition_by: str) -> DataFrame | None:
-    if existing is None:
+
+def read_current(spark: SparkSession, target: str) -> DataFrame | None:
+    """The committed rows of a curated table; ``None`` before the first commit."""
+    commits = read_parquet_or_none(spark, f"{target}/commits", COMMIT_SCHEMA)
+    head = None if commits is None else commits.select("column").first()
+    if head is None:
         return None
-    parts = batch.select(partition_by).distinct()
-    return existing.join(parts, partition_by, "left_semi")
+    last = commits.groupBy("part").agg(F.max(F.struct("sequence", "version"))["version"].alias("version"))
+    rows = spark.read.parquet(f"{target}/versions")
+    same = (rows["version"] == last["version"]) & rows[head[0]].cast("string").eqNullSafe(last["part"])
+    return rows.join(last, same, "left_semi").drop("version")
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_by: str) -> None:
+def replace_partitions(df: DataFrame, target: str, partition_by: str) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(target)
-    )
+    spark = df.sparkSession
+    commits = read_parquet_or_none(spark, f"{target}/commits", COMMIT_SCHEMA)
+    sequence = 1 + ((commits.agg(F.max("sequence")).first()[0] or 0) if commits is not None else 0)
+    version = f"v{sequence}-{uuid.uuid4().hex[:12]}"
+    path = f"{target}/versions/version={version}"
+    # Rebalancing keeps a date's rows in few files however many tasks held some.
+    df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    written = read_parquet_or_none(spark, path)
+    if written is not None:
+        parts = written.select(F.lit(partition_by).alias("column"), F.col(partition_by).cast("string").alias("part")).distinct()
+        parts = parts.select("column", "part", F.lit(sequence).cast("long").alias("sequence"), F.lit(version).alias("version"))
+        parts.coalesce(1).write.mode("append").parquet(f"{target}/commits")
+
+
+def _with_stored(batch: DataFrame, target: str, partition_by: str) -> DataFrame:
+    """``batch`` and the stored rows of the partitions it touches."""
+    stored = read_current(batch.sparkSession, target)
+    if stored is None:
+        return batch
+    touched = stored.join(batch.select(partition_by).distinct(), partition_by, "left_semi")
+    return touched.select(*batch.columns).unionByName(batch)
 
 
 def upsert_latest(
@@ -51,42 +74,11 @@ def upsert_latest(
     """
     if partition_by not in keys:
         raise ValueError("the partition column must be part of the key")
-    spark = batch.sparkSession
-    shared_dir(spark)
     columns = [*keys, *values, order_by]
-    existing = read_parquet_or_none(spark, target)
-    old = _touched(existing, batch, partition_by)
-    combined = batch.select(*columns) if old is None else old.select(*columns).unionByName(batch.select(*columns))
-    merged = latest_per_key(combined, keys, order_by, values).select(*columns).checkpoint()
-    overwrite_partitions(merged, target, partition_by)
-
-
-def upsert_replace(batch: DataFrame, target: str, keys: Sequence[str], partition_by: str) -> None:
-    """Merge ``batch`` into ``target``: rows of ``batch`` replace stored rows with the same key."""
-    spark = batch.sparkSession
-    shared_dir(spark)
-    existing = read_parquet_or_none(spark, target)
-    old = _touched(existing, batch, partition_by)
-    columns = batch.columns
-    if old is None:
-        combined = batch
-    else:
-        kept = old.select(*columns).join(batch.select(*keys), list(keys), "left_anti")
-        combined = kept.unionByName(batch)
-    overwrite_partitions(combined.checkpoint(), target, partition_by)
+    combined = _with_stored(batch.select(*columns), target, partition_by)
+    replace_partitions(latest_per_key(combined, keys, order_by, values).select(*columns), target, partition_by)
 
 
 def append_distinct(batch: DataFrame, target: str, partition_by: str) -> None:
     """Add rows to a table keeping each distinct row once, so replays add nothing."""
-    spark = batch.sparkSession
-    shared_dir(spark)
-    existing = read_parquet_or_none(spark, target)
-    old = _touched(existing, batch, partition_by)
-    columns = batch.columns
-    combined = batch if old is None else old.select(*columns).unionByName(batch)
-    overwrite_partitions(combined.distinct().checkpoint(), target, partition_by)
-
-
-def bucket_of(col: str, buckets: int) -> F.Column:
-    """A stable hash bucket of a key, for partitioning tables keyed by an id."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    replace_partitions(_with_stored(batch, target, partition_by).distinct(), target, partition_by)

@@ -19,14 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Streaming read of one table's Parquet files with its declared schema."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
-
-
 class DeskTables:
     """Lazily read tables of one data folder; each property is a DataFrame."""
 

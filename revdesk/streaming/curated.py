@@ -19,9 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revdesk import schemas
 from revdesk.functions.money import cents_to_money, money_sum
-from revdesk.operators.merge import append_distinct, overwrite_partitions, upsert_latest
+from revdesk.operators.merge import append_distinct, read_current, replace_partitions, upsert_latest
 from revdesk.plans.curated import AD_KEYS, AD_MEASURES, FOLLOWER_COUNTS, FOLLOWER_KEYS
-from revdesk.session import read_parquet_or_none
+
+#: A landed file is read whatever its age: the default of a week would skip late ones after a restart.
+MAX_FILE_AGE = "36500d"
 
 
 def table_stream(
@@ -33,6 +35,7 @@ def table_stream(
     desk data folder); a landing folder of many files passes e.g. ``*.parquet``.
     """
     reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -125,10 +128,10 @@ def ad_income_daily_stream(
         slotted = batch.filter(F.col("pos_type").isNotNull())
         upsert_latest(slotted, latest, AD_KEYS, "fetched_at", AD_MEASURES, "ref_date")
         days = slotted.select("ref_date").distinct()
-        current = read_parquet_or_none(spark, latest)
+        current = read_current(spark, latest)
         if current is None:
             return
         touched = current.join(days, "ref_date", "left_semi")
-        overwrite_partitions(daily_income_of(touched).select(*DAILY_COLUMNS), daily, "biz_date")
+        replace_partitions(daily_income_of(touched).select(*DAILY_COLUMNS), daily, "biz_date")
 
     return run_available(table_stream(spark, folder, "ad_stats", max_files, glob), handle, checkpoint)

@@ -3,8 +3,9 @@
 A streaming aggregation keyed by account holds the state (earliest notice and
 count) in Spark's state store, checkpointed with the query, with no lateness
 cut-off: a late notice with an earlier time still replaces the first one.  Each
-micro-batch emits only the accounts it changed (update mode), which replace
-their stored rows in a table bucketed by account.
+micro-batch emits only the accounts it changed (update mode) and stores them
+under its own number, so a replayed batch replaces itself; readers take each
+account's last row.
 """
 
 from __future__ import annotations
@@ -14,10 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revdesk import labels as L
-from revdesk.operators.merge import bucket_of, upsert_replace
 from revdesk.streaming.curated import run_available, table_stream
 
-NOTICE_BUCKETS = 64
 COLUMNS = ["account_id", "first_time", "first_msg_id", "notice_count"]
 
 
@@ -36,11 +35,17 @@ def first_notice_state(notices: DataFrame) -> DataFrame:
 def upgrade_notice_stream(
     spark: SparkSession, folder: str, target: str, checkpoint: str, max_files: int | None = None, glob: str | None = None
 ) -> StreamingQuery:
-    """Keep ``target`` at one row per account: first upgrade notice and notice count."""
+    """Keep the first upgrade notice and notice count per account; see :func:`read_first_notices`."""
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.select(*COLUMNS).withColumn("bucket", bucket_of("account_id", NOTICE_BUCKETS))
-        upsert_replace(rows, target, ["account_id"], "bucket")
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.select(*COLUMNS).write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
 
     state = first_notice_state(table_stream(spark, folder, "notifications", max_files, glob))
     return run_available(state, handle, checkpoint, output_mode="update")
+
+
+def read_first_notices(spark: SparkSession, target: str) -> DataFrame:
+    """One row per account: the state that the last batch with the account stored."""
+    rows = spark.read.parquet(target)
+    last = F.max_by(F.struct(*COLUMNS[1:]), F.col("epoch").cast("long")).alias("last")
+    return rows.groupBy("account_id").agg(last).select("account_id", "last.*")

@@ -7,8 +7,8 @@ table exactly once, also after a restart.
 
 ``ingest_folder`` works on sheet rows that already arrive as Parquet files.
 Sheet rows arrive per workbook.  Every micro-batch drops files whose name is
-already recorded for its folder by an earlier batch, turns the rest into the
-cell table, and records their names.  A batch writes its cells and its file
+already recorded for its folder by an earlier batch, keeps one copy of
+workbooks that landed twice, turns the rest into the cell table, and records their names.  A batch writes its cells and its file
 names under its own batch id with overwrite, so a batch replayed after a stop
 replaces its own output instead of adding to it.
 """
@@ -33,7 +33,8 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, folder: str
     if seen is not None:
         earlier = seen.filter(F.col("batch") < epoch).select("file_name")
         new = batch.join(earlier, "file_name", "left_anti")
-    new = new.withColumn("folder", F.lit(folder))
+    # Copies of one workbook that land together agree in these columns.
+    new = new.dropDuplicates(["file_name", "sheet_name", "row_index"]).withColumn("folder", F.lit(folder))
     cells = workbook_cells(new).drop("folder")
     cells.write.mode("overwrite").parquet(f"{cells_path}/folder={folder}/batch={epoch}")
     new.select("file_name").distinct().write.mode("overwrite").parquet(f"{files_path}/folder={folder}/batch={epoch}")

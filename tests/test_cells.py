@@ -5,6 +5,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from revdesk.functions.cells import has_label
 from revdesk.functions import cells as C
 from revdesk.schemas import CELL, SHEET_ROWS
 
@@ -79,3 +80,8 @@ def test_lookup_by_header(spark):
 def test_renamed_headers(spark):
     df = spark.createDataFrame([(["金额", "金额", "ID", "金额", None],)], "headers array<string>")
     assert df.select(C.renamed_headers("headers")).first()[0] == ["金额", "金额.1", "ID", "金额.2", None]
+
+
+def test_missing_label_beside_a_blank_header_cell(spark):
+    rows = spark.createDataFrame([(["ID", None],), (["账号", None],)], "headers array<string>")
+    assert [r[0] for r in rows.select(has_label("账号")).collect()] == [False, True]

@@ -1,14 +1,17 @@
 """Streams over files arriving out of order, in several batches, with restarts."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import duck_connection, duck_rows, spark_rows
 from revdesk import jobs
+from revdesk.operators.merge import read_current
 from revdesk.plans import workbooks as W
 from revdesk.plans.duckdb_sql import AD_INCOME_DAILY, AD_LATEST, FOLLOWER_LATEST, UPGRADE_NOTICES
+from revdesk.session import read_parquet_or_none
 from revdesk.sources.tables import DeskTables
 from revdesk.streaming import curated as SC
 from revdesk.streaming import notices as SN
@@ -42,18 +45,18 @@ def test_ad_stats_latest_stream_with_restart(spark, con, scratch):
     SC.ad_stats_latest_stream(spark, land, target, ckpt, quarantine=f"{scratch}/q", max_files=1, glob="*.parquet")
     _land(con, "ad_stats", land, 4, [2, 3])
     SC.ad_stats_latest_stream(spark, land, target, ckpt, quarantine=f"{scratch}/q", max_files=1, glob="*.parquet")
-    got = spark_rows(spark.read.parquet(target).select("account_id", "ref_date", "pos_type", "view_count", "click_count", "income", "fetched_at"))
+    got = spark_rows(read_current(spark, target).select("account_id", "ref_date", "pos_type", "view_count", "click_count", "income", "fetched_at"))
     assert got == duck_rows(con, AD_LATEST)
-    assert spark.read.parquet(f"{scratch}/q").filter(F.col("pos_type").isNotNull()).count() == 0
+    assert read_current(spark, f"{scratch}/q").filter(F.col("pos_type").isNotNull()).count() == 0
 
 
 def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     batch = DeskTables(spark, sf001).follower_daily
     target = f"{scratch}/latest"
     SC.curate_follower_batch(batch, target)
-    first = spark_rows(spark.read.parquet(target))
+    first = spark_rows(read_current(spark, target))
     SC.curate_follower_batch(batch, target)
-    assert spark_rows(spark.read.parquet(target)) == first
+    assert spark_rows(read_current(spark, target)) == first
 
 
 def test_follower_stream_matches_latest(spark, con, scratch):
@@ -61,7 +64,7 @@ def test_follower_stream_matches_latest(spark, con, scratch):
     _land(con, "follower_daily", land, 3, [0, 1, 2])
     target = f"{scratch}/latest"
     SC.follower_daily_latest_stream(spark, land, target, f"{scratch}/ckpt", max_files=1, glob="*.parquet")
-    got = spark_rows(spark.read.parquet(target).select("account_id", "ref_date", "cumulate_user", "new_user", "cancel_user", "fetched_at"))
+    got = spark_rows(read_current(spark, target).select("account_id", "ref_date", "cumulate_user", "new_user", "cancel_user", "fetched_at"))
     assert got == duck_rows(con, FOLLOWER_LATEST)
 
 
@@ -72,7 +75,7 @@ def test_daily_ad_income_stream_replaces_revised_days(spark, con, scratch):
     SC.ad_income_daily_stream(spark, land, latest, daily, ckpt, max_files=1, glob="*.parquet")
     _land(con, "ad_stats", land, 3, [1, 2], order="fetched_at ASC")
     SC.ad_income_daily_stream(spark, land, latest, daily, ckpt, max_files=1, glob="*.parquet")
-    got = spark_rows(spark.read.parquet(daily).select(*SC.DAILY_COLUMNS))
+    got = spark_rows(read_current(spark, daily).select(*SC.DAILY_COLUMNS))
     assert got == duck_rows(con, AD_INCOME_DAILY)
 
 
@@ -85,7 +88,7 @@ def test_upgrade_notice_stream_late_earlier_notice(spark, con, scratch):
     SN.upgrade_notice_stream(spark, land, target, ckpt, max_files=1, glob="*.parquet")
     _land(con, "notifications", land, 3, [1, 2], order=order)
     SN.upgrade_notice_stream(spark, land, target, ckpt, max_files=1, glob="*.parquet")
-    got = spark_rows(spark.read.parquet(target).select(*SN.COLUMNS))
+    got = spark_rows(SN.read_first_notices(spark, target))
     assert got == duck_rows(con, UPGRADE_NOTICES)
 
 
@@ -107,3 +110,43 @@ def test_workbook_ingest_once_per_file(spark, sf001, con, scratch):
 
 def test_workbook_ingest_job_matches_scan(spark, sf001):
     assert spark_rows(jobs.workbook_ingest_stream(spark, sf001)) == spark_rows(jobs.workbook_scan(spark, sf001))
+
+
+def test_old_files_landing_after_a_restart_are_read(spark, con, scratch):
+    land, target, ckpt = f"{scratch}/land", f"{scratch}/latest", f"{scratch}/ckpt"
+    _land(con, "follower_daily", land, 2, [0])
+    SC.follower_daily_latest_stream(spark, land, target, ckpt, glob="*.parquet")
+    _land(con, "follower_daily", land, 2, [1])
+    month_ago = time.time() - 30 * 86400
+    os.utime(f"{land}/follower_daily-1.parquet", (month_ago, month_ago))
+    SC.follower_daily_latest_stream(spark, land, target, ckpt, glob="*.parquet")
+    got = spark_rows(read_current(spark, target).select("account_id", "ref_date", "cumulate_user", "new_user", "cancel_user", "fetched_at"))
+    assert got == duck_rows(con, FOLLOWER_LATEST)
+
+
+def test_two_copies_of_a_workbook_in_one_batch_count_once(spark, sf001, con, scratch):
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    for copy in ("first", "second"):
+        con.execute(f"COPY deal_sheets TO '{land}/{copy}.parquet' (FORMAT parquet)")
+    SW.ingest_folder(spark, land, "deals", "deal_sheets", f"{scratch}/cells", f"{scratch}/files", f"{scratch}/ckpt", glob="*.parquet")
+    want = spark_rows(W.workbook_cells(DeskTables(spark, sf001).deal_sheets.withColumn("folder", F.lit("deals"))))
+    assert spark_rows(SW.read_cells(spark, f"{scratch}/cells")) == want
+
+
+def test_a_stop_between_write_and_commit_loses_nothing(spark, sf001, scratch, monkeypatch):
+    rows, target = DeskTables(spark, sf001).follower_daily, f"{scratch}/latest"
+    SC.curate_follower_batch(rows.where("day(ref_date) <= 20"), target)
+    before = spark_rows(read_current(spark, target))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr("revdesk.operators.merge.read_parquet_or_none", lambda s, path, *schema: stop() if "version=" in path else read_parquet_or_none(s, path, *schema))
+    with pytest.raises(KeyboardInterrupt):
+        SC.curate_follower_batch(rows, target)
+    monkeypatch.undo()
+    assert spark_rows(read_current(spark, target)) == before
+    SC.curate_follower_batch(rows, target)
+    SC.curate_follower_batch(rows, f"{scratch}/whole")
+    assert spark_rows(read_current(spark, target)) == spark_rows(read_current(spark, f"{scratch}/whole"))
