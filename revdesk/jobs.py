@@ -2,9 +2,8 @@
 
 A job reads the tables it needs with declared schemas, wires the plan
 functions together and returns the result as a DataFrame, without collecting
-it.  Report jobs take the report date ``as_of``; they default to 2019-03-10,
-the report date of the books these jobs were written for, and ``as_of=None``
-means the day before the run, as in the scheduled daily run.
+it.  Report jobs take the report date ``as_of``, by default the day before the
+run.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revdesk.functions.dates import as_date
+from revdesk.operators.merge import read_current
 from revdesk.plans import ads as A
 from revdesk.plans import commercial as CM
 from revdesk.plans import curated as CU
@@ -32,7 +32,6 @@ from revdesk.streaming import curated as SC
 from revdesk.streaming import notices as SN
 from revdesk.streaming import workbooks as SW
 
-REPORT_DATE = "2019-03-10"
 AD_PROGRAMME_START = _dt.date(2018, 9, 1)
 
 
@@ -168,38 +167,38 @@ def as_of_date(as_of) -> _dt.date:
     return as_date(as_of)
 
 
-def post_milestone_income(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def post_milestone_income(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Deals from each roster alias's first upgrade through the report date."""
     return _eligible(_t(spark, data_dir), as_of, sort=True)
 
 
-def excluded_deals(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def excluded_deals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Deals the attribution leaves out, with the reason."""
     t = _t(spark, data_dir)
     return CM.excluded_deals(W.commercial_ledger(t.deal_sheets), _register(t), as_of_date(as_of))
 
 
-def commercial_income_monthly(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def commercial_income_monthly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Post-upgrade commercial income per alias and month."""
     return CM.commercial_income_monthly(_eligible(_t(spark, data_dir), as_of))
 
 
-def top_commercial_accounts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def top_commercial_accounts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The ten aliases with the most post-upgrade commercial income."""
     return CM.top_commercial_accounts(_eligible(_t(spark, data_dir), as_of))
 
 
-def commercial_period_summary(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def commercial_period_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Period sums of the post-upgrade commercial income."""
     return CM.commercial_period_summary(_eligible(_t(spark, data_dir), as_of), as_of_date(as_of))
 
 
-def period_summary_lenient(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def period_summary_lenient(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Period sums over all deals, undated ones in the total only."""
     return CM.period_summary_lenient(W.commercial_ledger(_t(spark, data_dir).deal_sheets), as_of_date(as_of))
 
 
-def milestone_cohort_income(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def milestone_cohort_income(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Post-upgrade income by upgrade month."""
     t = _t(spark, data_dir)
     return CM.milestone_cohort_income(_register(t), _eligible(t, as_of))
@@ -334,13 +333,13 @@ def _line_daily(t: DeskTables) -> DataFrame:
     return R.line_daily(ledger)
 
 
-def payback_report(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def payback_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The eight-line payback report for one report date."""
     t = _t(spark, data_dir)
     return R.payback_lines(_line_daily(t), t.report_costs, [as_of_date(as_of)])
 
 
-def payback_report_month_to_date(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def payback_report_month_to_date(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The payback report with month income limited to the report month to date."""
     t = _t(spark, data_dir)
     return R.payback_lines(_line_daily(t), t.report_costs, [as_of_date(as_of)], month_scope="month_to_date")
@@ -369,13 +368,13 @@ def _channels(t: DeskTables, commercial: DataFrame) -> DataFrame:
     )
 
 
-def channel_daily_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def channel_daily_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Daily revenue per channel."""
     t = _t(spark, data_dir)
     return R.channel_daily_revenue(_channels(t, _eligible(t, as_of)))
 
 
-def channel_monthly_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def channel_monthly_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Monthly revenue per channel."""
     t = _t(spark, data_dir)
     return R.channel_monthly_revenue(_channels(t, _eligible(t, as_of)))
@@ -391,12 +390,12 @@ def _account_daily(t: DeskTables, as_of) -> DataFrame:
     return R.account_daily_revenue(W.novel_ledger(t.report_sheets), _ads_ledger(t), t.accounts, _eligible(t, as_of))
 
 
-def account_daily_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def account_daily_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Daily revenue per alias across novel, ads and commercial income."""
     return _account_daily(_t(spark, data_dir), as_of)
 
 
-def account_monthly_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def account_monthly_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Monthly revenue per alias across novel, ads and commercial income."""
     return R.account_monthly_revenue(_account_daily(_t(spark, data_dir), as_of))
 
@@ -434,7 +433,7 @@ def approx_daily_ad_income_quantiles(spark: SparkSession, data_dir: str) -> Data
     return E.approx_daily_ad_income_quantiles(CU.ad_stats_latest(_t(spark, data_dir).ad_stats))
 
 
-def approx_follower_quantiles(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def approx_follower_quantiles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Approximate account-size quantiles on the report date."""
     return E.approx_follower_quantiles(CU.follower_daily_latest(_t(spark, data_dir).follower_daily), as_of_date(as_of))
 
@@ -448,19 +447,19 @@ def ad_income_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.ad_income_anomalies(_ad_daily(_t(spark, data_dir)))
 
 
-def ad_income_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def ad_income_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Daily ad income forecast per active account for the rest of the month."""
     d = as_of_date(as_of)
     month_end = (d.replace(day=1) + _dt.timedelta(days=32)).replace(day=1) - _dt.timedelta(days=1)
     return E.ad_income_forecast(_ad_daily(_t(spark, data_dir)), d, month_end)
 
 
-def month_end_revenue_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def month_end_revenue_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Full-month revenue forecast per report line from month-to-date figures."""
-    return E.month_end_revenue_forecast(_line_daily(_t(spark, data_dir)), as_of_date(as_of))
+    return E.month_end_revenue_forecast(_line_daily(_t(spark, data_dir)), R.REPORT_LINES, as_of_date(as_of))
 
 
-def follower_churn_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def follower_churn_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Accounts expected to lose more followers than they gain over the next four weeks."""
     t = _t(spark, data_dir)
     return E.follower_churn_forecast(
@@ -468,7 +467,7 @@ def follower_churn_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_DAT
     )
 
 
-def account_income_clusters(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def account_income_clusters(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Aliases grouped by the shape of their monthly income across channels."""
     return E.account_income_clusters(R.account_monthly_revenue(_account_daily(_t(spark, data_dir), as_of)))
 
@@ -514,38 +513,44 @@ def extract_stats_from_database(
     return out
 
 
-def daily_report_run(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, out: str | None = None, strict: bool = False) -> DataFrame:
+def daily_report_run(spark: SparkSession, data_dir: str, as_of=None, out: str | None = None, strict: bool = False) -> DataFrame:
     """The scheduled run for one report date: milestones, eligible deals and the payback report."""
     out = out or run_dir(spark, "daily-report")
     return RU.daily_report_run(_t(spark, data_dir), out, as_of_date(as_of), strict=strict)
 
 
+def _stored(like: DataFrame, target: str) -> DataFrame:
+    """The curated table at ``target`` with the columns of ``like``; no rows if none were stored."""
+    stored = read_current(like.sparkSession, target)
+    return like.limit(0) if stored is None else stored.select(*like.columns)
+
+
 def ad_stats_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated ad statistics kept current by a stream over the ad table."""
     base = run_dir(spark, "ad-stats-latest")
     SC.ad_stats_latest_stream(spark, data_dir, f"{base}/latest", f"{base}/_checkpoint", quarantine=f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/latest").select(*CU.AD_KEYS, *CU.AD_MEASURES, "fetched_at")
+    return _stored(_t(spark, data_dir).ad_stats.select(*CU.AD_KEYS, *CU.AD_MEASURES, "fetched_at"), f"{base}/latest")
 
 
 def follower_daily_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated follower statistics kept current by a stream over the follower table."""
     base = run_dir(spark, "follower-latest")
     SC.follower_daily_latest_stream(spark, data_dir, f"{base}/latest", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/latest").select(*CU.FOLLOWER_KEYS, *CU.FOLLOWER_COUNTS, "fetched_at")
+    return _stored(_t(spark, data_dir).follower_daily.select(*CU.FOLLOWER_KEYS, *CU.FOLLOWER_COUNTS, "fetched_at"), f"{base}/latest")
 
 
 def ad_income_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-account ad income per day, kept current by a stream over the ad table."""
     base = run_dir(spark, "ad-income-daily")
     SC.ad_income_daily_stream(spark, data_dir, f"{base}/latest", f"{base}/daily", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/daily").select(*SC.DAILY_COLUMNS)
+    return _stored(SC.daily_income_of(_t(spark, data_dir).ad_stats).select(*SC.DAILY_COLUMNS), f"{base}/daily")
 
 
 def upgrade_notice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First upgrade notice and notice count per account, kept by a stateful stream."""
     base = run_dir(spark, "upgrade-notices")
     SN.upgrade_notice_stream(spark, data_dir, f"{base}/first", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/first").select(*SN.COLUMNS)
+    return SN.read_first_notices(spark, f"{base}/first")
 
 
 def workbook_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,7 +572,7 @@ def curate_follower_daily(spark: SparkSession, data_dir: str, target: str) -> No
     SC.curate_follower_batch(_t(spark, data_dir).follower_daily, target)
 
 
-def write_payback_report(spark: SparkSession, data_dir: str, target: str, as_of=REPORT_DATE) -> None:
+def write_payback_report(spark: SparkSession, data_dir: str, target: str, as_of=None) -> None:
     """Write the report lines into a report table; only this report date is replaced."""
     sinks.write_report(payback_report(spark, data_dir, as_of), target)
 

@@ -93,8 +93,3 @@ def milestone_cohort_income(register: DataFrame, eligible: DataFrame) -> DataFra
     return out.withColumn(
         "amount_per_account", F.col("amount").cast("double") / F.col("accounts").cast("double")
     )
-
-
-def eligible_for_write(eligible: DataFrame) -> DataFrame:
-    """Eligible deals with the money column typed for the writer."""
-    return eligible.withColumn("amount", F.col("amount").cast(MONEY))

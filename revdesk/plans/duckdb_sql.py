@@ -159,17 +159,17 @@ AD_HISTORY = f"""
   WHERE sheet_index = 0 AND file_name = (SELECT min(file_name) FROM report_sheets WHERE contains(file_name, '流量'))
 """
 
-# Slot pairs in the original two-query form: left join union right join.
-_SLOT = """(SELECT account_id, ref_date, view_count, click_count, income FROM ad_stats WHERE pos_type = {p})"""
+# One row per account-day that has either slot; repeated rows count once.
 SLOT_PAIRS = f"""
-  SELECT a.account_id, a.ref_date AS biz_date, a.view_count AS slot1_views, a.click_count AS slot1_clicks,
-         CAST({cents('a.income')} AS DECIMAL(18,2)) AS slot1_income,
-         b.view_count AS slot4_views, b.click_count AS slot4_clicks, CAST({cents('b.income')} AS DECIMAL(18,2)) AS slot4_income
-  FROM {_SLOT.format(p=1)} a LEFT JOIN {_SLOT.format(p=4)} b ON a.account_id = b.account_id AND a.ref_date = b.ref_date
-  UNION
-  SELECT b.account_id, b.ref_date, a.view_count, a.click_count, CAST({cents('a.income')} AS DECIMAL(18,2)),
-         b.view_count, b.click_count, CAST({cents('b.income')} AS DECIMAL(18,2))
-  FROM {_SLOT.format(p=1)} a RIGHT JOIN {_SLOT.format(p=4)} b ON a.account_id = b.account_id AND a.ref_date = b.ref_date
+  WITH figures AS (
+    SELECT DISTINCT account_id, ref_date AS biz_date, pos_type, view_count AS views, click_count AS clicks,
+           CAST({cents('income')} AS DECIMAL(18,2)) AS income
+    FROM ad_stats WHERE pos_type IN (1, 4)
+  )
+  SELECT DISTINCT account_id, biz_date, bottom.views AS slot1_views, bottom.clicks AS slot1_clicks, bottom.income AS slot1_income,
+         inside.views AS slot4_views, inside.clicks AS slot4_clicks, inside.income AS slot4_income
+  FROM (FROM figures WHERE pos_type = 1) bottom
+  FULL JOIN (FROM figures WHERE pos_type = 4) inside USING (account_id, biz_date)
 """
 
 

@@ -92,27 +92,17 @@ def ad_income_anomalies(
     """Account-days whose income departs sharply from the account's recent level.
 
     Robust z-score against the previous ``window_days`` days of the same account:
-    ``(x - median) / (1.4826 * MAD)``.  Each daily value is fanned out to its
-    own date (offset 0) and to the ``window_days`` later dates whose baseline it
-    belongs to, then gathered per (account, date) in one shuffle: the offset-0
-    row gives the day's own income, the others the baseline, sorted as the
-    aggregate's result.  A baseline holds at most ``window_days`` values, so
-    its median and MAD are read from that small sorted array, and no join back
-    to the daily values is needed.  Keying by (account, date) spreads a large
-    account over all of its dates.
+    ``(x - median) / (1.4826 * MAD)``.  An account has at most one value per
+    day, so its baseline is a window of bounded size over its days, and each
+    daily value is shuffled once.
     """
-    fan = daily.select(
-        "account_id",
-        F.col("biz_date").alias("_src"),
-        "income",
-        F.explode(F.sequence(F.lit(0), F.lit(window_days))).alias("_k"),
-    ).select("account_id", F.date_add("_src", F.col("_k")).alias("biz_date"), "_k", "income")
+    day = F.datediff("biz_date", F.lit("1970-01-01"))
+    earlier = Window.partitionBy("account_id").orderBy(day).rangeBetween(-window_days, -1)
     keys = ["account_id", "biz_date"]
-    window = fan.groupBy(*keys).agg(
-        F.max(F.when(F.col("_k") == 0, F.col("income"))).alias("income"),
-        F.array_sort(F.collect_list(F.when(F.col("_k") > 0, F.col("income").cast("double")))).alias("_sorted"),
-    )
-    window = window.filter(F.col("income").isNotNull() & (F.size("_sorted") >= min_points))
+    window = daily.select(*keys, "income", F.collect_list(F.col("income").cast("double")).over(earlier).alias("_values"))
+    window = window.filter(F.col("income").isNotNull() & (F.size("_values") >= min_points))
+    # Sorted behind a shuffle-free barrier: inlined, the array would be sorted again for every element.
+    window = window.select(*keys, "income", F.explode(F.array(F.array_sort("_values"))).alias("_sorted"))
     median = _median(F.col("_sorted"))
     deviations = F.array_sort(F.transform("_sorted", lambda v: F.abs(v - median)))
     base = window.select(*keys, "income", median.alias("baseline_median"), _median(deviations).alias("mad"))
@@ -172,9 +162,11 @@ def ad_income_forecast(
     return j.select("account_id", F.col("biz_date").cast("date").alias("biz_date"), predicted.alias("predicted"))
 
 
-def month_end_revenue_forecast(daily_lines: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Full-month revenue forecast per base report line from month-to-date figures.
+def month_end_revenue_forecast(daily_lines: DataFrame, lines: list[tuple[int, str, list[int], list[int]]], as_of: _dt.date) -> DataFrame:
+    """Full-month revenue forecast of every report line from month-to-date figures.
 
+    ``lines`` are (number, name, numbers of the lines whose revenue it sums,
+    ...); a subtotal is the sum of its parts, and a line without revenue is 0.
     Run-rate projection: month-to-date revenue divided by days elapsed, times
     the days of the month; the same month of the previous year is shown beside
     it when the ledger reaches back that far.
@@ -185,14 +177,22 @@ def month_end_revenue_forecast(daily_lines: DataFrame, as_of: _dt.date) -> DataF
     prev_first = first.replace(year=first.year - 1)
     prev_next = nxt.replace(year=nxt.year - 1)
     d = F.col("biz_date")
-    agg = daily_lines.groupBy("line_no").agg(
-        F.coalesce(F.sum(F.when(d.between(lit_date(first), lit_date(as_of)), F.col("amount"))), F.lit(0)).alias("mtd"),
+    parts = daily_lines.groupBy(F.col("line_no").cast("int").alias("part")).agg(
+        F.sum(F.when(d.between(lit_date(first), lit_date(as_of)), F.col("amount"))).alias("mtd"),
         F.sum(F.when((d >= lit_date(prev_first)) & (d < lit_date(prev_next)), F.col("amount"))).alias("prior_year_month"),
     )
+    catalog = daily_lines.sparkSession.createDataFrame(
+        [(no, name, revenue) for no, name, revenue, *_ in lines], "line_no int, line string, parts array<int>"
+    )
+    catalog = catalog.select("line_no", "line", F.explode_outer("parts").alias("part"))
+    agg = catalog.join(parts, "part", "left").groupBy("line_no", "line").agg(
+        F.coalesce(F.sum("mtd"), F.lit(0)).alias("mtd"), F.sum("prior_year_month").alias("prior_year_month")
+    )
     projected = F.col("mtd").cast("double") / F.lit(float(as_of.day)) * F.lit(float(days_in_month))
     return agg.select(
         lit_date(as_of).alias("as_of"),
-        F.col("line_no").cast("int"),
+        "line_no",
+        "line",
         F.col("mtd").cast("decimal(18,2)").alias("month_to_date"),
         F.lit(as_of.day).alias("days_elapsed"),
         F.lit(days_in_month).alias("days_in_month"),

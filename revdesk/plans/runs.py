@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revdesk.functions.dates import lit_date
+from revdesk.plans import ads as A
 from revdesk.plans import commercial as CM
 from revdesk.plans import report as R
 from revdesk.plans import roster as RO
 from revdesk.plans import workbooks as W
 from revdesk.session import read_parquet_or_none, shared_dir
-from revdesk.sources.sinks import write_by_as_of, write_report
+from revdesk.sources.sinks import as_of_path, write_by_as_of
 
 # --- incremental extract ------------------------------------------------------
 
@@ -40,6 +41,11 @@ def high_water_mark(spark: SparkSession, state: str, source: str) -> _dt.datetim
     return None if marks is None else marks.agg(F.max("high")).first()[0]
 
 
+def _zoneless(time: _dt.datetime) -> F.Column:
+    """A date-time literal that no time zone setting shifts."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def extract_increment(
     spark: SparkSession,
     table: DataFrame | Callable[[_dt.datetime | None, _dt.datetime], DataFrame],
@@ -64,12 +70,12 @@ def extract_increment(
         return None
     if callable(table):
         table = table(mark, cutoff)
-    rows = table.filter(F.col("fetched_at") <= F.lit(cutoff))
+    rows = table.filter(F.col("fetched_at") <= _zoneless(cutoff))
     if mark is not None:
-        rows = rows.filter(F.col("fetched_at") > F.lit(mark))
+        rows = rows.filter(F.col("fetched_at") > _zoneless(mark))
     low = mark.isoformat() if mark else "start"
     batch = f"{low}_{cutoff.isoformat()}".replace(":", "").replace("-", "").replace(".", "")
-    rows.write.mode("overwrite").partitionBy("ref_date").parquet(f"{lake}/{source}/load_batch={batch}")
+    rows.hint("rebalance", "ref_date").write.mode("overwrite").partitionBy("ref_date").parquet(f"{lake}/{source}/load_batch={batch}")
     spark.createDataFrame([(source, batch, mark, cutoff)], _MARK_SCHEMA).write.mode("append").parquet(state)
     return batch
 
@@ -122,6 +128,7 @@ _RUN_SCHEMA = T.StructType(
         T.StructField("output", T.StringType()),
         T.StructField("as_of", T.DateType()),
         T.StructField("row_count", T.LongType()),
+        T.StructField("run", T.LongType()),
     ]
 )
 
@@ -140,16 +147,16 @@ def check_coverage(coverage: DataFrame, strict: bool) -> dict:
     return row
 
 
-def _done(spark: SparkSession, runs: str, as_of: _dt.date) -> set[str]:
+def _open_run(spark: SparkSession, runs: str, as_of: _dt.date, outputs: Sequence[str]) -> tuple[int, set[str]]:
+    """(number, outputs already written) of the run to go on with: the last one if unfinished, else a new one."""
     log = read_parquet_or_none(spark, runs, _RUN_SCHEMA)
     if log is None:
-        return set()
-    return {r[0] for r in log.filter(F.col("as_of") == lit_date(as_of)).select("output").distinct().collect()}
-
-
-def _record(spark: SparkSession, runs: str, output: str, as_of: _dt.date, path: str) -> None:
-    n = spark.read.parquet(path).filter(F.col("as_of") == lit_date(as_of)).count()
-    spark.createDataFrame([(output, as_of, n)], _RUN_SCHEMA).write.mode("append").parquet(runs)
+        return 1, set()
+    # A run logs one row per output, so these rows are few.
+    last = log.filter(F.col("as_of") == lit_date(as_of)).groupBy("run").agg(F.collect_set("output")).orderBy(F.desc("run")).first()
+    if last is None:
+        return 1, set()
+    return (last[0] + 1, set()) if set(outputs) <= set(last[1]) else (last[0], set(last[1]))
 
 
 def daily_report_run(
@@ -162,46 +169,45 @@ def daily_report_run(
 ) -> DataFrame:
     """One report date: the milestones, the eligible deals and the payback report.
 
-    The roster is built once and checkpointed, so both flows read the same
-    roster.  Coverage is checked before anything is written; a strict run stops
-    there when aliases are missing or extra.  Each output replaces its own
-    ``as_of`` partition and is then logged; a restart skips outputs already
-    logged for the date, so nothing is written twice.  Returns the log rows of
-    the date.
+    The roster and the upgrade dates are built once and checkpointed, so all
+    outputs read the same.  Coverage is checked before anything is written; a
+    strict run stops there when aliases are missing or extra.  Each output
+    replaces its own ``as_of`` folder and is then logged.  A run that was
+    stopped is resumed after its last logged output; once all outputs are
+    logged, the next run for the date computes them anew.  Returns the log rows
+    of this run.
     """
     t = tables
     spark = t.spark
     shared_dir(spark)
     runs = f"{out}/_runs"
-    done = _done(spark, runs, as_of)
+    run, done = _open_run(spark, runs, as_of, outputs)
     roster = RO.cohort_roster(t.roster_sheets).checkpoint()
-    first = RO.first_milestone(t.notifications, t.accounts, roster)
+    first = RO.first_milestone(t.notifications, t.accounts, roster).checkpoint()
     supplement = RO.supplement_rows(t.supplement_sheets)
     check_coverage(RO.milestone_coverage(roster, first, supplement), strict)
-    register = RO.milestone_register(first, roster, supplement)
-    if "milestones" in outputs and "milestones" not in done:
-        path = f"{out}/milestones"
-        write_by_as_of(register, path, as_of)
-        _record(spark, runs, "milestones", as_of, path)
-    if "eligible_deals" in outputs and "eligible_deals" not in done:
-        path = f"{out}/eligible_deals"
-        eligible = CM.post_milestone_income(W.commercial_ledger(t.deal_sheets), register, as_of)
-        write_by_as_of(eligible, path, as_of)
-        write_by_as_of(eligible, f"{out}/eligible_deals_csv", as_of, fmt="csv", date_format="yyyy/MM/dd")
-        _record(spark, runs, "eligible_deals", as_of, path)
-    if "payback_report" in outputs and "payback_report" not in done:
-        path = f"{out}/payback_report"
-        from revdesk.plans import ads as A
-
-        if ads_ledger is None:
-            history = W.ad_history_rows(t.report_sheets)
-            income = A.ad_income(t.accounts, t.follower_daily, t.ad_stats, roster).withColumn(
-                "date_text", F.lit(None).cast("string")
-            )
-            ads_ledger = history.unionByName(income)
-        ledger = R.report_ledger(W.novel_ledger(t.report_sheets), ads_ledger, W.dispatch_ledger(t.report_sheets, sort=False))
-        report = R.payback_lines(R.line_daily(ledger), t.report_costs, [as_of])
-        write_report(report, path)
-        _record(spark, runs, "payback_report", as_of, path)
-    log = spark.read.schema(_RUN_SCHEMA).parquet(runs).filter(F.col("as_of") == lit_date(as_of))
+    register = RO.milestone_register(first, roster, supplement).checkpoint()
+
+    def report() -> DataFrame:
+        ads = ads_ledger
+        if ads is None:
+            income = A.ad_income(t.accounts, t.follower_daily, t.ad_stats, roster)
+            ads = W.ad_history_rows(t.report_sheets).unionByName(income.withColumn("date_text", F.lit(None).cast("string")))
+        ledger = R.report_ledger(W.novel_ledger(t.report_sheets), ads, W.dispatch_ledger(t.report_sheets, sort=False))
+        return R.payback_lines(R.line_daily(ledger), t.report_costs, [as_of])
+
+    plans = {
+        "milestones": lambda: register,
+        "eligible_deals": lambda: CM.post_milestone_income(W.commercial_ledger(t.deal_sheets), register, as_of),
+        "payback_report": report,
+    }
+    for output in outputs:
+        if output in done:
+            continue
+        write_by_as_of(plans[output](), f"{out}/{output}", as_of)
+        written = spark.read.parquet(as_of_path(f"{out}/{output}", as_of))
+        if output == "eligible_deals":
+            write_by_as_of(written, f"{out}/eligible_deals_csv", as_of, fmt="csv", date_format="yyyy/MM/dd")
+        spark.createDataFrame([(output, as_of, written.count(), run)], _RUN_SCHEMA).write.mode("append").parquet(runs)
+    log = spark.read.schema(_RUN_SCHEMA).parquet(runs).filter((F.col("as_of") == lit_date(as_of)) & (F.col("run") == run))
     return log.groupBy("output", "as_of").agg(F.max("row_count").alias("row_count"))

@@ -14,6 +14,7 @@ from revdesk.plans import ads as A
 from revdesk.plans import curated as CU
 from revdesk.plans import estimates as E
 from revdesk.plans.duckdb_sql import AD_LATEST, FOLLOWER_LATEST, LEDGER
+from revdesk.plans.report import REPORT_LINES
 from revdesk.sources.tables import DeskTables
 
 
@@ -57,7 +58,7 @@ def test_quantile_estimates(spark, sf001):
             exact = _exact_quantile(vals, q)
             assert _close(got, exact, absolute=0.01 if exact < 0.2 else 0.0)
     f = con.execute(f"SELECT cumulate_user::DOUBLE v FROM ({FOLLOWER_LATEST}) WHERE ref_date = DATE '2019-03-10' AND cumulate_user IS NOT NULL").df().v.tolist()
-    r = jobs.approx_follower_quantiles(spark, sf001).first()
+    r = jobs.approx_follower_quantiles(spark, sf001, "2019-03-10").first()
     assert r.n == len(f)
     for q, got in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
         assert _close(got, _exact_quantile(f, q))
@@ -90,7 +91,7 @@ def test_anomalies_match_brute_force(spark, sf001):
 def test_forecast_beats_mean_baseline(spark, sf001, odd, which):
     data_dir = sf001 if which == "sf0.01" else odd
     daily = _daily_income(spark, data_dir).withColumn("x", F.col("income").cast("double"))
-    fc = jobs.ad_income_forecast(spark, data_dir)
+    fc = jobs.ad_income_forecast(spark, data_dir, "2019-03-10")
     assert fc.filter(F.col("predicted").isNull() | (F.col("predicted") < 0)).count() == 0
     assert fc.select("biz_date").distinct().count() == 21
     base = daily.filter(F.col("biz_date").between("2019-02-11", "2019-03-10")).groupBy("account_id").agg(F.avg("x").alias("mean"))
@@ -113,7 +114,17 @@ def test_churn_forecast_held_out(spark, sf001):
 
 
 def test_clusters_cover_every_alias(spark, sf001):
-    out = jobs.account_income_clusters(spark, sf001)
-    monthly = jobs.account_monthly_revenue(spark, sf001)
+    out = jobs.account_income_clusters(spark, sf001, "2019-03-10")
+    monthly = jobs.account_monthly_revenue(spark, sf001, "2019-03-10")
     assert out.count() == monthly.select("alias").distinct().count()
     assert out.select("cluster").distinct().count() <= 4
+
+
+def test_month_end_forecast_has_every_line_and_its_subtotals(spark):
+    daily = spark.createDataFrame(
+        [(1, dt.date(2019, 3, 1), 10.0), (1, dt.date(2018, 3, 9), 4.0), (4, dt.date(2019, 3, 10), 20.0), (7, dt.date(2019, 3, 11), 99.0)],
+        "line_no int, biz_date date, amount double",
+    )
+    rows = {r.line_no: r for r in E.month_end_revenue_forecast(daily, REPORT_LINES, dt.date(2019, 3, 10)).collect()}
+    assert {n: float(r.month_to_date) for n, r in rows.items()} == {1: 10, 2: 0, 3: 0, 4: 20, 5: 0, 6: 30, 7: 0, 8: 30}
+    assert rows[8].projected_month == 93 and rows[8].prior_year_month == 4 and rows[6].line == "acquisition subtotal"

@@ -41,5 +41,5 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_range_join_is_an_equi_join(spark, sf001):
-    plan = _plan(jobs.post_milestone_income(spark, sf001))
+    plan = _plan(jobs.post_milestone_income(spark, sf001, "2019-03-10"))
     assert "NestedLoop" not in plan and ("SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan)

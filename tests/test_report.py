@@ -84,7 +84,7 @@ def test_series_matches_single_reports(ledgers):
 def test_subtotals_add_up(spark, sf001):
     from revdesk import jobs
 
-    rows = _rows(jobs.payback_report(spark, sf001))
+    rows = _rows(jobs.payback_report(spark, sf001, "2019-03-10"))
     for m in ("total", "day_income", "month_income"):
         assert rows[6][m] == rows[1][m] + rows[4][m]
         assert rows[8][m] == rows[1][m] + rows[4][m] + rows[7][m]

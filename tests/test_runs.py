@@ -1,6 +1,7 @@
 """Restartable runs: the incremental extract survives a stop, the daily run never duplicates."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from compare import duck_connection, duck_rows, spark_rows
 from revdesk import jobs
 from revdesk.plans import runs as RU
 from revdesk.schemas import AD_STATS, FOLLOWER_DAILY
+from revdesk.sources.sinks import write_quarantine
 from revdesk.sources.tables import DeskTables
 
 
@@ -70,3 +72,49 @@ def test_strict_run_stops_before_writing(spark, sf001, scratch):
     from revdesk.session import read_parquet_or_none
 
     assert read_parquet_or_none(spark, f"{out}/milestones") is None
+
+
+def test_finished_run_takes_corrected_costs(spark, sf001, scratch):
+    t, as_of = DeskTables(spark, sf001), dt.date(2019, 3, 10)
+    RU.daily_report_run(t, scratch, as_of)
+    cost = lambda: spark.read.parquet(f"{scratch}/payback_report").agg(F.sum("cost")).first()[0]
+    before = cost()
+    t.report_costs = t.report_costs.withColumn("cost", (F.col("cost") * 2).cast("decimal(18,2)"))
+    RU.daily_report_run(t, scratch, as_of)
+    assert cost() == 2 * before
+
+
+def test_date_without_deals_replaces_earlier_rows(spark, sf001, scratch):
+    t, as_of = DeskTables(spark, sf001), dt.date(2019, 3, 10)
+    RU.daily_report_run(t, scratch, as_of, outputs=("eligible_deals",))
+    assert spark.read.parquet(f"{scratch}/eligible_deals").count() > 0
+    t.deal_sheets = t.deal_sheets.limit(0)
+    log = RU.daily_report_run(t, scratch, as_of, outputs=("eligible_deals",)).collect()
+    assert [r.row_count for r in log] == [0] and spark.read.parquet(f"{scratch}/eligible_deals").count() == 0
+
+
+def test_extract_keeps_every_row_in_any_time_zone(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Shanghai")
+    time.tzset()
+    try:
+        table = DeskTables(spark, sf001).ad_stats
+        for cutoff in RU.quarter_cutoffs(*table.agg(F.min("fetched_at"), F.max("fetched_at")).first()):
+            RU.extract_increment(spark, table, "ad_stats", f"{scratch}/lake", f"{scratch}/marks", cutoff)
+        assert RU.read_lake(spark, f"{scratch}/lake", f"{scratch}/marks", "ad_stats", AD_STATS).count() == table.count()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_quarantine_drops_reasons_that_no_longer_occur(spark, scratch):
+    rows = spark.createDataFrame([(1, "late"), (2, "odd")], "id int, reason string")
+    write_quarantine(rows, f"{scratch}/q")
+    write_quarantine(rows.where("reason = 'odd'"), f"{scratch}/q")
+    assert [r.id for r in spark.read.parquet(f"{scratch}/q").collect()] == [2]
+
+
+def test_ledgers_are_written(spark, sf001, scratch):
+    jobs.write_ledgers(spark, sf001, scratch)
+    jobs.write_payback_report(spark, sf001, f"{scratch}/report", "2019-03-10")
+    assert spark.read.parquet(f"{scratch}/commercial_ledger").count() == jobs.commercial_ledger(spark, sf001).count()
+    assert spark.read.parquet(f"{scratch}/report").count() == 8

@@ -1,5 +1,7 @@
 """Every job against its independent DuckDB statement, on real and on odd tables."""
 
+import inspect
+
 import pytest
 
 from compare import diff, duck_connection, duck_rows, spark_rows
@@ -19,6 +21,8 @@ def connections(sf001, odd):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, connections, sf001, odd, name, which):
     data_dir = sf001 if which == "sf0.01" else odd
-    got = spark_rows(getattr(jobs, name)(spark, data_dir))
+    job = getattr(jobs, name)
+    dated = {"as_of": "2019-03-10"} if "as_of" in inspect.signature(job).parameters else {}
+    got = spark_rows(job(spark, data_dir, **dated))
     want = duck_rows(connections[which], getattr(duckdb_sql, f"{name.upper()}_SQL"))
     assert got == want, diff(got, want)
