@@ -65,7 +65,7 @@ def write_training_order(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(sent.value)
-        n = sum(len(ids) for batch in batches for _, ids, _ in own.blocks(batch.column("text")))
+        n = sum(own.count(batch.column("text")) for batch in batches)
         yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "n": n}])
 
     # One row per input partition.
@@ -98,7 +98,7 @@ def write_training_order(
     def sequences(at: int, ids: np.ndarray, owners: np.ndarray, seen: pa.Array, n: int) -> pa.RecordBatch:
         rows = len(ids) // sequence_tokens
         new = np.ones((rows, sequence_tokens), bool)
-        new[:, 1:] = np.diff(owners.reshape(rows, -1), axis=1) != 0
+        new[:, 1:] = np.diff(owners.reshape(rows, sequence_tokens), axis=1) != 0
         doc_ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(new.sum(1))).astype(np.int32)), seen.take(pa.array(owners[new.ravel()])))
         size = sequence_tokens * ids.itemsize
         tokens = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer((np.arange(rows + 1) * size).astype(np.int32)), pa.py_buffer(ids.tobytes())])
