@@ -36,6 +36,7 @@ from revdesk.session import shared_dir
 SKETCH = 64
 SHORT_LIST = 32
 BLOCK_SHINGLES = 400_000
+BROADCAST_IDS = 1_000_000
 
 
 def near_copies(
@@ -62,7 +63,9 @@ def near_copies(
     sets = usable.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint()
 
     pairs = _candidates(sets, percent, short_list).checkpoint()
-    compared = _compare(pairs, sets, texts, words, percent).checkpoint()
+    near = _estimate(pairs, sets, percent).checkpoint()
+    full = _full_sets(near.select(F.col("a").alias("id")).union(near.select("b")), texts, words)
+    compared = _compare(near, full).checkpoint()
     is_link = F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")
     same_id = usable.groupBy("id").agg(F.min("set_key").alias("k"), F.max("set_key").alias("l")).where("k != l").select("id")
     repeats = usable.join(same_id, "id").join(sets.select("set_key", F.col("id").alias("b")), "set_key").select(F.col("id").alias("a"), "b")
@@ -70,7 +73,7 @@ def near_copies(
     groups = connected_components(links)
     missed = _near_hubs(compared, groups).checkpoint()
     if not missed.isEmpty():
-        links = links.unionByName(_compare_blocks(missed, texts, words, percent))
+        links = links.unionByName(_compare_blocks(missed, full, percent))
         groups = connected_components(links)
 
     groups = sets.select("set_key", "id").join(groups, "id", "left")
@@ -147,6 +150,7 @@ def _candidates(sets: DataFrame, percent: int, short_list: int) -> DataFrame:
         .withColumn("common", F.size(F.filter("by_df", lambda x: x["df"] > short_list)))
         .select("id", "n", "common", F.explode(F.slice("by_df", F.lit(1), F.col("take"))).alias("v"))
         .select("id", "n", "common", "v.*")
+        .checkpoint()
     )
     near_size = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
 
@@ -162,17 +166,19 @@ def _candidates(sets: DataFrame, percent: int, short_list: int) -> DataFrame:
     return short.unionByName(long).groupBy("a", "b").agg(F.max("hub").alias("hub"))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``pairs`` that pass the estimate, with both set sizes and the number of common shingles."""
+def _estimate(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` that the union of their sketches does not rule out, with both set sizes."""
     t = percent / 100
     least = t - 5 * math.sqrt(t * (1 - t) / SKETCH)
     side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"s_{c}"))
     near = pairs.join(side("a"), "a").join(side("b"), "b")
     near = near.withColumn("u", F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH))
     both = F.array_intersect("u", F.array_intersect("s_a", "s_b"))
-    near = near.where(F.size(both) >= least * F.size("u")).select("a", "b", "hub", "n_a", "n_b").checkpoint()
+    return near.where(F.size(both) >= least * F.size("u")).select("a", "b", "hub", "n_a", "n_b")
 
-    full = _full_sets(near.select(F.col("a").alias("id")).union(near.select("b")), texts, words)
+
+def _compare(near: DataFrame, full: DataFrame) -> DataFrame:
+    """``near`` with the number of common shingles."""
     near = near.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("f_a")), "a")
     near = near.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("f_b")), "b")
     return near.select("a", "b", "hub", "n_a", "n_b", F.size(F.array_intersect("f_a", "f_b")).cast("long").alias("common"))
@@ -181,7 +187,9 @@ def _compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, pe
 def _full_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """(id, shingles) of the given documents, worked out from their texts again."""
     schema = f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>"
-    chosen = texts.join(ids.distinct(), "id", "left_semi")
+    ids = ids.distinct().checkpoint()
+    # Few ids are sent to the texts; many are joined by a shuffle.
+    chosen = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
     return chosen.mapInArrow(lambda batches: _set_batches(batches, words), schema).dropDuplicates(["id"]).checkpoint()
 
 
@@ -199,15 +207,14 @@ def _near_hubs(compared: DataFrame, groups: DataFrame) -> DataFrame:
     return near.join(sums.where("rows > 0"), "hub")
 
 
-def _compare_blocks(near: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _compare_blocks(near: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links between members outside a hub's group and all that came close to the hub."""
     cell = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
-    full = _full_sets(near.select("id"), texts, words)
     rows = near.where("outside").select("hub", "id", F.lit(True).alias("asks"), cell("rows").alias("row"), every("columns").alias("column"))
     columns = near.select("hub", "id", F.lit(False).alias("asks"), every("rows").alias("row"), cell("columns").alias("column"))
     blocks = rows.unionByName(columns).join(full, "id")
-    id_type = texts.schema["id"].dataType.simpleString()
+    id_type = full.schema["id"].dataType.simpleString()
     return blocks.groupBy("hub", "row", "column").applyInArrow(lambda block: _block_links(block, percent), f"a {id_type}, b {id_type}").distinct()
 
 
