@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revdesk.llm.files import new_file
-from revdesk.llm.words import is_space, slice_hashes, text_blocks
+from revdesk.llm.words import distinct, is_space, slice_hashes, text_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-_MOST_KEPT = 1 << 21
+_MOST_KEPT = 1 << 20
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -56,23 +56,34 @@ class Encoder:
         self._used += len(ids)
         return place
 
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start of every piece of a block, and where the pool keeps its ids and how many they are."""
+        if len(self._place) > _MOST_KEPT or self._used > 8 * _MOST_KEPT:
+            self._forget()
+        start = _cuts(data, offsets)
+        end = np.append(start[1:], len(data))
+        keys, example, at = distinct(slice_hashes(data, start, end))
+        whole, place = data.tobytes(), self._place
+        found = [place.get(k) or self._add(k, whole[a:b]) for k, a, b in zip(keys.tolist(), start[example].tolist(), end[example].tolist())]
+        from_, length = np.array(found, np.int64).reshape(-1, 2).T
+        return start, from_[at], length[at]
+
+    def count(self, texts: pa.Array) -> int:
+        """Number of ids that ``blocks`` gives, end ids included."""
+        return len(texts) + sum(int(self._pieces(data, offsets)[2].sum()) for _, data, offsets in text_blocks(texts, 1 << 20))
+
     def blocks(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, token ids, token offset of each text) for runs of rows; an end id closes every text."""
         for first, data, offsets in text_blocks(texts, 1 << 20):
-            if len(self._place) > _MOST_KEPT or self._used > 8 * _MOST_KEPT:
-                self._forget()
-            start = _cuts(data, offsets)
-            end = np.append(start[1:], len(data))
-            keys, example, at = np.unique(slice_hashes(data, start, end), return_index=True, return_inverse=True)
-            whole, place = data.tobytes(), self._place
-            found = [place.get(k) or self._add(k, whole[start[i] : end[i]]) for k, i in zip(keys.tolist(), example.tolist())]
-            from_, length = np.array(found, np.int64).reshape(-1, 2)[at].T
-            row = np.searchsorted(offsets, start, "right") - 1
-            until = np.cumsum(length)
-            ids = self._pool[np.repeat(from_ - until + length, length) + np.arange(until[-1] if len(until) else 0)]
-            sizes = np.bincount(row, length, len(offsets) - 1).astype(np.int64)
-            ends = np.cumsum(sizes)
-            yield first, np.insert(ids, ends, self.end), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+            start, from_, length = self._pieces(data, offsets)
+            until = np.concatenate([[0], np.cumsum(length)])
+            sizes = np.diff(until[np.searchsorted(start, offsets)])
+            bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
+            # Every text's ids move up by one place per end id before them.
+            shift = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(start, offsets)))
+            ids = np.full(bounds[-1], self.end, self.dtype)
+            ids[np.arange(until[-1]) + np.repeat(shift, length)] = self._pool[np.repeat(from_ - until[:-1], length) + np.arange(until[-1])]
+            yield first, ids, bounds
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

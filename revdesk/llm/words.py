@@ -117,3 +117,13 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         out = mix(out * np.uint64(_FACTOR) + words[i : i + len(out)])
     return out
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, a position of each, and the place of every key among them."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return keys[order[new]], order[new], place
