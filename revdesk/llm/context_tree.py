@@ -149,14 +149,12 @@ def _byte_model(runs: DataFrame) -> np.ndarray:
     """
     split = runs.select(F.expr("shiftright(key, 8) & 255").alias("last"), F.expr("shiftright(key, 16)").alias("older"), (F.col("key") % 256).alias("byte"), "n")
     schema = "last long, weight array<double>, zeros array<double>, ones array<double>, mixed array<float>"
-    groups = split.groupBy("last").applyInArrow(_weigh_group, schema).toArrow().to_pylist() if not runs.isEmpty() else []
-    zeros, ones, children = np.zeros(256), np.zeros(256), np.zeros(256)
-    for g in groups:
-        zeros, ones, children = zeros + g["zeros"], ones + g["ones"], children + g["weight"]
+    groups = split.groupBy("last").applyInArrow(_weigh_group, schema).toArrow()
+    values = lambda c, width: np.concatenate([np.empty(0), *(x.flatten().to_numpy() for x in groups.column(c).chunks)], dtype=np.float32 if width > 256 else float).reshape(-1, width)
+    zeros, ones, children = (values(c, 256).sum(0) for c in ("zeros", "ones", "weight"))
     share, one = _share(_log_kt(zeros, ones), children), (ones + 0.5) / (zeros + ones + 1)
     mixed = np.full((256, 256, 256), 0.5, np.float32)
-    for g in groups:
-        mixed[:, g["last"]] = np.reshape(np.array(g["mixed"], np.float32), (256, 256))
+    mixed[:, groups.column("last").to_numpy()] = values("mixed", 1 << 16).reshape(-1, 256, 256).transpose(1, 0, 2)
     table = np.empty((256, 256, 256), np.float32)
     for older in range(256):
         table[older] = _byte_logs(share * one + (1 - share) * mixed[older])
