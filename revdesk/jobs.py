@@ -9,13 +9,16 @@ run.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revdesk.functions.dates import as_date
+from revdesk.functions.money import money_sum
 from revdesk.operators.merge import read_current
 from revdesk.plans import ads as A
+from revdesk.plans import attribution as AT
 from revdesk.plans import commercial as CM
 from revdesk.plans import curated as CU
 from revdesk.plans import estimates as E
@@ -34,6 +37,8 @@ from revdesk.streaming import workbooks as SW
 
 AD_PROGRAMME_START = _dt.date(2018, 9, 1)
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, data_dir: str) -> DeskTables:
     return DeskTables(spark, data_dir)
@@ -72,6 +77,11 @@ def novel_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.novel_ledger(_t(spark, data_dir).report_sheets)
 
 
+def novel_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Novel sheets whose running total is added up as daily income."""
+    return W.novel_running_totals(_t(spark, data_dir).report_sheets)
+
+
 def dispatch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch detail rows in date order."""
     return W.dispatch_ledger(_t(spark, data_dir).report_sheets)
@@ -204,6 +214,12 @@ def milestone_cohort_income(spark: SparkSession, data_dir: str, as_of=None) -> D
     return CM.milestone_cohort_income(_register(t), _eligible(t, as_of))
 
 
+def deal_price_per_follower(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price of every deal per thousand followers of its account on the publication date."""
+    t = _t(spark, data_dir)
+    return AT.deal_price_per_follower(W.commercial_ledger_rows(t.deal_sheets), t.accounts, CU.follower_daily_latest(t.follower_daily))
+
+
 # --- ads ----------------------------------------------------------------------
 
 
@@ -241,6 +257,20 @@ def ad_income_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ads_ledger(_t(spark, data_dir))
 
 
+def ad_income_with_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads ledger without spreadsheet days that the database has too; logs how much was counted twice."""
+    t = _t(spark, data_dir)
+    history = W.ad_history(t.report_sheets).unionByName(W.continued_ad_history(t.ad_history_sheets))
+    income = _ad_income(t)
+    kept, removed = A.split_counted_twice(history, income)
+    rows, amount = removed.agg(F.count(F.lit(1)), money_sum("total_income")).first()
+    log.info("removed %d spreadsheet rows with a total income of %s that the database holds too", rows, amount)
+    return (
+        kept.select(F.lit("spreadsheet").alias("source"), *W.AD_INCOME_COLUMNS)
+        .unionByName(income.select(F.lit("database").alias("source"), *W.AD_INCOME_COLUMNS))
+    )
+
+
 def ad_history_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account-days that both the spreadsheet ad history and the database ad income hold."""
     t = _t(spark, data_dir)
@@ -285,6 +315,12 @@ def top_ad_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_ad_accounts(CU.ad_stats_latest(_t(spark, data_dir).ad_stats))
 
 
+def upgrade_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad income and follower growth of each upgraded account four weeks before and after."""
+    t = _t(spark, data_dir)
+    return AT.upgrade_effect(t.notifications, CU.ad_stats_latest(t.ad_stats), CU.follower_daily_latest(t.follower_daily))
+
+
 # --- curated statistics -------------------------------------------------------
 
 
@@ -400,6 +436,31 @@ def account_monthly_revenue(spark: SparkSession, data_dir: str, as_of=None) -> D
     return R.account_monthly_revenue(_account_daily(_t(spark, data_dir), as_of))
 
 
+def revenue_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every channel's revenue rows, tied to their accounts, as one table and return it."""
+    t = _t(spark, data_dir)
+    target = target or run_dir(spark, "revenue-facts")
+    facts = AT.revenue_facts(
+        W.novel_ledger(t.report_sheets),
+        W.dispatch_ledger(t.report_sheets, sort=False),
+        W.commercial_ledger(t.deal_sheets),
+        _ads_ledger(t),
+        t.accounts,
+    )
+    sinks.write_table(facts, target)
+    return spark.read.parquet(target)
+
+
+def account_payback_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Novel and ad income of each roster cohort's accounts against the cohort's costs."""
+    t = _t(spark, data_dir)
+    listings = AT.cohort_listings(t.roster_sheets)
+    listed = listings.select("alias").filter(F.col("alias").isNotNull()).distinct()
+    income = A.ad_income(t.accounts, t.follower_daily, t.ad_stats, listed, since=AD_PROGRAMME_START)
+    ads = A.ad_income_with_history(W.ad_history_rows(t.report_sheets), income)
+    return AT.account_payback_by_cohort(listings, W.novel_ledger(t.report_sheets), ads, t.accounts, t.cohort_costs)
+
+
 def novel_batch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily novel revenue in total and per acquisition batch."""
     return R.novel_batch_daily(W.novel_ledger(_t(spark, data_dir).report_sheets))

@@ -6,23 +6,26 @@ the English names on the left.  They are configuration, not logic.
 """
 
 # Header labels of the commercial deal workbooks: display name, alias,
-# publication date, date, amount (appears twice in wide layouts: gross then net).
+# publication date, date, amount (appears twice in wide layouts: gross then net),
+# advertiser.
 ACCOUNT_NAME = "账号"
 ALIAS = "ID"
 PUBLISH_DATE = "发号日期"
 DATE = "日期"
 AMOUNT = "金额"
+ADVERTISER = "广告主"
 
 # Roster workbooks: cohort label column; marker of the 2018 cohort.
 COHORT_LABEL = "类型"
 COHORT_MARKER = "18"
 
 # Novel top-up workbooks (daily report folder): file-name marker, sheet-name
-# markers, the marker of an amount header, the display-name header, and the
-# batch markers (first and second acquisition batch).
+# markers, the marker of an amount header, the marker of a running total, the
+# display-name header, and the batch markers (first and second acquisition batch).
 NOVEL_FILE_MARKER = "回本"
 NOVEL_SHEET_MARKERS = ("充值", "绑定平台服务号")
 TOPUP_MARKER = "充值"
+RUNNING_TOTAL_MARKER = "累计"
 NICK_NAME = "昵称"
 BATCH1_MARKER = "一"
 BATCH2_MARKER = "二"

@@ -122,6 +122,16 @@ def ad_income_with_history(history: DataFrame, income: DataFrame) -> DataFrame:
     return history.select(*AD_INCOME_COLUMNS).unionByName(income.select(*AD_INCOME_COLUMNS))
 
 
+def split_counted_twice(spreadsheet: DataFrame, income: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spreadsheet rows to keep, and those of account-days for which the database has a total.
+
+    Rows without an account or a day can't be in the database and are kept.
+    """
+    keys = ["account_id", "biz_date"]
+    known = income.filter(F.col("total_income").isNotNull()).select(*keys).distinct()
+    return spreadsheet.join(known, keys, "left_anti"), spreadsheet.join(known, keys, "left_semi")
+
+
 def ad_history_overlap(history: DataFrame, income: DataFrame) -> DataFrame:
     """Account-days held both by the spreadsheet ad history and by the database ad income.
 

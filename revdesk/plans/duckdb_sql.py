@@ -147,7 +147,7 @@ DISPATCH = f"""
   FROM report_sheets WHERE contains(file_name, '派单') AND sheet_name = '明细表'
 """
 
-AD_HISTORY = f"""
+_AD_FIGURES = f"""
   SELECT {cell('原始id')}.text AS account_id, {cell('昵称')}.text AS nick_name, {date_of(cell('日期'))} AS biz_date,
          {long_of(cell('新增用户'))} AS new_user, {long_of(cell('取关用户'))} AS cancel_user,
          {long_of(cell('总粉丝数'))} AS cumulate_user,
@@ -155,6 +155,8 @@ AD_HISTORY = f"""
          {amount_of(cell('底部广告收入'))} AS slot1_income,
          {long_of(cell('文中广告阅读量'))} AS slot4_views, {long_of(cell('文中广告点击量'))} AS slot4_clicks,
          {amount_of(cell('文中广告收入'))} AS slot4_income, {amount_of(cell('收入合计'))} AS total_income
+"""
+AD_HISTORY = f"""{_AD_FIGURES}
   FROM report_sheets
   WHERE sheet_index = 0 AND file_name = (SELECT min(file_name) FROM report_sheets WHERE contains(file_name, '流量'))
 """
@@ -173,7 +175,7 @@ SLOT_PAIRS = f"""
 """
 
 
-def ad_income_sql(missing_as_zero: bool = False) -> str:
+def ad_income_sql(missing_as_zero: bool = False, roster: str = ROSTER) -> str:
     total = (
         "CAST(coalesce(p.slot1_income, 0) + coalesce(p.slot4_income, 0) AS DECIMAL(18,2))"
         if missing_as_zero
@@ -184,7 +186,7 @@ def ad_income_sql(missing_as_zero: bool = False) -> str:
          p.slot1_views, p.slot1_clicks, p.slot1_income, p.slot4_views, p.slot4_clicks, p.slot4_income,
          {total} AS total_income
   FROM follower_daily f
-  JOIN ({ACCOUNT_KEYS}) a ON f.account_id = a.account_id AND a.alias IN (SELECT alias FROM ({ROSTER}))
+  JOIN ({ACCOUNT_KEYS}) a ON f.account_id = a.account_id AND a.alias IN (SELECT alias FROM ({roster}))
   LEFT JOIN ({SLOT_PAIRS}) p ON p.account_id = f.account_id AND p.biz_date = f.ref_date
   WHERE f.ref_date >= DATE '2018-09-01'
 """
@@ -587,3 +589,77 @@ DAILY_REPORT_RUN_SQL = f"""
       UNION ALL SELECT 'eligible_deals', DATE '2019-03-10', (SELECT count(*) FROM ({eligible()}))
       UNION ALL SELECT 'payback_report', DATE '2019-03-10', 8"""
 WORKBOOK_INGEST_STREAM_SQL = WORKBOOK_SCAN_SQL
+NOVEL_RUNNING_TOTALS_SQL = f"""
+      WITH misread AS (
+        SELECT file_name, sheet_name, {amount_of('cells[list_position(headers, tops[1])]')} AS reported,
+               {amount_of("cells[list_position(headers, list_filter(tops, lambda h: NOT contains(h, '累计'))[1])]")} AS daily
+        FROM (SELECT *, list_filter(headers, lambda h: contains(h, '充值')) AS tops FROM report_sheets
+              WHERE contains(file_name, '回本') AND (contains(sheet_name, '充值') OR contains(sheet_name, '绑定平台服务号')))
+        WHERE contains(tops[1], '累计'))
+      SELECT file_name, sheet_name, count(*) AS row_count, {money('reported')} AS reported, CAST(sum(daily) AS DECIMAL(18,2)) AS daily,
+             CAST({money('reported')} - sum(daily) AS DECIMAL(18,2)) AS overstated
+      FROM misread GROUP BY ALL"""
+DEAL_PRICE_PER_FOLLOWER_SQL = f"""
+      WITH ledger AS ({LEDGER}),
+      counts AS (SELECT k.alias, f.ref_date, max(f.cumulate_user) AS followers
+                 FROM ({FOLLOWER_LATEST}) f JOIN ({ACCOUNT_KEYS}) k USING (account_id) WHERE f.cumulate_user IS NOT NULL GROUP BY ALL)
+      SELECT l.file_name, l.row_index, l.alias, {cell('广告主')}.text AS advertiser, l.biz_date, l.amount, c.ref_date AS followers_date, c.followers,
+             CAST(1000 * l.amount AS DOUBLE) / nullif(c.followers, 0) AS price_per_thousand
+      FROM ledger l JOIN (FROM deal_sheets WHERE sheet_index = 0) d ON d.file_name = l.file_name AND d.row_index = l.row_index
+      ASOF LEFT JOIN counts c ON c.alias = l.alias AND c.ref_date <= l.biz_date"""
+AD_INCOME_WITH_HISTORY_DEDUP_SQL = f"""
+      WITH income AS ({AD_INCOME}),
+      kept_by_hand AS ({AD_HISTORY} UNION ALL {_AD_FIGURES} FROM ad_history_sheets WHERE sheet_index = 0)
+      SELECT 'database' AS source, * FROM income
+      UNION ALL SELECT 'spreadsheet', * FROM kept_by_hand h WHERE NOT EXISTS (
+        FROM income i WHERE i.account_id = h.account_id AND i.biz_date = h.biz_date AND i.total_income IS NOT NULL)"""
+UPGRADE_EFFECT_SQL = f"""
+      WITH upgrades AS (SELECT account_id, CAST(min(update_time) AS DATE) AS upgraded_on FROM notifications
+                        WHERE title = '服务号升级完成通知' AND update_time IS NOT NULL AND account_id IS NOT NULL GROUP BY 1),
+      ads AS (SELECT u.account_id, {money(f"CASE WHEN ref_date < upgraded_on THEN {cents('income')} END")} AS income_before,
+                     {money(f"CASE WHEN ref_date > upgraded_on THEN {cents('income')} END")} AS income_after
+              FROM upgrades u JOIN ({AD_LATEST}) a USING (account_id) WHERE abs(ref_date - upgraded_on) <= 28 GROUP BY 1),
+      followers AS (SELECT u.account_id, count(*) FILTER (ref_date < upgraded_on) AS days_before, count(*) FILTER (ref_date > upgraded_on) AS days_after,
+                     sum(new_user - cancel_user) FILTER (ref_date < upgraded_on) AS growth_before,
+                     sum(new_user - cancel_user) FILTER (ref_date > upgraded_on) AS growth_after
+              FROM upgrades u JOIN ({FOLLOWER_LATEST}) f USING (account_id) WHERE abs(ref_date - upgraded_on) <= 28 GROUP BY 1)
+      SELECT account_id, upgraded_on, coalesce(days_before, 0) AS days_before, coalesce(days_after, 0) AS days_after,
+             coalesce(income_before, 0) AS income_before, coalesce(income_after, 0) AS income_after,
+             CAST(coalesce(growth_before, 0) AS BIGINT) AS growth_before, CAST(coalesce(growth_after, 0) AS BIGINT) AS growth_after
+      FROM upgrades LEFT JOIN ads USING (account_id) LEFT JOIN followers USING (account_id)"""
+
+
+def name_key(x: str) -> str:
+    """Display name without white space or case, empty as NULL."""
+    return rf"nullif(lower(regexp_replace({x}, '[\s\x{{3000}}]', '', 'g')), '')"
+
+
+REVENUE_FACTS_SQL = f"""
+      WITH sheet_rows AS (
+        SELECT 'novel' AS channel, file_name, row_index, nick_name, alias, biz_date, amount FROM ({NOVEL})
+        UNION ALL SELECT 'dispatch', file_name, row_index, nick_name, NULL, biz_date, amount FROM ({DISPATCH})
+        UNION ALL SELECT 'commercial', file_name, row_index, nick_name, alias, biz_date, amount FROM ({LEDGER})),
+      aliases AS (SELECT {key('alias')} AS k, list(account_id) AS ids FROM accounts GROUP BY 1),
+      names AS (SELECT {name_key('nick_name')} AS k, list(account_id) AS ids FROM accounts GROUP BY 1),
+      found AS (SELECT s.*, a.ids AS a, coalesce(a.ids, n.ids, []) AS ids
+                FROM sheet_rows s LEFT JOIN aliases a ON a.k = s.alias LEFT JOIN names n ON n.k = {name_key('s.nick_name')})
+      SELECT channel, file_name, row_index, CASE WHEN len(ids) = 1 THEN ids[1] END AS account_id,
+             CASE len(ids) WHEN 0 THEN 'none' WHEN 1 THEN CASE WHEN a IS NULL THEN 'name' ELSE 'alias' END ELSE 'ambiguous' END AS matched_by,
+             nick_name, biz_date, amount FROM found
+      UNION ALL SELECT 'ads', NULL, NULL, account_id, CASE WHEN account_id IS NULL THEN 'none' ELSE 'id' END, nick_name, biz_date, total_income
+      FROM ({AD_INCOME_WITH_HISTORY})"""
+_LISTINGS = f"SELECT DISTINCT label, alias FROM ({_ROSTER_ROWS}) WHERE label IS NOT NULL"
+ACCOUNT_PAYBACK_BY_COHORT_SQL = f"""
+      WITH listings AS ({_LISTINGS}),
+      income AS (
+        SELECT alias, amount AS novel, NULL AS ads FROM ({NOVEL})
+        UNION ALL SELECT k.alias, NULL, h.total_income
+        FROM (({AD_HISTORY}) UNION ALL ({ad_income_sql(roster=_LISTINGS)})) h JOIN ({ACCOUNT_KEYS}) k USING (account_id)),
+      labels AS (SELECT label FROM listings UNION SELECT label FROM cohort_costs WHERE label IS NOT NULL),
+      sums AS (
+        SELECT label, (SELECT count(alias) FROM listings x WHERE x.label = l.label) AS aliases,
+               (SELECT {money('novel')} FROM income i JOIN listings x USING (alias) WHERE x.label = l.label) AS novel,
+               (SELECT {money('ads')} FROM income i JOIN listings x USING (alias) WHERE x.label = l.label) AS ads,
+               (SELECT CAST(sum(cost) AS DECIMAL(18,2)) FROM cohort_costs c WHERE c.label = l.label) AS cost
+        FROM labels l)
+      SELECT label, aliases, novel, ads, novel + ads AS total, cost, CAST(novel + ads AS DOUBLE) / nullif(CAST(cost AS DOUBLE), 0) AS payback FROM sums"""

@@ -17,7 +17,7 @@ from revdesk.functions import cells as C
 from revdesk.operators.latest import earliest_per_key
 
 
-def _roster_rows(roster_sheets: DataFrame) -> DataFrame:
+def roster_rows(roster_sheets: DataFrame) -> DataFrame:
     """Rows of the monthly roster sheets (their names carry a dot, like 2018.09)."""
     rows = roster_sheets.filter(F.col("sheet_name").contains("."))
     return rows.select(
@@ -54,7 +54,7 @@ def cohort_roster(roster_sheets: DataFrame, labels: str = "last") -> DataFrame:
     counts (later blocks supersede earlier ones).  ``labels="all"``: every row
     with a cohort label counts.
     """
-    rows = _roster_rows(roster_sheets)
+    rows = roster_rows(roster_sheets)
     cohort = rows.filter(F.col("label").contains(L.COHORT_MARKER))
     if labels == "last":
         chosen = _chosen_labels(_label_blocks(cohort))
@@ -66,7 +66,7 @@ def cohort_roster(roster_sheets: DataFrame, labels: str = "last") -> DataFrame:
 
 def roster_label_audit(roster_sheets: DataFrame) -> DataFrame:
     """Every label of every roster sheet, whether it is a candidate and whether it is chosen."""
-    blocks = _label_blocks(_roster_rows(roster_sheets))
+    blocks = _label_blocks(roster_rows(roster_sheets))
     chosen = _chosen_labels(blocks).withColumn("chosen", F.lit(True))
     return blocks.join(chosen, ["file_name", "sheet_name", "label"], "left").select(
         "file_name",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revdesk.functions.dates import lit_date
+from revdesk.functions.money import MONEY, money_sum
 from revdesk.plans import ads as A
 from revdesk.plans import commercial as CM
 from revdesk.plans import report as R
@@ -211,3 +212,39 @@ def daily_report_run(
         spark.createDataFrame([(output, as_of, written.count(), run)], _RUN_SCHEMA).write.mode("append").parquet(runs)
     log = spark.read.schema(_RUN_SCHEMA).parquet(runs).filter((F.col("as_of") == lit_date(as_of)) & (F.col("run") == run))
     return log.groupBy("output", "as_of").agg(F.max("row_count").alias("row_count"))
+
+
+def stored_outputs(spark: SparkSession, out: str, as_of: _dt.date) -> DataFrame:
+    """(output, row_count, amount) of what is stored for one report date.
+
+    The amount is the sum of the eligible deals and the report's grand total;
+    milestones have none.
+    """
+
+    def stored(output: str) -> DataFrame:
+        return spark.read.parquet(as_of_path(f"{out}/{output}", as_of))
+
+    grand_total = F.when(F.col("line_no") == R.REPORT_LINES[-1][0], F.col("total"))
+    amounts = {
+        "milestones": F.max(F.lit(None).cast(MONEY)),
+        "eligible_deals": money_sum("amount"),
+        "payback_report": F.max(grand_total),
+    }
+    sums = [
+        stored(output).agg(F.count(F.lit(1)).alias("row_count"), amount.cast(MONEY).alias("amount")).select(F.lit(output).alias("output"), "*")
+        for output, amount in amounts.items()
+    ]
+    return sums[0].unionByName(sums[1]).unionByName(sums[2])
+
+
+def rerun_report(before, after, out: str, as_of: _dt.date) -> DataFrame:
+    """Run one report date on the tables ``before`` and again on the corrected ``after``; what the store held each time."""
+    held = {}
+    for run, tables in (("before", before), ("after", after)):
+        daily_report_run(tables, out, as_of)
+        # Three rows, kept before the next run replaces what they describe.
+        found = stored_outputs(tables.spark, out, as_of).checkpoint()
+        held[run] = found.select("output", F.col("row_count").alias(f"rows_{run}"), F.col("amount").alias(f"amount_{run}"))
+    return held["before"].join(held["after"], "output").select(
+        "output", lit_date(as_of).alias("as_of"), "rows_before", "rows_after", "amount_before", "amount_after"
+    )

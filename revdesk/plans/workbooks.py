@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revdesk import labels as L
 from revdesk.functions import cells as C
+from revdesk.functions.money import MONEY, money_sum
 
 LEDGER_COLUMNS = ["file_name", "row_index", "nick_name", "alias", "biz_date", "date_text", "amount"]
 
@@ -71,6 +72,7 @@ def commercial_ledger_rows(deal_sheets: DataFrame) -> DataFrame:
             "alias": L.ALIAS,
             "date": date_pos,
             "amount": F.when(second > 0, second).otherwise(C.label_position(L.AMOUNT)),
+            "advertiser": L.ADVERTISER,
         },
         {"_missing": _missing_deal_headers()},
     )
@@ -95,6 +97,7 @@ def commercial_ledger_rows(deal_sheets: DataFrame) -> DataFrame:
         C.cell_date(d).alias("biz_date"),
         C.cell_date_text(d).alias("date_text"),
         C.cell_amount(F.col("_c_amount")).alias("amount"),
+        C.cell_text(F.col("_c_advertiser")).alias("advertiser"),
     )
 
 
@@ -103,6 +106,16 @@ def commercial_ledger(deal_sheets: DataFrame) -> DataFrame:
     return commercial_ledger_rows(deal_sheets).select(*LEDGER_COLUMNS)
 
 
+def _novel_rows(report_sheets: DataFrame) -> DataFrame:
+    """Rows of the novel top-up sheets with the position of their amount column."""
+    sheet_ok = F.col("sheet_name").contains(L.NOVEL_SHEET_MARKERS[0])
+    for marker in L.NOVEL_SHEET_MARKERS[1:]:
+        sheet_ok = sheet_ok | F.col("sheet_name").contains(marker)
+    amount_pos = C.first_position_where(lambda h: h.contains(L.TOPUP_MARKER))
+    rows = report_sheets.filter(F.col("file_name").contains(L.NOVEL_FILE_MARKER) & sheet_ok)
+    return rows.withColumn("_amount_pos", amount_pos).filter(F.col("_amount_pos") > 0)
+
+
 def novel_ledger(report_sheets: DataFrame) -> DataFrame:
     """Novel top-up rows of the payback workbooks, tagged with file and sheet.
 
@@ -111,14 +124,8 @@ def novel_ledger(report_sheets: DataFrame) -> DataFrame:
     contains the top-up marker, and sheets with none are skipped.  The tag
     (file name followed by sheet name) later decides the acquisition batch.
     """
-    sheet_ok = F.col("sheet_name").contains(L.NOVEL_SHEET_MARKERS[0])
-    for marker in L.NOVEL_SHEET_MARKERS[1:]:
-        sheet_ok = sheet_ok | F.col("sheet_name").contains(marker)
-    amount_pos = C.first_position_where(lambda h: h.contains(L.TOPUP_MARKER))
-    rows = report_sheets.filter(F.col("file_name").contains(L.NOVEL_FILE_MARKER) & sheet_ok)
-    rows = rows.withColumn("_amount_pos", amount_pos).filter(F.col("_amount_pos") > 0)
     r = _resolve(
-        rows,
+        _novel_rows(report_sheets),
         ["file_name", "sheet_name", "row_index"],
         {"nick": L.NICK_NAME, "alias": L.ALIAS, "date": L.DATE, "amount": F.col("_amount_pos")},
     )
@@ -136,6 +143,23 @@ def novel_ledger(report_sheets: DataFrame) -> DataFrame:
     )
 
 
+def novel_running_totals(report_sheets: DataFrame) -> DataFrame:
+    """Novel sheets whose amount column is a running total, with what that adds to their revenue.
+
+    The daily amounts are those of the first top-up column that is no running
+    total; where there are none, the overstatement is unknown.
+    """
+    rows = _novel_rows(report_sheets).filter(F.element_at("headers", F.col("_amount_pos")).contains(L.RUNNING_TOTAL_MARKER))
+    daily_pos = C.first_position_where(lambda h: h.contains(L.TOPUP_MARKER) & ~h.contains(L.RUNNING_TOTAL_MARKER))
+    r = _resolve(rows, ["file_name", "sheet_name"], {"reported": F.col("_amount_pos"), "daily": daily_pos})
+    sums = r.groupBy("file_name", "sheet_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        money_sum(C.cell_amount(F.col("_c_reported"))).alias("reported"),
+        F.sum(C.cell_amount(F.col("_c_daily"))).cast(MONEY).alias("daily"),
+    )
+    return sums.withColumn("overstated", (F.col("reported") - F.col("daily")).cast(MONEY))
+
+
 def dispatch_ledger(report_sheets: DataFrame, sort: bool = True) -> DataFrame:
     """Detail sheets of all dispatch workbooks as one dated ledger.
 
@@ -202,6 +226,16 @@ def ad_history_rows(report_sheets: DataFrame) -> DataFrame:
     rows = hist.filter(F.col("sheet_index") == 0).join(
         F.broadcast(first_file), F.col("file_name") == F.col("_first_file")
     )
+    return _ad_figures(rows)
+
+
+def continued_ad_history(ad_history_sheets: DataFrame) -> DataFrame:
+    """Ad income kept on by hand: the first sheet of every workbook, in the layout of the roster ad income."""
+    return _ad_figures(ad_history_sheets.filter(F.col("sheet_index") == 0)).select(*AD_INCOME_COLUMNS)
+
+
+def _ad_figures(rows: DataFrame) -> DataFrame:
+    """Typed account-days of ad-history sheet rows."""
     r = _resolve(rows, [], dict(L.AD_HISTORY_HEADERS))
     cols = []
     for name in L.AD_HISTORY_HEADERS:

@@ -79,6 +79,15 @@ REPORT_COSTS = T.StructType(
     ]
 )
 
+COHORT_COSTS = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("booked_on", T.DateType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("cost", T.DecimalType(18, 2)),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "follower_daily": FOLLOWER_DAILY,
@@ -88,7 +97,9 @@ TABLES: dict[str, T.StructType] = {
     "roster_sheets": SHEET_ROWS,
     "report_sheets": SHEET_ROWS,
     "supplement_sheets": SHEET_ROWS,
+    "ad_history_sheets": SHEET_ROWS,
     "report_costs": REPORT_COSTS,
+    "cohort_costs": COHORT_COSTS,
 }
 
 # The four workbook folders and the label each carries in cell-level outputs.

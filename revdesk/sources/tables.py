@@ -61,6 +61,14 @@ class DeskTables:
     def supplement_sheets(self) -> DataFrame:
         return self.read("supplement_sheets")
 
+    @cached_property
+    def ad_history_sheets(self) -> DataFrame:
+        return self.read("ad_history_sheets")
+
+    @cached_property
+    def cohort_costs(self) -> DataFrame:
+        return self.read("cohort_costs")
+
     @cached_property
     def report_costs(self) -> DataFrame:
         return self.read("report_costs")
