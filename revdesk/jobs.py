@@ -27,7 +27,7 @@ from revdesk.plans import roster as RO
 from revdesk.plans import workbooks as W
 from revdesk.plans import runs as RU
 from revdesk.schemas import AD_STATS, FOLLOWER_DAILY
-from revdesk.session import run_dir
+from revdesk.session import run_dir, shared_dir
 from revdesk.sources import sinks
 from revdesk.sources.jdbc import read_jdbc_increment
 from revdesk.sources.tables import DeskTables
@@ -115,8 +115,14 @@ def roster_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return RO.roster_label_audit(_t(spark, data_dir).roster_sheets)
 
 
-def _first(t: DeskTables) -> tuple[DataFrame, DataFrame]:
-    roster = RO.cohort_roster(t.roster_sheets)
+def _kept(rows: DataFrame) -> DataFrame:
+    """Small rows that several parts of a plan use, worked out once in the shared folder."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _first(t: DeskTables, roster: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    roster = roster or RO.cohort_roster(t.roster_sheets)
     return roster, RO.first_milestone(t.notifications, t.accounts, roster)
 
 
@@ -125,8 +131,8 @@ def first_milestone(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first(_t(spark, data_dir))[1]
 
 
-def _register(t: DeskTables) -> DataFrame:
-    roster, first = _first(t)
+def _register(t: DeskTables, roster: DataFrame | None = None) -> DataFrame:
+    roster, first = _first(t, roster)
     return RO.milestone_register(first, roster, RO.supplement_rows(t.supplement_sheets))
 
 
@@ -168,9 +174,9 @@ def alias_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- commercial income --------------------------------------------------------
 
 
-def _eligible(t: DeskTables, as_of, sort: bool = False) -> DataFrame:
+def _eligible(t: DeskTables, as_of, sort: bool = False, register: DataFrame | None = None) -> DataFrame:
     ledger = W.commercial_ledger(t.deal_sheets)
-    return CM.post_milestone_income(ledger, _register(t), as_of_date(as_of), sort=sort)
+    return CM.post_milestone_income(ledger, register or _register(t), as_of_date(as_of), sort=sort)
 
 
 def as_of_date(as_of) -> _dt.date:
@@ -211,7 +217,8 @@ def period_summary_lenient(spark: SparkSession, data_dir: str, as_of=None) -> Da
 def milestone_cohort_income(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Post-upgrade income by upgrade month."""
     t = _t(spark, data_dir)
-    return CM.milestone_cohort_income(_register(t), _eligible(t, as_of))
+    register = _kept(_register(t))
+    return CM.milestone_cohort_income(register, _eligible(t, as_of, register=register))
 
 
 def deal_price_per_follower(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,8 +235,8 @@ def ad_slot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.ad_slot_pairs(_t(spark, data_dir).ad_stats)
 
 
-def _ad_income(t: DeskTables, missing_as_zero: bool = False, since=AD_PROGRAMME_START) -> DataFrame:
-    roster = RO.cohort_roster(t.roster_sheets)
+def _ad_income(t: DeskTables, missing_as_zero: bool = False, since=AD_PROGRAMME_START, roster: DataFrame | None = None) -> DataFrame:
+    roster = roster or RO.cohort_roster(t.roster_sheets)
     return A.ad_income(t.accounts, t.follower_daily, t.ad_stats, roster, since=since, missing_as_zero=missing_as_zero)
 
 
@@ -243,12 +250,12 @@ def ad_income_missing_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ad_income(_t(spark, data_dir), missing_as_zero=True)
 
 
-def _ads_ledger(t: DeskTables, with_date_text: bool = False) -> DataFrame:
+def _ads_ledger(t: DeskTables, with_date_text: bool = False, roster: DataFrame | None = None) -> DataFrame:
     history = W.ad_history_rows(t.report_sheets)
     if not with_date_text:
         history = history.drop("date_text")
-        return A.ad_income_with_history(history, _ad_income(t))
-    income = _ad_income(t).withColumn("date_text", F.lit(None).cast("string"))
+        return A.ad_income_with_history(history, _ad_income(t, roster=roster))
+    income = _ad_income(t, roster=roster).withColumn("date_text", F.lit(None).cast("string"))
     return history.unionByName(income)
 
 
@@ -423,7 +430,9 @@ def channel_all_time_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _account_daily(t: DeskTables, as_of) -> DataFrame:
-    return R.account_daily_revenue(W.novel_ledger(t.report_sheets), _ads_ledger(t), t.accounts, _eligible(t, as_of))
+    roster = _kept(RO.cohort_roster(t.roster_sheets))
+    eligible = _eligible(t, as_of, register=_register(t, roster))
+    return R.account_daily_revenue(W.novel_ledger(t.report_sheets), _ads_ledger(t, roster=roster), t.accounts, eligible)
 
 
 def account_daily_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -456,9 +465,7 @@ def account_payback_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     listings = AT.cohort_listings(t.roster_sheets)
     listed = listings.select("alias").filter(F.col("alias").isNotNull()).distinct()
-    income = A.ad_income(t.accounts, t.follower_daily, t.ad_stats, listed, since=AD_PROGRAMME_START)
-    ads = A.ad_income_with_history(W.ad_history_rows(t.report_sheets), income)
-    return AT.account_payback_by_cohort(listings, W.novel_ledger(t.report_sheets), ads, t.accounts, t.cohort_costs)
+    return AT.account_payback_by_cohort(listings, W.novel_ledger(t.report_sheets), _ads_ledger(t, roster=listed), t.accounts, t.cohort_costs)
 
 
 def novel_batch_daily(spark: SparkSession, data_dir: str) -> DataFrame:

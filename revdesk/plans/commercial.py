@@ -34,9 +34,16 @@ def post_milestone_income(ledger: DataFrame, register: DataFrame, as_of: _dt.dat
 
 
 def excluded_deals(ledger: DataFrame, register: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Every deal the attribution leaves out, with the first reason that holds."""
+    """Every deal the attribution leaves out, with the first reason that holds.
+
+    Deals without an alias can't match and go around the join, where they
+    would all meet in one task.
+    """
     reg = register.select("alias", "milestone_date", F.lit(True).alias("_registered"))
-    j = ledger.join(reg, "alias", "left")
+    unnamed = ledger.filter(F.col("alias").isNull()).withColumns(
+        {"milestone_date": F.lit(None).cast("date"), "_registered": F.lit(None).cast("boolean")}
+    )
+    j = ledger.filter(F.col("alias").isNotNull()).join(reg, "alias", "left").unionByName(unnamed)
     reason = (
         F.when(F.col("_registered").isNull() | F.col("milestone_date").isNull(), "no_milestone")
         .when(F.col("biz_date").isNull(), "undated")

@@ -40,8 +40,12 @@ def jdbc_options(
     bounds: tuple | None = None,
     num_partitions: int | None = None,
 ) -> dict[str, str]:
-    """Reader options for one table; a range column needs its bounds and a partition count."""
-    opts = {"url": url, "dbtable": table, "fetchsize": str(fetch_size)}
+    """Reader options for one table; a range column needs its bounds and a partition count.
+
+    Date-times are read without a zone, so they don't shift between the zones
+    of the machine and the session.
+    """
+    opts = {"url": url, "dbtable": table, "fetchsize": str(fetch_size), "preferTimestampNTZ": "true"}
     if user is not None:
         opts["user"] = user
     if password is not None:

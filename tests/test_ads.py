@@ -1,7 +1,10 @@
 """Ad income on a hand-computed case: slot pairing, duplicates, single-slot days."""
 
 import datetime as dt
+import decimal
 
+from revdesk import jobs
+from revdesk.operators.merge import read_current
 from revdesk.plans import ads as A
 from revdesk.schemas import ACCOUNTS, AD_STATS, FOLLOWER_DAILY
 
@@ -50,3 +53,33 @@ def test_revised_rows_multiply_in_pairs(spark):
         AD_STATS,
     )
     assert A.ad_slot_pairs(stats).count() == 4
+
+
+def test_days_in_both_sources_are_found_and_dropped_once(spark):
+    # Made-up account-days; the database has no total for the 3rd.
+    day = [dt.date(2018, 9, d) for d in range(1, 5)]
+    schema = "account_id string, biz_date date, total_income decimal(18,2)"
+    money = decimal.Decimal
+    sheet = spark.createDataFrame(
+        [("a", day[0], money(5)), ("a", day[0], money(5)), ("a", day[1], money(7)), ("a", day[2], money(9)), (None, day[0], money(1)), ("a", None, None)], schema
+    )
+    income = spark.createDataFrame([("a", day[0], money(4)), ("a", day[2], None), ("a", day[3], money(2))], schema)
+    overlap = {r.biz_date: r for r in A.ad_history_overlap(sheet, income).collect()}
+    assert set(overlap) == {day[0], day[2]}
+    assert (overlap[day[0]].history_rows, overlap[day[0]].history_income, overlap[day[0]].database_income) == (2, 10, 4)
+    kept, removed = A.split_counted_twice(sheet, income)
+    assert [(r.account_id, r.biz_date) for r in removed.collect()] == [("a", day[0])] * 2
+    assert kept.count() == 4
+
+
+def test_writers_store_what_the_jobs_return(spark, sf001, scratch):
+    jobs.write_ledgers(spark, sf001, f"{scratch}/ledgers")
+    jobs.write_quarantines(spark, sf001, f"{scratch}/quarantines")
+    jobs.write_payback_report(spark, sf001, f"{scratch}/report", "2019-03-10")
+    jobs.curate_ad_stats(spark, sf001, f"{scratch}/ads", f"{scratch}/ads-quarantine")
+    stored = lambda path: spark.read.parquet(f"{scratch}/{path}").count()
+    assert stored("ledgers/commercial_ledger") == jobs.commercial_ledger(spark, sf001).count()
+    assert stored("ledgers/workbook_cells") == jobs.workbook_scan(spark, sf001).count()
+    assert stored("quarantines/follower_quarantine") == jobs.follower_validation(spark, sf001).count()
+    assert stored("report") == 8
+    assert read_current(spark, f"{scratch}/ads").count() == jobs.ad_stats_latest(spark, sf001).count()

@@ -15,6 +15,7 @@ from revdesk.plans import curated as CU
 from revdesk.plans import estimates as E
 from revdesk.plans.duckdb_sql import AD_LATEST, FOLLOWER_LATEST, LEDGER
 from revdesk.plans.report import REPORT_LINES
+from revdesk.schemas import FOLLOWER_DAILY
 from revdesk.sources.tables import DeskTables
 
 
@@ -102,22 +103,34 @@ def test_forecast_beats_mean_baseline(spark, sf001, odd, which):
     assert r.mae <= r.mae_base
 
 
-def test_churn_forecast_held_out(spark, sf001):
-    """Fit on data up to 2019-02-10 and check the sign against the following four weeks."""
-    t = DeskTables(spark, sf001)
-    latest = CU.follower_daily_latest(t.follower_daily)
-    fc = E.follower_churn_forecast(latest, _daily_income(spark, sf001), t.notifications.limit(0), dt.date(2019, 2, 10))
-    actual = latest.filter(F.col("ref_date").between("2019-02-11", "2019-03-10")).groupBy("account_id").agg(
-        (F.sum("new_user") - F.sum("cancel_user")).alias("net"))
-    j = fc.join(actual, "account_id").select((F.col("churn_risk") == (F.col("net") < 0)).alias("hit")).toPandas()
-    assert len(j) > 10 and j.hit.mean() >= 0.6
-
-
-def test_clusters_cover_every_alias(spark, sf001):
-    out = jobs.account_income_clusters(spark, sf001, "2019-03-10")
-    monthly = jobs.account_monthly_revenue(spark, sf001, "2019-03-10")
-    assert out.count() == monthly.select("alias").distinct().count()
-    assert out.select("cluster").distinct().count() <= 4
+def test_churn_forecast_tells_losing_from_growing_accounts(spark):
+    """Made-up accounts: eight weeks of daily movements decide the sign of the following weeks."""
+    start, as_of = dt.date(2018, 12, 17), dt.date(2019, 2, 10)
+    # Net followers a day as (first day, change a day).
+    trends = {"loses": (-5, 0), "grows": (5, 0), "turns_down": (27, -1), "turns_up": (-27, 1)}
+    rows = [
+        (name, start + dt.timedelta(days=k), 1000, max(0, first + step * k), max(0, -(first + step * k)), dt.datetime(2019, 3, 1))
+        for name, (first, step) in trends.items()
+        for k in range((as_of - start).days + 1)
+    ]
+    no_ads = spark.createDataFrame([], "account_id string, biz_date date, income decimal(18,2)")
+    no_notices = spark.createDataFrame([], "account_id string")
+    got = E.follower_churn_forecast(spark.createDataFrame(rows, FOLLOWER_DAILY), no_ads, no_notices, as_of).collect()
+    assert {r.account_id: r.churn_risk for r in got} == {"loses": True, "grows": False, "turns_down": True, "turns_up": False}
+
+
+def test_clusters_separate_accounts_by_channel(spark, scratch):
+    """Made-up aliases that live on one channel each, steadily, with small differences in size."""
+    channels = ("novel", "ads", "commercial")
+    rows = [
+        (f"{channel}{i}", dt.date(2018, month, 1), *[100.0 + i if c == channel else 0.0 for c in channels], 100.0 + i)
+        for channel in channels for i in range(6) for month in range(7, 13)
+    ]
+    monthly = spark.createDataFrame(rows, "alias string, month date, novel double, ads double, commercial double, total double")
+    got = E.account_income_clusters(monthly, k=3).collect()
+    clusters = {c: {r.cluster for r in got if r.alias.startswith(c)} for c in channels}
+    assert len(got) == 18 and all(len(x) == 1 for x in clusters.values())
+    assert len(set.union(*clusters.values())) == 3
 
 
 def test_month_end_forecast_has_every_line_and_its_subtotals(spark):

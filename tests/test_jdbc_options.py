@@ -14,7 +14,7 @@ from revdesk.sources.jdbc import conform, jdbc_options, load_window_query
 def test_plain_and_range_options():
     # Connection details made up for the test; nothing connects to them.
     plain = jdbc_options("jdbc:mysql://db.example/desk", "accounts", user="reader", password="made-up-for-test")
-    assert plain == {"url": "jdbc:mysql://db.example/desk", "dbtable": "accounts", "fetchsize": "10000",
+    assert plain == {"url": "jdbc:mysql://db.example/desk", "dbtable": "accounts", "fetchsize": "10000", "preferTimestampNTZ": "true",
                      "user": "reader", "password": "made-up-for-test"}
     split = jdbc_options("jdbc:mysql://db.example/desk", "ad_stats", range_column="ref_date",
                          bounds=(dt.date(2018, 9, 1), dt.date(2019, 3, 10)), num_partitions=32)
