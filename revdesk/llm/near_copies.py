@@ -10,8 +10,9 @@ the pairs to compare:
 * in a longer list every member is compared with its hub, the member whose
   values are the most widely shared, so a group of any size costs one
   comparison a member;
-* members that come close to a hub without being linked to its group are then
-  compared with all others that came close to it, in blocks of bounded size.
+* members that this leaves outside the hub's group are then compared with the
+  whole list, in blocks of bounded size: sketches first, full sets where the
+  sketches of two groups come close.
 
 The union of two sketches estimates the similarity and drops clear misses;
 what remains is decided on the full sets.  Documents with equal sets are one
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revdesk.llm.components import connected_components
@@ -35,6 +36,7 @@ from revdesk.session import shared_dir
 
 SKETCH = 64
 SHORT_LIST = 32
+BLOCK_SETS = 2_000
 BLOCK_SHINGLES = 400_000
 BROADCAST_IDS = 1_000_000
 
@@ -62,18 +64,18 @@ def near_copies(
     usable = sketches.where("n > 0 AND id IS NOT NULL")
     sets = usable.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")).checkpoint()
 
-    pairs = _candidates(sets, percent, short_list).checkpoint()
-    near = _estimate(pairs, sets, percent).checkpoint()
+    pairs, members = _candidates(sets, percent, short_list)
+    near = _estimate(pairs.checkpoint(), sets, percent).checkpoint()
     full = _full_sets(near.select(F.col("a").alias("id")).union(near.select("b")), texts, words)
-    compared = _compare(near, full).checkpoint()
     is_link = F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")
+    compared = _compare(near, full).where(is_link).select("a", "b").checkpoint()
     same_id = usable.groupBy("id").agg(F.min("set_key").alias("k"), F.max("set_key").alias("l")).where("k != l").select("id")
     repeats = usable.join(same_id, "id").join(sets.select("set_key", F.col("id").alias("b")), "set_key").select(F.col("id").alias("a"), "b")
-    links = compared.where(is_link).select("a", "b").unionByName(repeats)
+    links = compared.unionByName(repeats)
     groups = connected_components(links)
-    missed = _near_hubs(compared, groups).checkpoint()
+    missed = _close_members(_outside(members, groups), sets, percent).checkpoint()
     if not missed.isEmpty():
-        links = links.unionByName(_compare_blocks(missed, full, percent))
+        links = links.unionByName(_compare_blocks(missed, _full_sets(missed.select("id"), texts, words), percent))
         groups = connected_components(links)
 
     groups = sets.select("set_key", "id").join(groups, "id", "left")
@@ -135,8 +137,11 @@ def shared_values(percent: int) -> int:
     return max(1, math.floor(SKETCH * share - 7 * math.sqrt(SKETCH * share * (1 - share))))
 
 
-def _candidates(sets: DataFrame, percent: int, short_list: int) -> DataFrame:
-    """(a, b, hub): pairs of sets that share a rare retained value; ``hub`` is set where b is a long list's hub."""
+def _candidates(sets: DataFrame, percent: int, short_list: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of sets that share a rare retained value, and the members (hub, id, n) of long lists.
+
+    Of a long list, only the pairs with its hub are among the pairs.
+    """
     values = sets.select("id", "n", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     retained = F.least("n", F.lit(SKETCH))
@@ -154,34 +159,43 @@ def _candidates(sets: DataFrame, percent: int, short_list: int) -> DataFrame:
     )
     near_size = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
 
-    short = lists.where(F.col("df") <= short_list).groupBy("value").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("members"))
+    long = lists.where(F.col("df") > short_list).select("value", "common", F.struct("id", "n").alias("x"))
+    hubs = long.groupBy("value").agg(F.min(F.struct(-F.col("common"), "x")).alias("h"), F.count(F.lit(1)).alias("size"))
+    long = long.join(hubs.select("value", "size", F.col("h.x").alias("y")), "value")
+    members = long.where(F.col("size") > short_list).select("x", "y").distinct().checkpoint()
+
+    # A widely shared value can be among the rarest of a few sets only.
+    short = lists.where(F.col("df") <= short_list).select("value", F.struct("id", "n").alias("x"))
+    short = short.unionByName(long.where(F.col("size") <= short_list).select("value", "x"))
+    short = short.groupBy("value").agg(F.sort_array(F.collect_list("x")).alias("members"))
     short = short.select("members", F.posexplode("members").alias("at", "x"))
-    short = short.select("x", F.explode(F.expr(f"slice(members, at + 2, {short_list})")).alias("y")).where(near_size)
-    short = short.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.lit(False).alias("hub"))
+    short = short.select("x", F.explode(F.expr(f"slice(members, at + 2, {short_list})")).alias("y"))
+    pairs = short.unionByName(members.where("x.id != y.id")).where(near_size)
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return pairs, members.select(F.col("y.id").alias("hub"), F.col("x.id").alias("id"), F.col("x.n").alias("n"))
 
-    long = lists.where(F.col("df") > short_list).select("value", "common", F.struct("id", "n").alias("x"))
-    hubs = long.groupBy("value").agg(F.min(F.struct(-F.col("common"), "x")).alias("h")).select("value", F.col("h.x").alias("y"))
-    long = long.join(hubs, "value").where("x.id != y.id").where(near_size)
-    long = long.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.lit(True).alias("hub"))
-    return short.unionByName(long).groupBy("a", "b").agg(F.max("hub").alias("hub"))
+
+def least_estimate(percent: int) -> float:
+    """The similarity that sketches of two sets at the threshold show at least: five standard deviations less."""
+    t = percent / 100
+    return t - 5 * math.sqrt(t * (1 - t) / SKETCH)
 
 
 def _estimate(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` that the union of their sketches does not rule out, with both set sizes."""
-    t = percent / 100
-    least = t - 5 * math.sqrt(t * (1 - t) / SKETCH)
+    least = least_estimate(percent)
     side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"s_{c}"))
     near = pairs.join(side("a"), "a").join(side("b"), "b")
     near = near.withColumn("u", F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH))
     both = F.array_intersect("u", F.array_intersect("s_a", "s_b"))
-    return near.where(F.size(both) >= least * F.size("u")).select("a", "b", "hub", "n_a", "n_b")
+    return near.where(F.size(both) >= least * F.size("u")).select("a", "b", "n_a", "n_b")
 
 
 def _compare(near: DataFrame, full: DataFrame) -> DataFrame:
     """``near`` with the number of common shingles."""
     near = near.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("f_a")), "a")
     near = near.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("f_b")), "b")
-    return near.select("a", "b", "hub", "n_a", "n_b", F.size(F.array_intersect("f_a", "f_b")).cast("long").alias("common"))
+    return near.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("f_a", "f_b")).cast("long").alias("common"))
 
 
 def _full_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -193,52 +207,105 @@ def _full_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return chosen.mapInArrow(lambda batches: _set_batches(batches, words), schema).dropDuplicates(["id"]).checkpoint()
 
 
-def _near_hubs(compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """(hub, id, n, outside): what came close to each hub that has members outside its group."""
-    near = compared.where("hub").select(F.col("b").alias("hub"), F.col("a").alias("id"), F.col("n_a").alias("n"))
+def _outside(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their component, and whether that is another than their hub's."""
     of = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"of_{c}"))
-    near = near.join(of("id"), "id", "left").join(of("hub"), "hub", "left")
-    outside = F.coalesce("of_id", "id") != F.coalesce("of_hub", "hub")
-    near = near.select("hub", "id", "n", outside.alias("outside"))
-    sums = near.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(F.col("outside"), F.col("n"))) / BLOCK_SHINGLES).alias("rows"),
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("columns"),
-    )
-    return near.join(sums.where("rows > 0"), "hub")
+    members = members.join(of("id"), "id", "left").join(of("hub"), "hub", "left")
+    component = F.coalesce("of_id", "id")
+    return members.select("hub", "id", "n", component.alias("component"), (component != F.coalesce("of_hub", "hub")).alias("outside"))
 
 
-def _compare_blocks(near: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links between members outside a hub's group and all that came close to the hub."""
+def _blocks(members: DataFrame, load: Column, most: int) -> DataFrame:
+    """``members`` dealt over blocks (hub, row, column) in which each one outside its hub's group ``asks`` all others.
+
+    Each side of a block has a load of about ``most``.
+    """
+    sums = members.groupBy("hub").agg(
+        F.ceil(F.sum(F.when(F.col("outside"), load)) / most).alias("rows"), F.ceil(F.sum(load) / most).alias("columns")
+    )
+    members = members.join(sums.where("rows > 0"), "hub")
     cell = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
-    rows = near.where("outside").select("hub", "id", F.lit(True).alias("asks"), cell("rows").alias("row"), every("columns").alias("column"))
-    columns = near.select("hub", "id", F.lit(False).alias("asks"), every("rows").alias("row"), cell("columns").alias("column"))
-    blocks = rows.unionByName(columns).join(full, "id")
+    rows = members.where("outside").select("*", F.lit(True).alias("asks"), cell("rows").alias("row"), every("columns").alias("column"))
+    columns = members.select("*", F.lit(False).alias("asks"), every("rows").alias("row"), cell("columns").alias("column"))
+    return rows.unionByName(columns).drop("rows", "columns")
+
+
+def _close_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(hub, id, n, outside) of the members whose sketches come close to one of another group in their hub's lists."""
+    blocks = _blocks(members, F.lit(1), BLOCK_SETS).join(sets.select("id", "sketch"), "id")
+    id_type = sets.schema["id"].dataType.simpleString()
+    schema = f"hub {id_type}, id {id_type}, n long, outside boolean"
+    return blocks.groupBy("hub", "row", "column").applyInArrow(lambda block: _block_close(block, percent), schema).distinct()
+
+
+def _compare_blocks(near: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between members outside a hub's group and all others of ``near``, as few as hold the groups together."""
+    load = F.greatest("n", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
+    blocks = _blocks(near, load, BLOCK_SHINGLES).join(full, "id")
     id_type = full.schema["id"].dataType.simpleString()
     return blocks.groupBy("hub", "row", "column").applyInArrow(lambda block: _block_links(block, percent), f"a {id_type}, b {id_type}").distinct()
 
 
+def _block_close(block: pa.Table, percent: int) -> pa.Table:
+    """The members of one block that come close, by sketch and size, to a member of another component."""
+    block = block.combine_chunks()
+    row, column, kept, common = _common(block, "sketch")
+    n = block.column("n").to_numpy()
+    component = block.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    a, b = row[:, None], column[None, :]
+    close = common >= least_estimate(percent) * np.minimum(SKETCH, kept[a] + kept[b] - common)
+    close &= (component[a] != component[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+    found = np.concatenate([row[close.any(1)], column[close.any(0)]])
+    return block.select(["hub", "id", "n", "outside"]).take(pa.array(found))
+
+
 def _block_links(block: pa.Table, percent: int) -> pa.Table:
-    """Links between the asking and the other sets of one block, from a product of their incidence matrices."""
+    """Links between the asking and the other sets of one block."""
     block = block.combine_chunks()
+    row, column, n, common = _common(block, "shingles")
+    i, j = _forest(100 * common >= percent * (n[row][:, None] + n[column][None, :] - common))
+    ids = block.column("id")
+    return pa.table({"a": ids.take(pa.array(row[i])), "b": ids.take(pa.array(column[j]))})
+
+
+def _common(block: pa.Table, values: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the asking and of the other sets, all sizes, and the common values of each two, from a product of incidence matrices."""
     asks = block.column("asks").to_numpy()
-    sets = block.column("shingles").combine_chunks()
+    sets = block.column(values).combine_chunks()
     n = np.diff(sets.offsets.to_numpy())
-    _, value = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    _, value, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(n)), n)
+    # A value that occurs once has no partner.
+    shared = times > 1
+    owner, value = owner[shared[value]], (np.cumsum(shared) - 1)[value[shared[value]]]
     row, column = np.flatnonzero(asks), np.flatnonzero(~asks)
     common = np.zeros((len(row), len(column)), np.float32)
-    at = np.cumsum(asks) - 1, np.cumsum(~asks) - 1
+    place = np.where(asks, np.cumsum(asks), np.cumsum(~asks)) - 1
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
     for low in range(0, int(value.max(initial=-1)) + 1, 4096):
-        some = (value >= low) & (value < low + 4096)
+        some = slice(*np.searchsorted(value, (low, low + 4096)))
         sides = []
-        for side, (is_side, place) in enumerate(((asks, at[0]), (~asks, at[1]))):
-            own = some & is_side[owner]
-            matrix = np.zeros((len((row, column)[side]), 4096), np.float32)
-            matrix[place[owner[own]], value[own] - low] = 1
+        for is_side, size in ((asks, len(row)), (~asks, len(column))):
+            own = is_side[owner[some]]
+            matrix = np.zeros((size, 4096), np.float32)
+            matrix[place[owner[some][own]], value[some][own] - low] = 1
             sides.append(matrix)
         common += sides[0] @ sides[1].T
-    union = n[row][:, None] + n[column][None, :] - common
-    i, j = np.nonzero(100 * common >= percent * union)
-    ids = block.column("id")
-    return pa.table({"a": ids.take(pa.array(row[i])), "b": ids.take(pa.array(column[j]))})
+    return row, column, n, common
+
+
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of as few links of the matrix as connect all that its links connect."""
+    sides, unseen, links = (linked, linked.T), (linked.any(1), linked.any(0)), []
+    for start in np.flatnonzero(unseen[0]):
+        todo = [(0, start)] if unseen[0][start] else []
+        unseen[0][start] = False
+        while todo:
+            side, at = todo.pop()
+            found = np.flatnonzero(sides[side][at] & unseen[1 - side])
+            unseen[1 - side][found] = False
+            links += [(x, at) if side else (at, x) for x in found]
+            todo += [(1 - side, x) for x in found]
+    return tuple(np.array(links, np.int64).reshape(-1, 2).T)

@@ -65,10 +65,10 @@ def _root(parent, x):
     return x
 
 
-@pytest.mark.parametrize("short_list", [32, 2])
-def test_near_copies_match_all_pairs(docs, short_list):
+def _all_pairs(rows):
+    """(n_shingles, component_id, kept) by id, from comparing each two documents."""
     sets = {}
-    for i, text, *_ in _documents():
+    for i, text, *_ in rows:
         words = WORD.findall((text or "").lower())
         sets[i] = {tuple(words[k : k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
     parent = {i: i for i in sets}
@@ -77,8 +77,22 @@ def test_near_copies_match_all_pairs(docs, short_list):
         if common and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common):
             low, high = sorted((_root(parent, a), _root(parent, b)))
             parent[high] = low
+    return {i: (len(s), _root(parent, i), _root(parent, i) == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("short_list", [32, 2])
+def test_near_copies_match_all_pairs(docs, short_list):
     got = {r[0]: tuple(r)[1:] for r in near_copies(docs, words=3, percent=85, short_list=short_list).collect()}
-    assert got == {i: (len(s), _root(parent, i), _root(parent, i) == i) for i, s in sets.items()}
+    assert got == _all_pairs(_documents())
+
+
+def test_copies_are_found_beside_a_longer_document_with_their_text(spark):
+    # Made-up words: copies of one text, short documents that share a passage, and one document that holds both.
+    text, passage = " ".join(f"t{k}" for k in range(22)), " ".join(f"p{k}" for k in range(12))
+    texts = [f"{text} own{k}" for k in range(40)] + [" ".join([passage, *(f"s{k}x{j}" for j in range(6))]) for k in range(60)]
+    rows = list(enumerate([*texts, f"{text} {passage}"]))
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == _all_pairs(rows)
 
 
 def test_components_of_a_long_chain(spark):
