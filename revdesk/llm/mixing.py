@@ -3,7 +3,9 @@
 Every source gets a target number of words.  Its documents are spread over
 shards of bounded size; highest-quotient apportionment (Sainte-Lague) hands
 whole blocks to the shards, and each shard takes its blocks from a seeded
-order of its documents, a second time around once all are taken.
+order of its documents, a second time around once all are taken.  Shards that
+are due only a few blocks share single words instead, so that a small source
+is neither left out nor rounded up.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from revdesk.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
+FEW_BLOCKS = 8
 SHARD_WORDS = 500_000
 
 
@@ -35,8 +38,10 @@ def mix_sources(
     ``size`` is the number of words of the text (null: 0), ``taken`` how many
     of them the mix takes, repeats counted.  Sources in code-point order, null
     last, weigh ``weights``, repeating, and share ``percent`` per cent of all
-    words; no target exceeds ``most`` times its source.  A source's taken words
-    differ from its target by about one block per shard.  Equal inputs give
+    words; no target exceeds ``most`` times its source, nor what is taken of a
+    document ``most`` times its size.  A source's taken words differ from its
+    target by about one block per shard, or one word where the target is below
+    ``FEW_BLOCKS`` blocks.  Equal inputs give
     equal results whatever the order of rows.  A source without words has
     target 0.
     """
@@ -53,12 +58,15 @@ def mix_sources(
     rows = rows.withColumn("order", F.xxhash64("id", F.lit(seed))).withColumn("shard", F.pmod(F.xxhash64("order"), shards))
     sizes = rows.groupBy("place", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
     sizes = sizes.where("shard_size > 0").withColumn("weight", F.col("target") * F.col("shard_size") / F.col("source_size"))
-    quotas = apportion(sizes, ["place", "shard"], block_words)
-    quotas = sizes.select("place", "shard", "shard_size").join(quotas, ["place", "shard"])
-
-    # `quota` blocks: all of the shard's blocks `rounds` times, then the first ones of the seeded order.
-    blocks = F.ceil(F.col("shard_size") / block_words)
-    quotas = quotas.select("place", "shard", F.floor(F.col("quota") / blocks).alias("rounds"), (F.col("quota") % blocks * block_words).alias("more"))
+    few = F.col("weight") < FEW_BLOCKS * block_words
+    sizes = sizes.withColumn("block", F.when(few, 1).otherwise(block_words))
+    sizes = sizes.withColumn("limit", F.ceil(most * F.col("shard_size") / F.col("block"))).checkpoint()
+    quotas = apportion(sizes.where(few), ["place", "shard"], 1, "limit").unionByName(apportion(sizes.where(~few), ["place", "shard"], block_words, "limit"))
+    quotas = sizes.select("place", "shard", "shard_size", "block").join(quotas, ["place", "shard"])
+
+    # The words of `quota` blocks: all of the shard's words `rounds` times, then the first ones of the seeded order.
+    due = F.least(F.col("quota") * F.col("block"), most * F.col("shard_size"))
+    quotas = quotas.select("place", "shard", F.floor(due / F.col("shard_size")).alias("rounds"), (due % F.col("shard_size")).alias("more"))
     before = F.sum("size").over(W.partitionBy("place", "shard").orderBy("order", "id", "size").rowsBetween(W.unboundedPreceding, -1))
     out = rows.withColumn("before", F.coalesce(before, F.lit(0))).join(quotas, ["place", "shard"], "left")
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.col("more") - F.col("before")))
@@ -86,18 +94,23 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], percent: int, m
     return s.select("source", "source_size", "place", target.cast("double").alias("target"))
 
 
-def apportion(shares: DataFrame, keys: list[str], seat: float) -> DataFrame:
+def apportion(shares: DataFrame, keys: list[str], seat: float, limit: str | None = None) -> DataFrame:
     """Whole seats by highest quotients weight / (2k - 1): (keys, quota), one seat per ``seat`` of weight in total.
 
     With a price ``d`` per seat, a share gets weight / d rounded; the price at
     which the seats add up is narrowed down by sums over all shares for many
     prices at once.  The last few seats go to the highest remaining quotients.
+    No share gets more seats than its column ``limit`` says, which must cover its
+    weight.
     """
-    shares = shares.select(*keys, "weight").checkpoint()
-    weight, n = shares.agg(F.coalesce(F.sum("weight"), F.lit(0.0)), F.count(F.lit(1))).first()
+    shares = shares.select(*keys, "weight", *([limit] if limit else [])).checkpoint()
+    positive = F.when(F.col("weight") > 0, F.col("weight"))
+    weight, least, n = shares.agg(F.coalesce(F.sum("weight"), F.lit(0.0)), F.min(positive), F.count(F.lit(1))).first()
     seats = round(weight / seat)
-    at = lambda d: F.floor(F.col("weight") / F.lit(d) + 0.5)
-    low, high = weight / (seats + n + 1), 2 * weight + 1.0
+    rounded = lambda d: F.floor(F.col("weight") / F.lit(d) + 0.5)
+    at = lambda d: F.least(rounded(d), limit) if limit else rounded(d)
+    # At the low price every share gets its weight rounded up, limit or not.
+    low, high = min(weight / (seats + n + 1), seat / 2, 2 * (least or 0.0)), 2 * weight + 1.0
     given = {high: 0}
     for _ in range(12):
         steps = [low * (high / low) ** (i / 32) for i in range(33)] if weight else []
@@ -117,13 +130,16 @@ def apportion(shares: DataFrame, keys: list[str], seat: float) -> DataFrame:
     return quotas.join(more, keys, "left").select(*keys, (F.col("quota") + F.coalesce("more", F.lit(0))).alias("quota"))
 
 
-def take_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` as the mix takes them: each document as often, in whole copies, as its taken words come nearest to.
+def take_mix(docs: DataFrame, id_col: str = "doc_id", seed: int = 17, **options) -> DataFrame:
+    """``docs`` as the mix takes them, in whole copies.
 
-    Documents without words stay once.
+    A document taken in part is rounded up as often as that part says, by a
+    seeded draw from its id, so that many sources of one document each keep
+    their share together.  Documents without words stay once.
     """
-    mixed = mix_sources(docs, id_col=id_col, **options)
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int")
+    mixed = mix_sources(docs, id_col=id_col, seed=seed, **options)
+    draw = F.pmod(F.xxhash64(F.lit("copies"), id_col, F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + draw)).cast("int")
     copies = mixed.groupBy(F.col(id_col).alias("_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
     rows = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))

@@ -161,6 +161,27 @@ def test_mix_meets_targets(docs):
     assert sum(target.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
 
 
+@pytest.mark.parametrize("percent", [150, 20])
+def test_small_sources_keep_their_share(spark, percent):
+    # Made-up texts: three large sources and 300 sources of one short document each.
+    rows = [(i, "word " * 500, f"a{i % 3}") for i in range(60)] + [(100 + i, "word " * 60, f"b{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = {r.doc_id: r for r in mixing.mix_sources(docs, percent=percent).collect()}
+    assert all(r.taken <= 2 * r.size for r in mixed.values())
+    small = [r for i, r in mixed.items() if i >= 100]
+    assert all(abs(r.taken - r.target) <= 1 for r in small)
+    for k in range(3):
+        own = [r for i, r in mixed.items() if i < 100 and i % 3 == k]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 256
+    kept = mixing.take_mix(docs, percent=percent).where("doc_id >= 100").count() * 60
+    assert kept == pytest.approx(sum(r.target for r in small), rel=0.1)
+
+
+def test_apportionment_keeps_limits(spark):
+    shares = spark.createDataFrame([(0, 10.0, 10), (1, 10.4, 11), (2, 0.3, 2), (3, 0.3, 2), (4, 4.0, 4)], "k int, weight double, most int")
+    assert {r.k: r.quota for r in mixing.apportion(shares, ["k"], 1, "most").collect()} == {0: 10, 1: 11, 2: 0, 3: 0, 4: 4}
+
+
 def test_apportionment_goes_to_the_highest_quotients(spark):
     weights = [5.0, 5.0, 5.0, 100.0, 37.5, 2.0, 0.4, 1000.0]
     shares = spark.createDataFrame(list(enumerate(weights)), "k int, weight double")
