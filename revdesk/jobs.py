@@ -20,10 +20,13 @@ from revdesk.operators.merge import read_current
 from revdesk.plans import ads as A
 from revdesk.plans import attribution as AT
 from revdesk.plans import commercial as CM
+from revdesk.plans import coverage as CO
 from revdesk.plans import curated as CU
 from revdesk.plans import estimates as E
+from revdesk.plans import payments as PA
 from revdesk.plans import report as R
 from revdesk.plans import roster as RO
+from revdesk.plans import succession as SU
 from revdesk.plans import workbooks as W
 from revdesk.plans import runs as RU
 from revdesk.schemas import AD_STATS, FOLLOWER_DAILY
@@ -33,6 +36,7 @@ from revdesk.sources.jdbc import read_jdbc_increment
 from revdesk.sources.tables import DeskTables
 from revdesk.streaming import curated as SC
 from revdesk.streaming import notices as SN
+from revdesk.streaming import payback as SP
 from revdesk.streaming import workbooks as SW
 
 AD_PROGRAMME_START = _dt.date(2018, 9, 1)
@@ -227,6 +231,24 @@ def deal_price_per_follower(spark: SparkSession, data_dir: str) -> DataFrame:
     return AT.deal_price_per_follower(W.commercial_ledger_rows(t.deal_sheets), t.accounts, CU.follower_daily_latest(t.follower_daily))
 
 
+def payment_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with the account alias that its hand-typed handle stands for."""
+    t = _t(spark, data_dir)
+    return PA.payment_account_links(t.deal_payments, t.accounts)
+
+
+def deal_receivables(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """What advertisers still owe on commercial deals up to the report date, and for how long."""
+    t = _t(spark, data_dir)
+    return PA.deal_receivables(W.commercial_ledger(t.deal_sheets), t.deal_payments, t.accounts, as_of_date(as_of))
+
+
+def account_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts joined with their successors; first upgrade and ad income of each group."""
+    t = _t(spark, data_dir)
+    return SU.account_succession(t.accounts, t.account_migrations, t.notifications, CU.ad_stats_latest(t.ad_stats))
+
+
 # --- ads ----------------------------------------------------------------------
 
 
@@ -364,6 +386,24 @@ def revenue_per_follower_monthly(spark: SparkSession, data_dir: str) -> DataFram
     return CU.revenue_per_follower_monthly(CU.ad_stats_latest(t.ad_stats), CU.follower_daily_latest(t.follower_daily))
 
 
+def statistics_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days without follower statistics per account, and the ad income lost on them."""
+    t = _t(spark, data_dir)
+    return CO.statistics_gaps(t.follower_daily, t.ad_stats)
+
+
+def active_accounts_rolling(
+    spark: SparkSession, data_dir: str, first=_dt.date(2018, 1, 1), last=_dt.date(2019, 3, 31), target: str | None = None
+) -> DataFrame:
+    """Estimated accounts with ad income in the week, four weeks and quarter up to every day.
+
+    One summary per date is stored at ``target`` first; the estimates are read from there.
+    """
+    target = target or run_dir(spark, "daily-activity")
+    sinks.write_table(CO.daily_activity(_t(spark, data_dir).ad_stats), target)
+    return CO.active_accounts_rolling(spark.read.parquet(target), as_of_date(first), as_of_date(last))
+
+
 # --- payback report and revenue views -----------------------------------------
 
 
@@ -396,6 +436,19 @@ def payback_report_series(
     return R.payback_lines(_line_daily(t), t.report_costs, (as_of_date(first), as_of_date(last)))
 
 
+def payback_report_as_known(
+    spark: SparkSession, data_dir: str, first=_dt.date(2019, 3, 1), last=_dt.date(2019, 3, 31)
+) -> DataFrame:
+    """The payback report of every day as it could be made on the day after, and how later loads changed its totals."""
+    t, first, last = _t(spark, data_dir), as_of_date(first), as_of_date(last)
+    always = R.line_daily(
+        R.report_ledger(W.novel_ledger(t.report_sheets), W.ad_history_rows(t.report_sheets), W.dispatch_ledger(t.report_sheets, sort=False))
+    )
+    income = A.ad_income_by_known_date(t.accounts, t.follower_daily, t.ad_stats, RO.cohort_roster(t.roster_sheets), AD_PROGRAMME_START)
+    daily = always.withColumn("known_on", F.lit(None).cast("date")).unionByName(income.withColumn("line_no", F.lit(4)))
+    return R.payback_report_as_known(daily, R.booked_costs(t.cost_bookings, first, last), first, last)
+
+
 def break_even_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """First date each report line's accumulated revenue covers its cost."""
     t = _t(spark, data_dir)
@@ -468,6 +521,15 @@ def account_payback_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return AT.account_payback_by_cohort(listings, W.novel_ledger(t.report_sheets), _ads_ledger(t, roster=listed), t.accounts, t.cohort_costs)
 
 
+def cohort_payback_times(spark: SparkSession, data_dir: str, last=_dt.date(2019, 3, 31)) -> DataFrame:
+    """How long the accounts of each roster cohort take to earn back their cost, as observed up to ``last``."""
+    t = _t(spark, data_dir)
+    listings = AT.cohort_listings(t.roster_sheets)
+    listed = listings.select("alias").filter(F.col("alias").isNotNull()).distinct()
+    ledger = _ads_ledger(t, roster=listed)
+    return AT.cohort_payback_times(listings, W.novel_ledger(t.report_sheets), ledger, t.accounts, t.cohort_costs, as_of_date(last))
+
+
 def novel_batch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily novel revenue in total and per acquisition batch."""
     return R.novel_batch_daily(W.novel_ledger(_t(spark, data_dir).report_sheets))
@@ -614,6 +676,22 @@ def ad_income_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(SC.daily_income_of(_t(spark, data_dir).ad_stats).select(*SC.DAILY_COLUMNS), f"{base}/daily")
 
 
+def payback_report_incremental(
+    spark: SparkSession, data_dir: str, as_of=None, target: str | None = None, max_files: int | None = None, glob: str = "{name}.parquet"
+) -> DataFrame:
+    """The payback report for one report date, kept current by a stream over the follower and ad tables."""
+    t, as_of, target = _t(spark, data_dir), as_of_date(as_of), target or run_dir(spark, "payback-incremental")
+    # Everything but the statistics is complete from the start and worked out once.
+    members = _kept(A.roster_accounts(t.accounts, RO.cohort_roster(t.roster_sheets)).select("account_id"))
+    other = R.report_ledger(W.novel_ledger(t.report_sheets), W.ad_history_rows(t.report_sheets), W.dispatch_ledger(t.report_sheets, sort=False))
+    other = _kept(R.line_daily(other))
+    SP.payback_report_stream(
+        spark, data_dir, target, f"{target}/_checkpoint", members, other, t.report_costs, as_of, AD_PROGRAMME_START, max_files, glob
+    )
+    report = SP.read_report(spark, target)
+    return R.payback_lines(other, t.report_costs, [as_of]) if report is None else report
+
+
 def upgrade_notice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First upgrade notice and notice count per account, kept by a stateful stream."""
     base = run_dir(spark, "upgrade-notices")

@@ -117,6 +117,36 @@ def ad_income(
     return rows.select(*AD_INCOME_COLUMNS)
 
 
+def ad_income_by_known_date(
+    accounts: DataFrame, follower_daily: DataFrame, ad_stats: DataFrame, roster: DataFrame, since: _dt.date = _dt.date(2018, 9, 1)
+) -> DataFrame:
+    """(biz_date, known_on, amount): the roster's ad income by day and by the first report date that knows it.
+
+    A report for a date is made on the day after it.  A row of the ad income is
+    known once its follower row and both slots' figures are, so it is dated by
+    the latest of the three; figures loaded several times count from their
+    first load.  One pass thus serves the reports of all dates.
+    """
+    keys = ["account_id", "ref_date"]
+    known_on = F.date_sub(F.to_date("fetched_at"), 1)
+    followers = (
+        follower_daily.filter(F.col("ref_date") >= lit_date(since))
+        .join(roster_accounts(accounts, roster).select("account_id"), "account_id")
+        .groupBy(*keys, known_on.alias("known"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    figures = ad_stats.filter((F.col("ref_date") >= lit_date(since)) & F.col("income").isNotNull())
+    figures = figures.groupBy(*keys, "pos_type", "view_count", "click_count", "income").agg(F.min(known_on).alias("known"))
+
+    def slot(number: int, name: str) -> DataFrame:
+        return figures.filter(F.col("pos_type") == number).select(*keys, cents_to_money("income").alias(name), F.col("known").alias(f"{name}_known"))
+
+    rows = followers.join(slot(L.SLOT_BOTTOM, "bottom"), keys).join(slot(L.SLOT_IN_ARTICLE, "inside"), keys)
+    return rows.groupBy(F.col("ref_date").alias("biz_date"), F.greatest("known", "bottom_known", "inside_known").alias("known_on")).agg(
+        F.sum(F.col("rows") * (F.col("bottom") + F.col("inside"))).cast(MONEY).alias("amount")
+    )
+
+
 def ad_income_with_history(history: DataFrame, income: DataFrame) -> DataFrame:
     """The spreadsheet history followed by the database ad income, repeats kept."""
     return history.select(*AD_INCOME_COLUMNS).unionByName(income.select(*AD_INCOME_COLUMNS))

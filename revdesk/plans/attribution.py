@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revdesk import labels as L
 from revdesk.functions import cells as C
+from revdesk.functions.dates import lit_date
 from revdesk.functions.money import MONEY, cents_to_money, long_sum, money_sum
 from revdesk.plans.roster import account_keys, roster_rows, upgrade_notices
 
@@ -76,6 +79,11 @@ def cohort_listings(roster_sheets: DataFrame) -> DataFrame:
     return roster_rows(roster_sheets).filter(F.col("label").isNotNull()).select("label", "alias")
 
 
+def _cohort_costs(costs: DataFrame) -> DataFrame:
+    """What was spent on each cohort label."""
+    return costs.filter(F.col("label").isNotNull()).groupBy("label").agg(F.sum("cost").cast(MONEY).alias("cost"))
+
+
 def account_payback_by_cohort(listings: DataFrame, novel: DataFrame, ads: DataFrame, accounts: DataFrame, costs: DataFrame) -> DataFrame:
     """Income of each cohort's accounts against what was spent on them.
 
@@ -100,9 +108,8 @@ def account_payback_by_cohort(listings: DataFrame, novel: DataFrame, ads: DataFr
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("aliases"), F.sum("novel").alias("novel"), F.sum("ads").alias("ads"))
     )
-    spent = costs.filter(F.col("label").isNotNull()).groupBy("label").agg(F.sum("cost").cast(MONEY).alias("cost"))
     labels = listings.select("label").distinct()
-    rows = labels.join(earned, "label", "left").join(spent, "label", "full")
+    rows = labels.join(earned, "label", "left").join(_cohort_costs(costs), "label", "full")
     rows = rows.select(
         "label",
         F.coalesce("aliases", F.lit(0)).cast("bigint").alias("aliases"),
@@ -113,6 +120,44 @@ def account_payback_by_cohort(listings: DataFrame, novel: DataFrame, ads: DataFr
     return rows.select("label", "aliases", "novel", "ads", "total", "cost", payback.alias("payback"))
 
 
+def cohort_payback_times(
+    listings: DataFrame, novel: DataFrame, ads: DataFrame, accounts: DataFrame, costs: DataFrame, last: _dt.date
+) -> DataFrame:
+    """How many days the accounts of each cohort take to earn back their share of its cost.
+
+    Accounts that haven't done so by ``last`` count as still at risk for as
+    long as they were observed, which is what keeps ``open_share`` (the
+    estimated share not yet paid back after so many days) fair to young
+    accounts.  Income is summed per alias and date first; an alias then has one
+    row per calendar date at most, which bounds its running total.
+    """
+    members = listings.filter(F.col("alias").isNotNull()).distinct()
+    shares = members.groupBy("label").agg(F.count(F.lit(1)).alias("aliases")).join(_cohort_costs(costs).filter("cost > 0"), "label")
+    ads_rows = ads.join(account_keys(accounts).select("account_id", "alias"), "account_id").select("alias", "biz_date", F.col("total_income").alias("amount"))
+    income = novel.select("alias", "biz_date", "amount").unionByName(ads_rows)
+    income = income.filter(F.col("alias").isNotNull() & F.col("amount").isNotNull() & (F.col("biz_date") <= lit_date(last)))
+    income = income.groupBy("alias", "biz_date").agg(F.sum("amount").alias("amount"))
+    so_far = Window.partitionBy("alias").orderBy("biz_date").rowsBetween(Window.unboundedPreceding, 0)
+    income = income.select("alias", "biz_date", F.sum("amount").over(so_far).alias("earned"))
+
+    # The share isn't rounded: earned >= cost / aliases.
+    covered = F.col("earned") * F.col("aliases") >= F.col("cost")
+    times = (
+        members.join(F.broadcast(shares), "label")
+        .join(income, "alias")
+        .groupBy("label", "alias")
+        .agg(F.min("biz_date").alias("start"), F.min(F.when(covered, F.col("biz_date"))).alias("end"))
+        .select("label", F.datediff(F.coalesce("end", lit_date(last)), "start").alias("days"), F.col("end").isNotNull().alias("paid"))
+        .groupBy("label", "days")
+        .agg(F.count(F.lit(1)).alias("ended"), F.count_if("paid").alias("paid_back"))
+    )
+    by_days = Window.partitionBy("label").orderBy("days")
+    risk = F.sum("ended").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    times = times.withColumn("at_risk", risk).filter("paid_back > 0")
+    open_share = F.product(1 - F.col("paid_back") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    return times.select("label", "days", "at_risk", "paid_back", open_share.alias("open_share"))
+
+
 def deal_price_per_follower(deals: DataFrame, accounts: DataFrame, latest_followers: DataFrame) -> DataFrame:
     """Each deal's price per thousand followers that its account had when it was published.
 

@@ -518,6 +518,7 @@ REVENUE_PER_FOLLOWER_MONTHLY_SQL = f"""
              CASE WHEN f.avg_followers <> 0 THEN 1000 * CAST(coalesce(i.ad_income, 0) AS DOUBLE) / f.avg_followers END AS income_per_thousand
       FROM i FULL JOIN f ON i.account_id = f.account_id AND i.month = f.month"""
 PAYBACK_REPORT_SQL = PAYBACK_REPORT
+PAYBACK_REPORT_INCREMENTAL_SQL = PAYBACK_REPORT
 PAYBACK_REPORT_MONTH_TO_DATE_SQL = PAYBACK_REPORT_MONTH_TO_DATE
 PAYBACK_REPORT_SERIES_SQL = PAYBACK_REPORT_SERIES
 CHANNEL_DAILY_REVENUE_SQL = f"""
@@ -663,3 +664,91 @@ ACCOUNT_PAYBACK_BY_COHORT_SQL = f"""
                (SELECT CAST(sum(cost) AS DECIMAL(18,2)) FROM cohort_costs c WHERE c.label = l.label) AS cost
         FROM labels l)
       SELECT label, aliases, novel, ads, novel + ads AS total, cost, CAST(novel + ads AS DOUBLE) / nullif(CAST(cost AS DOUBLE), 0) AS payback FROM sums"""
+_ALIAS_KEYS = f"SELECT DISTINCT alias AS k FROM ({ACCOUNT_KEYS})"
+PAYMENT_ACCOUNT_LINKS_SQL = f"""
+      WITH handles AS (SELECT DISTINCT {key('handle')} AS h FROM deal_payments WHERE {key('handle')} IS NOT NULL),
+      pairs AS (SELECT h, k, levenshtein(h, k) AS d FROM handles, ({_ALIAS_KEYS})),
+      near AS (SELECT h, min(d) AS d, arg_min(k, d) AS k FROM pairs WHERE d <= 2 GROUP BY h),
+      ties AS (SELECT n.h, count(*) AS n FROM near n JOIN pairs p ON p.h = n.h AND p.d = n.d GROUP BY n.h)
+      SELECT payment_id, amount, CASE WHEN d IS NULL THEN 'none' WHEN d = 0 THEN 'exact' WHEN n > 1 THEN 'ambiguous' ELSE 'similar' END AS matched_by,
+             CASE WHEN n = 1 THEN k END AS alias, CAST(d AS INTEGER) AS distance
+      FROM deal_payments LEFT JOIN near ON near.h = {key('handle')} LEFT JOIN ties USING (h)"""
+DEAL_RECEIVABLES_SQL = f"""
+      WITH deals AS (SELECT *, sum(amount) OVER (PARTITION BY alias ORDER BY biz_date, encode(file_name), row_index ROWS UNBOUNDED PRECEDING) AS due
+                     FROM ({LEDGER}) WHERE alias IS NOT NULL AND amount > 0 AND biz_date <= DATE '2019-03-10'),
+      paid AS (SELECT l.alias, greatest(coalesce(sum(l.amount), 0), 0) AS paid
+               FROM ({PAYMENT_ACCOUNT_LINKS_SQL}) l JOIN deal_payments p USING (payment_id) WHERE p.paid_on <= DATE '2019-03-10' GROUP BY l.alias)
+      SELECT file_name, row_index, alias, biz_date, amount, CAST(least(amount, due - coalesce(paid, 0)) AS DECIMAL(18,2)) AS open_amount,
+             CAST(DATE '2019-03-10' - biz_date AS INTEGER) AS days_open
+      FROM deals LEFT JOIN paid USING (alias) WHERE due > coalesce(paid, 0)"""
+ACCOUNT_SUCCESSION_SQL = f"""
+      WITH RECURSIVE links AS (
+        SELECT old_account_id AS a, new_account_id AS b FROM account_migrations WHERE old_account_id IS NOT NULL AND new_account_id IS NOT NULL
+        UNION SELECT new_account_id, old_account_id FROM account_migrations WHERE old_account_id IS NOT NULL AND new_account_id IS NOT NULL
+        UNION SELECT x.account_id, y.account_id FROM ({ACCOUNT_KEYS}) x JOIN ({ACCOUNT_KEYS}) y USING (alias)),
+      ids AS (SELECT account_id FROM accounts UNION SELECT old_account_id FROM account_migrations UNION SELECT new_account_id FROM account_migrations),
+      reach AS (SELECT account_id AS id, account_id AS other FROM ids WHERE account_id IS NOT NULL
+                UNION SELECT r.id, l.b FROM reach r JOIN links l ON l.a = r.other),
+      members AS (SELECT id AS account_id, min(other) AS group_id FROM reach GROUP BY id),
+      upgrades AS (SELECT account_id, min(update_time) AS t FROM notifications WHERE title = '服务号升级完成通知' GROUP BY 1),
+      income AS (SELECT account_id, sum({cents('income')}) AS income FROM ({AD_LATEST}) GROUP BY 1),
+      groups AS (SELECT group_id, count(*) AS accounts, CAST(min(t) AS DATE) AS upgraded_on, {money('income')} AS ad_income
+                 FROM members LEFT JOIN upgrades USING (account_id) LEFT JOIN income USING (account_id) GROUP BY 1)
+      SELECT account_id, group_id, accounts, upgraded_on, ad_income FROM members JOIN groups USING (group_id)"""
+STATISTICS_GAPS_SQL = f"""
+      WITH stats AS (SELECT account_id, ref_date FROM follower_daily UNION SELECT account_id, ref_date FROM ad_stats),
+      calendar AS (SELECT account_id, CAST(unnest(generate_series(min(ref_date), max(ref_date), INTERVAL 1 DAY)) AS DATE) AS d FROM stats GROUP BY 1),
+      missing AS (SELECT c.*, d - CAST(row_number() OVER (PARTITION BY account_id ORDER BY d) AS INTEGER) AS run
+                  FROM calendar c WHERE NOT EXISTS (FROM follower_daily f WHERE f.account_id = c.account_id AND f.ref_date = c.d)),
+      income AS (SELECT account_id, ref_date AS d, sum({cents('income')}) AS income FROM ({AD_LATEST}) WHERE pos_type IN (1, 4) GROUP BY ALL)
+      SELECT account_id, min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS days, {money('income')} AS lost_income
+      FROM missing LEFT JOIN income USING (account_id, d) GROUP BY account_id, run"""
+COHORT_PAYBACK_TIMES_SQL = f"""
+      WITH listings AS (SELECT * FROM ({_LISTINGS}) WHERE alias IS NOT NULL),
+      costs AS (SELECT label, sum(cost) AS cost FROM cohort_costs GROUP BY 1 HAVING sum(cost) > 0),
+      shares AS (SELECT label, cost, count(*) AS n FROM listings JOIN costs USING (label) GROUP BY ALL),
+      income AS (
+        SELECT alias, biz_date, amount FROM ({NOVEL})
+        UNION ALL SELECT k.alias, h.biz_date, h.total_income
+        FROM (({AD_HISTORY}) UNION ALL ({ad_income_sql(roster=_LISTINGS)})) h JOIN ({ACCOUNT_KEYS}) k USING (account_id)),
+      dated AS (SELECT alias, biz_date, sum(sum(amount)) OVER (PARTITION BY alias ORDER BY biz_date) AS earned
+                FROM income WHERE amount IS NOT NULL AND biz_date <= DATE '2019-03-31' GROUP BY alias, biz_date),
+      ends AS (SELECT label, alias, min(biz_date) AS a, min(biz_date) FILTER (earned * n >= cost) AS b
+               FROM listings JOIN shares USING (label) JOIN dated USING (alias) GROUP BY ALL),
+      times AS (SELECT label, coalesce(b, DATE '2019-03-31') - a AS days, b IS NOT NULL AS paid FROM ends),
+      steps AS (SELECT DISTINCT label, days, (SELECT count(*) FROM times x WHERE x.label = t.label AND x.days >= t.days) AS at_risk,
+                       (SELECT count(*) FROM times x WHERE x.label = t.label AND x.days = t.days AND x.paid) AS paid_back FROM times t WHERE paid)
+      SELECT label, CAST(days AS INTEGER) AS days, at_risk, paid_back, product(1 - paid_back / at_risk) OVER (PARTITION BY label ORDER BY days) AS open_share
+      FROM steps"""
+PAYBACK_REPORT_AS_KNOWN_SQL = f"""
+      WITH dates AS (SELECT CAST(unnest(generate_series(DATE '2019-03-01', DATE '2019-03-31', INTERVAL 1 DAY)) AS DATE) AS as_of),
+      members AS (SELECT account_id FROM ({ACCOUNT_KEYS}) WHERE alias IN ({ROSTER})),
+      followers AS (SELECT account_id, ref_date, fetched_at FROM follower_daily JOIN members USING (account_id) WHERE ref_date >= DATE '2018-09-01'),
+      figures AS (SELECT account_id, ref_date, pos_type, view_count, click_count, income, min(fetched_at) AS fetched_at FROM ad_stats GROUP BY ALL),
+      ads AS (SELECT f.ref_date AS biz_date, (b.income + i.income) / CAST(100 AS DECIMAL(3,0)) AS amount, greatest(f.fetched_at, b.fetched_at, i.fetched_at) AS loaded
+              FROM followers f JOIN figures b ON b.account_id = f.account_id AND b.ref_date = f.ref_date AND b.pos_type = 1
+              JOIN figures i ON i.account_id = f.account_id AND i.ref_date = f.ref_date AND i.pos_type = 4),
+      ledger AS (
+        SELECT 1 AS part, biz_date, amount, NULL AS loaded FROM ({NOVEL})
+        UNION ALL SELECT 2, biz_date, amount, NULL FROM ({NOVEL}) WHERE contains(source_tag, '一')
+        UNION ALL SELECT 3, biz_date, amount, NULL FROM ({NOVEL}) WHERE contains(source_tag, '二')
+        UNION ALL SELECT 4, biz_date, total_income, NULL FROM ({AD_HISTORY})
+        UNION ALL SELECT 4, * FROM ads
+        UNION ALL SELECT 7, biz_date, amount, NULL FROM ({DISPATCH})),
+      daily AS (SELECT part, biz_date, CAST(loaded AS DATE) AS loaded, sum(amount) AS amount FROM ledger GROUP BY ALL),
+      names(part, line) AS (VALUES (1, 'novel'), (2, 'novel batch 1'), (3, 'novel batch 2'), (4, 'ads'), (5, 'not operating'), (7, 'dispatch')),
+      one AS (
+        SELECT as_of, part, line,
+          (SELECT coalesce(sum(cost), 0) FROM cost_bookings c WHERE c.line = n.line AND c.booked_on <= as_of) AS cost,
+          coalesce(sum(amount) FILTER (loaded IS NULL OR loaded < as_of + 2), 0) AS total,
+          coalesce(sum(amount) FILTER ((loaded IS NULL OR loaded < as_of + 2) AND biz_date = as_of), 0) AS day_income,
+          coalesce(sum(amount) FILTER ((loaded IS NULL OR loaded < as_of + 2) AND month(biz_date) = 3), 0) AS month_income,
+          coalesce(sum(amount) FILTER (loaded IS NULL OR biz_date <= as_of), 0) AS total_now
+        FROM dates CROSS JOIN names n LEFT JOIN daily USING (part) GROUP BY ALL),
+      lines AS (
+        SELECT as_of, part AS line_no, line, cost, total, day_income, month_income, total_now FROM one WHERE part <> 5
+        UNION ALL SELECT as_of, 5, line, cost, NULL, NULL, NULL, NULL FROM one WHERE part = 5
+        UNION ALL SELECT as_of, 6, 'acquisition subtotal', sum(cost), sum(total), sum(day_income), sum(month_income), sum(total_now) FROM one WHERE part IN (1, 4, 5) GROUP BY as_of
+        UNION ALL SELECT as_of, 8, 'grand total', sum(cost), sum(total), sum(day_income), sum(month_income), sum(total_now) FROM one WHERE part IN (1, 4, 5, 7) GROUP BY as_of)
+      SELECT as_of, line_no, line, CAST(cost AS DECIMAL(18,2)) AS cost, total, day_income, month_income, CAST(month_income AS DOUBLE) / dayofmonth(as_of) AS avg_day,
+             CAST(coalesce(total, 0) AS DOUBLE) / nullif(CAST(cost AS DOUBLE), 0) AS payback, total_now, total_now - total AS restated FROM lines"""

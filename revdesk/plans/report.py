@@ -34,6 +34,9 @@ REPORT_LINES = [
     (8, "grand total", [1, 4, 7], [1, 4, 5, 7]),
 ]
 
+#: The line that ad income feeds.
+ADS_LINE = 4
+
 REPORT_COLUMNS = [
     "as_of",
     "line_no",
@@ -115,68 +118,51 @@ def _line_catalog(spark: SparkSession) -> DataFrame:
 
 
 def _line_costs(catalog: DataFrame, costs: DataFrame) -> DataFrame:
-    """Cost per report line: the sum of its cost components; NULL if one is missing."""
+    """Cost per report line: the sum of its cost components; NULL if one is missing.
+
+    ``costs`` may differ by report date, given as a column ``as_of``.
+    """
+    keys = ["as_of", "line_no"] if "as_of" in costs.columns else ["line_no"]
     parts = catalog.select("line_no", F.size("cost_parts").alias("_n"), F.explode("cost_parts").alias("_part"))
-    c = costs.select(F.col("line_no").alias("_part"), "cost")
+    c = costs.select(*keys[:-1], F.col("line_no").alias("_part"), "cost")
     return (
         parts.join(c, "_part", "left")
-        .groupBy("line_no")
+        .groupBy(*keys)
         .agg(F.when(F.count("cost") == F.max("_n"), F.sum("cost")).cast(MONEY).alias("cost"))
     )
 
 
-def payback_lines(
-    daily: DataFrame,
-    costs: DataFrame,
-    as_of_dates: list[_dt.date] | tuple[_dt.date, _dt.date],
-    month_scope: str = "month_of_year",
-) -> DataFrame:
-    """The eight report lines for each report date.
+def _line_measures(catalog: DataFrame, daily: DataFrame, dates: Column, measures: dict[str, Column]) -> DataFrame:
+    """(as_of, line_no, line, measures) of the eight lines for each of ``dates``.
 
-    ``as_of_dates`` is ``[as_of]`` for one report, or ``(first, last)`` for a
-    daily series; the dates are generated inside the plan with ``sequence``.
+    Each measure sums the amounts of the ``daily`` rows for which its condition
+    holds.  Subtotals add their components; lines without revenue have NULLs.
     """
-    spark = daily.sparkSession
-    if isinstance(as_of_dates, tuple):
-        first, last = as_of_dates
-    else:
-        first = last = as_of_dates[0]
-    dates = F.explode(F.sequence(lit_date(first), lit_date(last), F.expr("interval 1 day")))
     # Per-base-line measures for every report date.
-    per_date = daily.select("line_no", "biz_date", "amount", dates.alias("as_of"))
-    as_of = F.col("as_of")
-    base = per_date.groupBy("as_of", "line_no").agg(
-        F.sum("amount").alias("total"),
-        F.sum(F.when(F.col("biz_date") == as_of, F.col("amount"))).alias("day_income"),
-        F.sum(F.when(in_report_month(F.col("biz_date"), as_of, month_scope), F.col("amount"))).alias(
-            "month_income"
-        ),
+    base = daily.withColumn("as_of", dates).groupBy("as_of", F.col("line_no").alias("_part")).agg(
+        *[F.sum(F.when(condition, F.col("amount"))).alias(name) for name, condition in measures.items()]
     )
-    catalog = _line_catalog(spark)
     line_dates = catalog.select("line_no", "line", "revenue_parts", dates.alias("as_of"))
     parts = line_dates.select("as_of", "line_no", "line", "revenue_parts", F.explode_outer("revenue_parts").alias("_part"))
-    b = base.withColumnRenamed("line_no", "_part")
-    measures = parts.join(b, ["as_of", "_part"], "left").groupBy("as_of", "line_no", "line").agg(
-        F.max(F.size("revenue_parts")).alias("_n"),
-        money_sum("total").alias("total"),
-        money_sum("day_income").alias("day_income"),
-        money_sum("month_income").alias("month_income"),
+    sums = parts.join(base, ["as_of", "_part"], "left").groupBy("as_of", "line_no", "line").agg(
+        F.max(F.size("revenue_parts")).alias("_n"), *[money_sum(m).alias(m) for m in measures]
     )
     # Cost-only lines carry no measures.
-    has_revenue = F.col("_n") > 0
-    measures = measures.select(
-        "as_of",
-        "line_no",
-        "line",
-        *[F.when(has_revenue, F.col(m)).cast(MONEY).alias(m) for m in ("total", "day_income", "month_income")],
-    )
-    out = measures.join(F.broadcast(_line_costs(catalog, costs)), "line_no", "left")
+    return sums.select("as_of", "line_no", "line", *[F.when(F.col("_n") > 0, F.col(m)).cast(MONEY).alias(m) for m in measures])
+
+
+def _report_dates(first: _dt.date, last: _dt.date) -> Column:
+    return F.explode(F.sequence(lit_date(first), lit_date(last), F.expr("interval 1 day")))
+
+
+def _with_ratios(lines: DataFrame, *more: str) -> DataFrame:
+    """The report's columns, average day and payback worked out, in report order."""
     avg_day = F.col("month_income").cast("double") / F.dayofmonth("as_of").cast("double")
     payback = F.when(
         (F.col("cost").isNotNull()) & (F.col("cost") != 0),
         F.coalesce(F.col("total"), F.lit(0)).cast("double") / F.col("cost").cast("double"),
     )
-    return out.select(
+    return lines.select(
         F.col("as_of").cast("date").alias("as_of"),
         F.col("line_no").cast("int").alias("line_no"),
         "line",
@@ -186,9 +172,65 @@ def payback_lines(
         "month_income",
         avg_day.alias("avg_day"),
         payback.alias("payback"),
+        *more,
     ).orderBy("as_of", "line_no")
 
 
+def payback_lines(
+    daily: DataFrame,
+    costs: DataFrame,
+    as_of_dates: list[_dt.date] | tuple[_dt.date, _dt.date],
+    month_scope: str = "month_of_year",
+) -> DataFrame:
+    """The eight report lines for each report date.
+
+    ``as_of_dates`` is ``[as_of]`` for one report, or ``(first, last)`` for a
+    daily series; the dates are generated inside the plan with ``sequence``.
+    """
+    first, last = as_of_dates if isinstance(as_of_dates, tuple) else (as_of_dates[0], as_of_dates[0])
+    catalog = _line_catalog(daily.sparkSession)
+    as_of, biz_date = F.col("as_of"), F.col("biz_date")
+    measures = {
+        "total": F.lit(True),
+        "day_income": biz_date == as_of,
+        "month_income": in_report_month(biz_date, as_of, month_scope),
+    }
+    lines = _line_measures(catalog, daily, _report_dates(first, last), measures)
+    return _with_ratios(lines.join(F.broadcast(_line_costs(catalog, costs)), "line_no", "left"))
+
+
+def booked_costs(bookings: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """(as_of, line_no, cost): what was booked for each line up to each report date, 0 where nothing was."""
+    booked = bookings.groupBy("line", "booked_on").agg(F.sum("cost").alias("cost"))
+    lines = _line_catalog(bookings.sparkSession).select("line_no", "line", _report_dates(first, last).alias("as_of"))
+    known = (F.col("b.line") == F.col("l.line")) & (F.col("b.booked_on") <= F.col("l.as_of"))
+    return lines.alias("l").join(F.broadcast(booked.alias("b")), known, "left").groupBy("as_of", "line_no").agg(money_sum("cost").alias("cost"))
+
+
+def payback_report_as_known(daily: DataFrame, costs: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """The report lines of each date from what was known then, and how far later loads moved their totals.
+
+    ``daily`` rows carry ``known_on``, the first report date that knows them;
+    rows without it are always known.  ``costs`` are those of each date.
+    ``total_now`` counts every row up to the report date, whenever it was
+    loaded, and ``restated`` is its difference from the total known then.
+    """
+    catalog = _line_catalog(daily.sparkSession)
+    as_of, biz_date = F.col("as_of"), F.col("biz_date")
+    undated = F.col("known_on").isNull()
+    known = undated | (F.col("known_on") <= as_of)
+    measures = {
+        "total": known,
+        "day_income": known & (biz_date == as_of),
+        "month_income": known & in_report_month(biz_date, as_of, "month_of_year"),
+        "total_now": undated | (biz_date <= as_of),
+    }
+    lines = _line_measures(catalog, daily, _report_dates(first, last), measures)
+    lines = lines.join(F.broadcast(_line_costs(catalog, costs)), ["as_of", "line_no"], "left")
+    restated = (F.col("total_now") - F.col("total")).cast(MONEY).alias("restated")
+    return _with_ratios(lines, "total_now", restated)
+
+
 def break_even_dates(
     daily: DataFrame,
     costs: DataFrame,

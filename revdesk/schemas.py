@@ -88,6 +88,44 @@ COHORT_COSTS = T.StructType(
     ]
 )
 
+COST_BOOKINGS = T.StructType(
+    [
+        T.StructField("booking_id", T.LongType()),
+        T.StructField("booked_on", T.DateType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("cost", T.DecimalType(18, 2)),
+    ]
+)
+
+ACCOUNT_MIGRATIONS = T.StructType(
+    [
+        T.StructField("migration_id", T.LongType()),
+        T.StructField("migrated_on", T.DateType()),
+        T.StructField("old_account_id", T.StringType()),
+        T.StructField("new_account_id", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+DEAL_PAYMENTS = T.StructType(
+    [
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("paid_on", T.DateType()),
+        T.StructField("payer", T.StringType()),
+        T.StructField("handle", T.StringType()),
+        T.StructField("amount", T.DecimalType(18, 2)),
+    ]
+)
+
+WORKBOOK_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "follower_daily": FOLLOWER_DAILY,
@@ -100,6 +138,10 @@ TABLES: dict[str, T.StructType] = {
     "ad_history_sheets": SHEET_ROWS,
     "report_costs": REPORT_COSTS,
     "cohort_costs": COHORT_COSTS,
+    "cost_bookings": COST_BOOKINGS,
+    "account_migrations": ACCOUNT_MIGRATIONS,
+    "deal_payments": DEAL_PAYMENTS,
+    "workbook_files": WORKBOOK_FILES,
 }
 
 # The four workbook folders and the label each carries in cell-level outputs.

@@ -73,6 +73,22 @@ class DeskTables:
     def report_costs(self) -> DataFrame:
         return self.read("report_costs")
 
+    @cached_property
+    def cost_bookings(self) -> DataFrame:
+        return self.read("cost_bookings")
+
+    @cached_property
+    def account_migrations(self) -> DataFrame:
+        return self.read("account_migrations")
+
+    @cached_property
+    def deal_payments(self) -> DataFrame:
+        return self.read("deal_payments")
+
+    @cached_property
+    def workbook_files(self) -> DataFrame:
+        return self.read("workbook_files")
+
     def all_sheets(self) -> DataFrame:
         """Rows of the four workbook folders, with a ``folder`` label."""
         parts = [
