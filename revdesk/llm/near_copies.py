@@ -27,11 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revdesk.operators.components import connected_components
+from revdesk.llm.blocks import deal_blocks, spanning_links
 from revdesk.llm.words import shingle_hashes, word_blocks
+from revdesk.operators.components import connected_components
 from revdesk.session import shared_dir
 
 SKETCH = 64
@@ -215,25 +216,9 @@ def _outside(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.select("hub", "id", "n", component.alias("component"), (component != F.coalesce("of_hub", "hub")).alias("outside"))
 
 
-def _blocks(members: DataFrame, load: Column, most: int) -> DataFrame:
-    """``members`` dealt over blocks (hub, row, column) in which each one outside its hub's group ``asks`` all others.
-
-    Each side of a block has a load of about ``most``.
-    """
-    sums = members.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(F.col("outside"), load)) / most).alias("rows"), F.ceil(F.sum(load) / most).alias("columns")
-    )
-    members = members.join(sums.where("rows > 0"), "hub")
-    cell = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
-    rows = members.where("outside").select("*", F.lit(True).alias("asks"), cell("rows").alias("row"), every("columns").alias("column"))
-    columns = members.select("*", F.lit(False).alias("asks"), every("rows").alias("row"), cell("columns").alias("column"))
-    return rows.unionByName(columns).drop("rows", "columns")
-
-
 def _close_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(hub, id, n, outside) of the members whose sketches come close to one of another group in their hub's lists."""
-    blocks = _blocks(members, F.lit(1), BLOCK_SETS).join(sets.select("id", "sketch"), "id")
+    blocks = deal_blocks(members, F.lit(1), BLOCK_SETS).join(sets.select("id", "sketch"), "id")
     id_type = sets.schema["id"].dataType.simpleString()
     schema = f"hub {id_type}, id {id_type}, n long, outside boolean"
     return blocks.groupBy("hub", "row", "column").applyInArrow(lambda block: _block_close(block, percent), schema).distinct()
@@ -242,7 +227,7 @@ def _close_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
 def _compare_blocks(near: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links between members outside a hub's group and all others of ``near``, as few as hold the groups together."""
     load = F.greatest("n", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
-    blocks = _blocks(near, load, BLOCK_SHINGLES).join(full, "id")
+    blocks = deal_blocks(near, load, BLOCK_SHINGLES).join(full, "id")
     id_type = full.schema["id"].dataType.simpleString()
     return blocks.groupBy("hub", "row", "column").applyInArrow(lambda block: _block_links(block, percent), f"a {id_type}, b {id_type}").distinct()
 
@@ -264,7 +249,7 @@ def _block_links(block: pa.Table, percent: int) -> pa.Table:
     """Links between the asking and the other sets of one block."""
     block = block.combine_chunks()
     row, column, n, common = _common(block, "shingles")
-    i, j = _forest(100 * common >= percent * (n[row][:, None] + n[column][None, :] - common))
+    i, j = spanning_links(100 * common >= percent * (n[row][:, None] + n[column][None, :] - common))
     ids = block.column("id")
     return pa.table({"a": ids.take(pa.array(row[i])), "b": ids.take(pa.array(column[j]))})
 
@@ -294,18 +279,3 @@ def _common(block: pa.Table, values: str) -> tuple[np.ndarray, np.ndarray, np.nd
             sides.append(matrix)
         common += sides[0] @ sides[1].T
     return row, column, n, common
-
-
-def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of as few links of the matrix as connect all that its links connect."""
-    sides, unseen, links = (linked, linked.T), (linked.any(1), linked.any(0)), []
-    for start in np.flatnonzero(unseen[0]):
-        todo = [(0, start)] if unseen[0][start] else []
-        unseen[0][start] = False
-        while todo:
-            side, at = todo.pop()
-            found = np.flatnonzero(sides[side][at] & unseen[1 - side])
-            unseen[1 - side][found] = False
-            links += [(x, at) if side else (at, x) for x in found]
-            todo += [(1 - side, x) for x in found]
-    return tuple(np.array(links, np.int64).reshape(-1, 2).T)

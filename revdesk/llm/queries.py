@@ -11,7 +11,9 @@ from revdesk.llm.mixing import mix_sources
 from revdesk.llm.near_copies import near_copies
 from revdesk.llm.personal_data import find_personal_data
 from revdesk.llm.quality_rules import quality_rules
+from revdesk.llm.simhash import simhash_groups
 from revdesk.llm.site_quality import site_quality
+from revdesk.llm.source_divergence import source_divergence
 from revdesk.llm.tokens import read_ranks
 from revdesk.llm.training_order import write_training_order
 from revdesk.llm.warc_packages import read_packages, write_packages
@@ -65,3 +67,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return find_leaks(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_divergence(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose fingerprints of three-word shingles differ in at most three bits."""
+    return simhash_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3)

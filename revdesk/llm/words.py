@@ -108,6 +108,34 @@ def word_blocks(texts: pa.Array, lower: bool, block_bytes: int = BLOCK_BYTES) ->
         yield Words(first, data, offsets, bounds, start, end, slice_hashes(data, start, end))
 
 
+def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """Parts of ``data`` as strings; they must ascend without overlapping."""
+    change = np.zeros(len(data) + 1, np.int8)
+    np.add.at(change, start, 1)
+    np.add.at(change, end, -1)
+    taken = data[np.cumsum(change[:-1], dtype=np.int8).astype(bool)]
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)).cast(pa.string())
+
+
+def select_words(block: Words, kept: np.ndarray) -> pa.Array:
+    """The ``kept`` words of each text of ``block``, joined by single spaces."""
+    words = np.flatnonzero(kept)
+    start, end = block.start[words], block.end[words]
+    # A text's last kept word has no space after it; the others have one in the data already.
+    text = np.searchsorted(block.bounds, words, "right")
+    more = np.zeros(len(words), bool)
+    more[:-1] = text[1:] == text[:-1]
+    change = np.zeros(len(block.data) + 2, np.int8)
+    np.add.at(change, start, 1)
+    np.add.at(change, end + more, -1)
+    taken = np.cumsum(change[:-2], dtype=np.int8).astype(bool)
+    offsets = np.concatenate([[0], np.cumsum(taken)])[block.offsets]
+    data = block.data[taken]
+    data[_IS_SPACE[data]] = 32
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` words of one text; a shorter text is one run, an empty one none."""
     if not len(words):
