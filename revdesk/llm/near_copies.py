@@ -37,8 +37,10 @@ from revdesk.session import shared_dir
 
 SKETCH = 64
 SHORT_LIST = 32
-BLOCK_SETS = 2_000
-BLOCK_SHINGLES = 400_000
+BLOCK_SETS = 1_000
+BLOCK_SHINGLES = 200_000
+#: Distinct values on the shared side of one product of incidence matrices.
+BLOCK_VALUES = 1_024
 BROADCAST_IDS = 1_000_000
 
 
@@ -107,6 +109,10 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(block.hash[a:b], words))
 
 
+def _set_key(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _list_array(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
     values = np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
@@ -118,7 +124,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[p
         n, keys, sketches = [], [], []
         for s in _sets(batch.column("text"), words):
             n.append(len(s))
-            keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
+            keys.append(_set_key(s))
             sketches.append(s[:SKETCH].copy())
         columns = [batch.column("id"), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), _list_array(sketches)]
         yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set_key", "sketch"])
@@ -128,8 +134,9 @@ def _set_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            columns = [part.column("id"), _list_array(list(_sets(part.column("text"), words)))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "shingles"])
+            sets = list(_sets(part.column("text"), words))
+            columns = [part.column("id"), pa.array(map(_set_key, sets), pa.binary()), _list_array(sets)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "set_key", "shingles"])
 
 
 def shared_values(percent: int) -> int:
@@ -183,29 +190,30 @@ def least_estimate(percent: int) -> float:
 
 
 def _estimate(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` that the union of their sketches does not rule out, with both set sizes."""
+    """``pairs`` that the union of their sketches does not rule out."""
     least = least_estimate(percent)
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"s_{c}"))
+    side = lambda c: sets.select(F.col("id").alias(c), F.col("sketch").alias(f"s_{c}"))
     near = pairs.join(side("a"), "a").join(side("b"), "b")
     near = near.withColumn("u", F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, SKETCH))
     both = F.array_intersect("u", F.array_intersect("s_a", "s_b"))
-    return near.where(F.size(both) >= least * F.size("u")).select("a", "b", "n_a", "n_b")
+    return near.where(F.size(both) >= least * F.size("u")).select("a", "b")
 
 
 def _compare(near: DataFrame, full: DataFrame) -> DataFrame:
-    """``near`` with the number of common shingles."""
+    """``near`` with both set sizes and the number of common shingles; an id with several texts is compared by each."""
     near = near.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("f_a")), "a")
     near = near.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("f_b")), "b")
-    return near.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("f_a", "f_b")).cast("long").alias("common"))
+    common = F.size(F.array_intersect("f_a", "f_b")).cast("long")
+    return near.select("a", "b", F.size("f_a").alias("n_a"), F.size("f_b").alias("n_b"), common.alias("common"))
 
 
 def _full_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) of the given documents, worked out from their texts again."""
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>"
+    """(id, shingles) of the given documents, worked out from their texts again; one row for each different text of an id."""
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, set_key binary, shingles array<long>"
     ids = ids.distinct().checkpoint()
     # Few ids are sent to the texts; many are joined by a shuffle.
     chosen = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
-    return chosen.mapInArrow(lambda batches: _set_batches(batches, words), schema).dropDuplicates(["id"]).checkpoint()
+    return chosen.mapInArrow(lambda batches: _set_batches(batches, words), schema).dropDuplicates(["id", "set_key"]).drop("set_key").checkpoint()
 
 
 def _outside(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -269,12 +277,12 @@ def _common(block: pa.Table, values: str) -> tuple[np.ndarray, np.ndarray, np.nd
     place = np.where(asks, np.cumsum(asks), np.cumsum(~asks)) - 1
     order = np.argsort(value, kind="stable")
     owner, value = owner[order], value[order]
-    for low in range(0, int(value.max(initial=-1)) + 1, 4096):
-        some = slice(*np.searchsorted(value, (low, low + 4096)))
+    for low in range(0, int(value.max(initial=-1)) + 1, BLOCK_VALUES):
+        some = slice(*np.searchsorted(value, (low, low + BLOCK_VALUES)))
         sides = []
         for is_side, size in ((asks, len(row)), (~asks, len(column))):
             own = is_side[owner[some]]
-            matrix = np.zeros((size, 4096), np.float32)
+            matrix = np.zeros((size, BLOCK_VALUES), np.float32)
             matrix[place[owner[some][own]], value[some][own] - low] = 1
             sides.append(matrix)
         common += sides[0] @ sides[1].T

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from revdesk.llm import boosting, leaks, mixing, tokens, training_order
+from revdesk.llm import boosting, leaks, mixing, tokens, training_order, warc_packages
 from revdesk.operators.components import connected_components
 from revdesk.llm.context_tree import score_texts
 from revdesk.llm.near_copies import drop_copies, near_copies
@@ -95,6 +95,14 @@ def test_copies_are_found_beside_a_longer_document_with_their_text(spark):
     assert {r[0]: tuple(r)[1:] for r in got} == _all_pairs(rows)
 
 
+def test_texts_of_one_id_link_their_copies(spark):
+    # Made-up texts: one document holds two texts under its id, of which others have copies.
+    one, two = " ".join(f"a{k}" for k in range(60)), " ".join(f"b{k}" for k in range(60))
+    rows = [(9, one), (9, f"{one} {two}"), (9, two), (1, f"{one} end"), (2, f"{two} end"), (3, f"{one} {two} end"), (4, "other text")]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, 3: 1, 4: 4, 9: 1}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     links = links.union(spark.createDataFrame([(500, 400), (400, 500), (7, 7), (None, 3)], "a long, b long"))
@@ -220,9 +228,26 @@ def test_training_order_round_trip(docs, spark, scratch):
     index = training_order.write_training_order(docs, f"{scratch}/order", ranks, sequence_tokens=64, shard_sequences=100)
     slots = sorted(r.slot for r in index.collect())
     assert slots == list(range(len(slots)))
-    stored = np.sort(np.concatenate(list(training_order.read_sequences(f"{scratch}/order", 0, len(slots), encoder.end, 64, 100))))
-    want = np.concatenate([encoder._encoding.encode_ordinary(t or "") for _, t, *_ in _documents()]).astype(int)
-    assert (stored[: len(want)] == np.sort(want)).all() and (stored[len(want) :] == encoder.end).all()
+    stored = list(training_order.read_sequences(f"{scratch}/order", 0, len(slots), encoder.end, 64, 100))
+    # Taken back from their slots, the sequences give every partition's texts word for word, padded at its end.
+    got = np.concatenate([stored[slot] for slot in training_order.permute(np.arange(len(slots)), len(slots), 1)])
+    want = []
+    for _, part in itertools.groupby(docs.select(F.spark_partition_id(), "text").collect(), lambda r: r[0]):
+        ids = [i for _, text in part for i in [*encoder._encoding.encode_ordinary(text or ""), encoder.end]]
+        want += ids + [encoder.end] * (-len(ids) % 64)
+    assert got.tolist() == want
+
+
+def test_more_pieces_than_the_encoder_keeps(monkeypatch):
+    monkeypatch.setattr(tokens, "_MOST_KEPT", 50)
+    encoder = tokens.Encoder(tokens.read_ranks())
+    texts = [" ".join(f"w{k % 37}x{k}" for k in range(at, at + 200)) for at in (0, 100, 0)]
+    # Every kind of white space between and after words.
+    spaces = [" ", "  ", "\n", "\r\n\t", "\u00a0", "\u3000 ", " \u2003", "\u2028", "\u1680 ", "\x1c", "\x85 "]
+    texts += [f"é{a}it's{b}日本{b}{a}end。{a}" for a in spaces for b in spaces]
+    for text in [*texts, *texts[-9:]]:
+        (_, ids, _), = encoder.blocks(pa.array([text]))
+        assert ids.tolist() == [*encoder._encoding.encode_ordinary(text), encoder.end]
 
 
 def test_separator_scan_joins_blocks(docs, spark, scratch):
@@ -238,6 +263,16 @@ def test_separator_scan_joins_blocks(docs, spark, scratch):
     assert [tuple(r)[1:] for r in rows] == [(0, 0, 1, True), (1, 2, 0, True), (2, 3, 2, False)]
 
 
+def test_many_small_index_rows_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/many")
+    np.arange(4000, dtype="<u2").tofile(f"{scratch}/many/a.bin")
+    got = document_lengths(spark, f"{scratch}/many", 3999, block_tokens=10)
+    assert [tuple(r)[1:] for r in got.collect()] == [(0, 0, 3999, True)]
+    monkeypatch.setattr(warc_packages, "TASK_BYTES", 2000)
+    write_packages(spark.range(300).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id AS string), 9) AS html"), f"{scratch}/packages").collect()
+    assert read_packages(spark, f"{scratch}/packages").rdd.getNumPartitions() > 8
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 3, 100, 4097):
         assert sorted(training_order.permute(np.arange(n), n, 9)) == list(range(n))
