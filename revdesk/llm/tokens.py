@@ -23,7 +23,7 @@ from revdesk.llm.words import distinct, is_space, slice_hashes, text_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-_MOST_KEPT = 1 << 20
+_MOST_KEPT = 1 << 21
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -39,34 +39,72 @@ class Encoder:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.end = max(table.values()) + 1
         self.dtype = id_type(self.end)
+        self._bytes = np.zeros(self.end, np.int64)
+        self._bytes[list(table.values())] = [len(token) for token in table]
         self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self._forget()
 
-    def _forget(self) -> None:
-        self._place: dict[int, tuple[int, int]] = {}
+    def _forget(self, room: int = _MOST_KEPT) -> None:
+        # Hash table of known pieces, by open addressing: key (0 is free), place in the pool and number of ids.
+        self._keys = np.zeros(2 * room, np.uint64)
+        self._from, self._length = np.zeros((2, 2 * room), np.int32)
+        self._known = 0
         self._pool = np.empty(1 << 16, self.dtype)
         self._used = 0
 
-    def _add(self, key: int, piece: bytes) -> tuple[int, int]:
-        ids = self._encoding.encode_ordinary(piece.decode("utf-8", "replace"))
-        while self._used + len(ids) > len(self._pool):
+    def _slots(self, keys: np.ndarray, wanted: int | None = None) -> np.ndarray:
+        """The table's slot of each distinct key, -1 if it has none; with ``wanted`` = 0, a free slot that is now the key's."""
+        slot, out = (keys % np.uint64(len(self._keys))).astype(np.int64), np.full(len(keys), -1)
+        todo = np.arange(len(keys))
+        while len(todo):
+            at = slot[todo]
+            if wanted == 0:
+                free = self._keys[at] == 0
+                self._keys[at[free]] = keys[todo[free]]
+            there = self._keys[at]
+            hit = there == keys[todo]
+            out[todo[hit]] = at[hit]
+            todo = todo[~hit & (there != 0)]
+            slot[todo] = (slot[todo] + 1) % len(self._keys)
+        return out
+
+    def _add(self, keys: np.ndarray, ids: np.ndarray, length: np.ndarray) -> None:
+        """Keep the ids of new pieces, ``length`` of them each."""
+        until = self._used + np.cumsum(length)
+        while until[-1] > len(self._pool):
             self._pool = np.concatenate([self._pool, np.empty_like(self._pool)])
-        self._pool[self._used : self._used + len(ids)] = ids
-        self._place[key] = place = (self._used, len(ids))
-        self._used += len(ids)
-        return place
+        self._pool[self._used : until[-1]] = ids
+        slots = self._slots(keys, wanted=0)
+        self._from[slots], self._length[slots] = until - length, length
+        self._used, self._known = int(until[-1]), self._known + len(keys)
+
+    def _encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> None:
+        """Encode new pieces: together where the text between them would be cut at the same places, else one by one."""
+        after = np.concatenate([np.zeros(3, np.uint8), data])
+        joins = is_space(data[start]) & ~is_space(data[end - 1]) & ~_may_end_space(after[end + 1], after[end])
+        together, alone = np.flatnonzero(joins), np.flatnonzero(~joins)
+        for some in np.array_split(together, 1 + len(together) // 4096) if len(together) else []:
+            pieces = [data[a:b].tobytes() for a, b in zip(start[some].tolist(), end[some].tolist())]
+            ids = np.array(self._encoding.encode_ordinary(b"".join(pieces).decode()), self.dtype)
+            last = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(end[some] - start[some]))
+            self._add(keys[some], ids, np.diff(last, prepend=-1))
+        for i in alone.tolist():
+            ids = self._encoding.encode_ordinary(data[start[i] : end[i]].tobytes().decode())
+            self._add(keys[i : i + 1], np.array(ids, self.dtype), np.array([len(ids)]))
 
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start of every piece of a block, and where the pool keeps its ids and how many they are."""
-        if len(self._place) > _MOST_KEPT or self._used > 8 * _MOST_KEPT:
-            self._forget()
         start = _cuts(data, offsets)
         end = np.append(start[1:], len(data))
-        keys, example, at = distinct(slice_hashes(data, start, end))
-        whole, place = data.tobytes(), self._place
-        found = [place.get(k) or self._add(k, whole[a:b]) for k, a, b in zip(keys.tolist(), start[example].tolist(), end[example].tolist())]
-        from_, length = np.array(found, np.int64).reshape(-1, 2).T
-        return start, from_[at], length[at]
+        keys, example, at = distinct(np.maximum(slice_hashes(data, start, end), np.uint64(1)))
+        if self._known + len(keys) > _MOST_KEPT or self._used > 8 * _MOST_KEPT:
+            self._forget(max(_MOST_KEPT, len(keys)))
+        slots = self._slots(keys)
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            self._encode(data, start[example[new]], end[example[new]], keys[new])
+            slots[new] = self._slots(keys[new])
+        return start, self._from[slots[at]].astype(np.int64), self._length[slots[at]].astype(np.int64)
 
     def count(self, texts: pa.Array) -> int:
         """Number of ids that ``blocks`` gives, end ids included."""
@@ -93,13 +131,16 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     space = is_space(data)
     before = np.concatenate([np.zeros(3, np.uint8), data])
-    two, three = before[1:-2], before[:-3]
-    wide = (two == 0xC2) | (three == 0xE1) | ((three == 0xE2) & (two <= 0x81)) | ((three == 0xE3) & (two == 0x80))
-    cut = space & ~np.concatenate([[True], space[:-1]])[: len(space)] & ~wide
+    cut = space & ~np.concatenate([[True], space[:-1]])[: len(space)] & ~_may_end_space(before[1:-2], before[:-3])
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
 
+def _may_end_space(two: np.ndarray, three: np.ndarray) -> np.ndarray:
+    """Whether a place may follow a white space character beyond ASCII, by the bytes two and three places before it."""
+    return (two == 0xC2) | (three == 0xE1) | ((three == 0xE2) & (two <= 0x81)) | ((three == 0xE3) & (two == 0x80))
+
+
 def id_type(largest: int) -> np.dtype:
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
