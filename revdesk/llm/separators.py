@@ -20,6 +20,8 @@ from revdesk.llm.files import list_files, read_range
 from revdesk.session import shared_dir
 
 BLOCK_TOKENS = 4 << 20
+#: Blocks that one task reads, one after the other.
+TASK_BLOCKS = 8
 
 
 def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: int = 2, suffix: str = ".bin", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -28,7 +30,8 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: in
     ``document`` counts from 0 in each file and ``start`` is a token position.
     Two end ids in a row hold an empty document between them.  Tokens after the
     last end id are one more document, with ``closed`` false.  An empty file has
-    no documents; a file that is no whole number of ids is an error.
+    no documents, nor has an empty folder; a file that is no whole number of ids
+    is an error.  Null texts are written as empty documents.
     """
     shared_dir(spark)
     files = list_files(folder, suffix)
@@ -44,11 +47,17 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: in
                 yield pa.RecordBatch.from_pylist([block | {"ends": np.flatnonzero(ids == end_id) + block["at"]}], schema)
 
     schema = pa.schema({"file": pa.string(), "n": pa.int64(), "at": pa.int64(), "ends": pa.list_(pa.int64())})
-    found = blocks.repartition("file", "at").mapInArrow(scan, "file string, n long, at long, ends array<long>").checkpoint()
+    # The rows are tiny but stand for whole blocks, so Spark's own sizes would put them all into one task.
+    n_blocks = sum(-(-(size // id_bytes) // block_tokens) for _, size in files)
+    found = blocks.repartition(max(1, -(-n_blocks // TASK_BLOCKS)), "file", "at").mapInArrow(scan, "file string, n long, at long, ends array<long>").checkpoint()
 
+    # Only a count and a place of each block go through the running sums, which take a whole file into one task.
     earlier = W.partitionBy("file").orderBy("at").rowsBetween(W.unboundedPreceding, -1)
-    found = found.withColumn("before", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
-    found = found.withColumn("last", F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)))
+    summary = found.select("file", "at", F.size("ends").alias("count"), F.array_max("ends").alias("end"))
+    summary = summary.select(
+        "file", "at", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"), F.coalesce(F.max("end").over(earlier), F.lit(-1)).alias("last")
+    )
+    found = found.join(summary, ["file", "at"])
     is_last = F.col("at") + block_tokens >= F.col("n")
     open_end = is_last & (F.coalesce(F.array_max("ends"), F.col("last")) < F.col("n") - 1)
     found = found.withColumn("all", F.when(open_end, F.concat("ends", F.array("n"))).otherwise(F.col("ends")))

@@ -86,7 +86,9 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def linked_prints(prints: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect all at most ``MAX_BITS`` bits apart."""
-    keys = prints.select("print").mapInArrow(_key_batches, "key long, print long, stored boolean")
+    # A print is small but has about a hundred keys, so the number of tasks isn't left to its size.
+    n_tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = prints.select("print").repartition(n_tasks, "print").mapInArrow(_key_batches, "key long, print long, stored boolean")
     stored = keys.where("stored").select("key", F.col("print").alias("a")).checkpoint()
     sizes = stored.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("a").alias("a"))
     long = sizes.where(F.col("size") > short_list).select("key", "a", F.lit(True).alias("long"))

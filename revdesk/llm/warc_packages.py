@@ -23,9 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revdesk.llm.files import list_files, locate, new_file, read_range
+from revdesk.session import shared_dir
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 4 << 20
+#: Bytes of packages that one task reads, and indexes.
+TASK_BYTES = 32 << 20
+TASK_INDEXES = 16
 _RECORD = "urn:x-page:"
 
 
@@ -38,16 +42,20 @@ def write_packages(
     least ``least_bytes`` bytes, the one with the smallest id is a response
     record and the others are revisits that name it and carry no payload; rows
     that repeat that id are responses too.  Smaller payloads are all responses.
+    A body of any length is one record; an empty table writes packages without
+    records or none.
     """
     body = F.coalesce(F.col(body_col).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), body.alias("body"))
     rows = rows.withColumn("key", F.unhex(F.sha2("body", 256)))
-    long = F.octet_length("body") >= least_bytes
-    first = rows.where(long).groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Only payloads that occur again have a partner here.
-    rows = rows.join(first.select("key", "first"), "key", "left")
-    revisits = long & F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
-    rows = rows.select(F.col("id").cast("string").alias("id"), "url", "body", F.when(revisits, F.col("first").cast("string")).alias("first"))
+    # Equal payloads meet as hashes; the bodies then join by their own ids, so copies of a common page stay spread out.
+    shared_dir(pages.sparkSession)
+    keys = rows.where(F.octet_length("body") >= least_bytes).select("id", "key").distinct().checkpoint()
+    first = keys.groupBy("key").agg(F.min("id").alias("first"))
+    revisits = keys.join(first, "key").where(F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first")))
+    revisits = revisits.select(F.col("id").alias("of"), F.col("key").alias("of_key"), "first")
+    rows = rows.join(revisits, F.col("id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("of_key")), "left")
+    rows = rows.select(F.col("id").cast("string").alias("id"), "url", "body", F.col("first").cast("string").alias("first"))
     stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +101,13 @@ def read_packages(spark: SparkSession, folder: str, suffix: str = ".wacz") -> Da
     payload does not match its digest stops the job.  An empty folder gives no
     rows.
     """
-    files = spark.createDataFrame([(uri,) for uri, _ in list_files(folder, suffix)], "file string")
-    ranges = files.repartition("file").mapInArrow(_ranges, "file string, start long, lengths array<long>")
+    found = list_files(folder, suffix)
+    files = spark.createDataFrame([(uri,) for uri, _ in found], "file string")
+    # The rows are tiny but stand for many bytes each, so the numbers of tasks follow from the files.
+    ranges = files.repartition(max(1, -(-len(found) // TASK_INDEXES)), "file").mapInArrow(_ranges, "file string, start long, lengths array<long>")
     schema = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary, file string, offset long"
-    return ranges.repartition("file", "start").mapInArrow(_read_ranges, schema)
+    n_tasks = max(1, -(-sum(size for _, size in found) // TASK_BYTES))
+    return ranges.repartition(n_tasks, "file", "start").mapInArrow(_read_ranges, schema)
 
 
 def member_start(uri: str, name: str) -> tuple[int, int]:
