@@ -3,9 +3,9 @@
 Every source gets a target number of words.  Its documents are spread over
 shards of bounded size; highest-quotient apportionment (Sainte-Lague) hands
 whole blocks to the shards, and each shard takes its blocks from a seeded
-order of its documents, a second time around once all are taken.  Shards that
-are due only a few blocks share single words instead, so that a small source
-is neither left out nor rounded up.
+order of its documents, a second time around once all are taken.  The smallest
+shard's target sets the size of the blocks, so that a small source is neither
+left out nor rounded up.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from revdesk.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
-FEW_BLOCKS = 8
+#: Blocks that the smallest shard is due at least, unless they would be shorter than a word.
+LEAST_BLOCKS = 8
 SHARD_WORDS = 500_000
 
 
@@ -40,10 +41,9 @@ def mix_sources(
     last, weigh ``weights``, repeating, and share ``percent`` per cent of all
     words; no target exceeds ``most`` times its source, nor what is taken of a
     document ``most`` times its size.  A source's taken words differ from its
-    target by about one block per shard, or one word where the target is below
-    ``FEW_BLOCKS`` blocks.  Equal inputs give
-    equal results whatever the order of rows.  A source without words has
-    target 0.
+    target by about one block per shard; a block has ``block_words`` words at
+    most, and an eighth of the smallest shard's target.  Equal inputs give equal
+    results whatever the order of rows.  A source without words has target 0.
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(
@@ -57,15 +57,14 @@ def mix_sources(
     shards = F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(1))
     rows = rows.withColumn("order", F.xxhash64("id", F.lit(seed))).withColumn("shard", F.pmod(F.xxhash64("order"), shards))
     sizes = rows.groupBy("place", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
-    sizes = sizes.where("shard_size > 0").withColumn("weight", F.col("target") * F.col("shard_size") / F.col("source_size"))
-    few = F.col("weight") < FEW_BLOCKS * block_words
-    sizes = sizes.withColumn("block", F.when(few, 1).otherwise(block_words))
-    sizes = sizes.withColumn("limit", F.ceil(most * F.col("shard_size") / F.col("block"))).checkpoint()
-    quotas = apportion(sizes.where(few), ["place", "shard"], 1, "limit").unionByName(apportion(sizes.where(~few), ["place", "shard"], block_words, "limit"))
-    quotas = sizes.select("place", "shard", "shard_size", "block").join(quotas, ["place", "shard"])
+    sizes = sizes.where("shard_size > 0").withColumn("weight", F.col("target") * F.col("shard_size") / F.col("source_size")).checkpoint()
+    smallest = sizes.agg(F.min("weight")).first()[0] or 0
+    block = max(1, min(block_words, int(smallest / LEAST_BLOCKS)))
+    quotas = apportion(sizes.withColumn("limit", F.ceil(most * F.col("shard_size") / block)), ["place", "shard"], block, "limit")
+    quotas = sizes.select("place", "shard", "shard_size").join(quotas, ["place", "shard"])
 
     # The words of `quota` blocks: all of the shard's words `rounds` times, then the first ones of the seeded order.
-    due = F.least(F.col("quota") * F.col("block"), most * F.col("shard_size"))
+    due = F.least(F.col("quota") * block, most * F.col("shard_size"))
     quotas = quotas.select("place", "shard", F.floor(due / F.col("shard_size")).alias("rounds"), (due % F.col("shard_size")).alias("more"))
     before = F.sum("size").over(W.partitionBy("place", "shard").orderBy("order", "id", "size").rowsBetween(W.unboundedPreceding, -1))
     out = rows.withColumn("before", F.coalesce(before, F.lit(0))).join(quotas, ["place", "shard"], "left")
@@ -140,6 +139,6 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", seed: int = 17, **options)
     mixed = mix_sources(docs, id_col=id_col, seed=seed, **options)
     draw = F.pmod(F.xxhash64(F.lit("copies"), id_col, F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + draw)).cast("int")
-    copies = mixed.groupBy(F.col(id_col).alias("_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0")
-    rows = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))
+    copies = mixed.groupBy(F.col(id_col).alias("of")).agg(F.max(copies).alias("copies")).where("copies > 0")
+    copies = copies.select("of", F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.join(copies, docs[id_col].eqNullSafe(copies["of"])).select(*(docs[c] for c in docs.columns))

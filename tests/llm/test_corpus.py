@@ -238,6 +238,33 @@ def test_training_order_round_trip(docs, spark, scratch):
     assert got.tolist() == want
 
 
+def test_leaks_with_many_replaced_words_and_short_items(spark):
+    # Made-up words; the sixth column's name is one that the search uses inside.
+    rng = random.Random(6)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    items = {i: rng.choices(vocabulary, k=40) for i in range(200)}
+    rows = []
+    for i, words in items.items():
+        changed = [rng.choice(vocabulary) if rng.random() < 0.3 else w for w in words]
+        rows.append((i, " ".join(rng.choices(vocabulary, k=rng.randrange(50)) + changed + rng.choices(vocabulary, k=20)), i))
+    rows += [(1000 + k, " ".join(rng.choices(vocabulary, k=200)), k) for k in range(100)]
+    rows += [(2000, "so What is the answer here", 0), (2001, "what is the", 0), (2002, "what is the answers here", 0), (2003, "x " * 50_000 + "what is the answer here", 0), (None, "what is the answer here", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, of long")
+    bench = [(i, " ".join(w)) for i, w in items.items()] + [(500, "What is the answer here?"), (501, "is the"), (502, None)]
+    bench = spark.createDataFrame(bench, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, bench).collect()}
+    assert sum((i, i) in found for i in items) >= 0.95 * len(items)
+    assert found - {(i, i) for i in items} == {(2000, 500), (2003, 500), (None, 500)}
+    kept = leaks.drop_leaks(docs, bench)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {2001, 2002, *range(1000, 1100)}
+
+
+def test_mix_keeps_columns_with_any_name(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "repeat('word ', 20) AS text", "'s' AS source", "id AS _id", "id AS of", "id AS copies")
+    taken = mixing.take_mix(docs)
+    assert taken.columns == docs.columns and 60 <= taken.count() <= 90
+
+
 def test_more_pieces_than_the_encoder_keeps(monkeypatch):
     monkeypatch.setattr(tokens, "_MOST_KEPT", 50)
     encoder = tokens.Encoder(tokens.read_ranks())
