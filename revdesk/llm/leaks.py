@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revdesk.session import shared_dir
+
 #: Word offsets within a window that each mask compares.
 MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 5, 7), (1, 2, 4, 5, 6))
 WINDOW = 8
@@ -33,6 +35,7 @@ def find_leaks(
     texts.  Texts of any length are searched whole.  Rows that repeat an id are
     one document, and rows that repeat an item id one item.
     """
+    shared_dir(docs.sparkSession)
     items = benchmark.select(F.col(item_col).alias("item"), _words(text_col).alias("item_text"))
     items = items.where(F.size("item_text") >= SHORTEST).distinct()
     size = F.size("item_text")
@@ -41,11 +44,13 @@ def find_leaks(
     # Short items have masks of all their words, for the lengths that occur.
     masks = [*MASKS, *(tuple(range(n)) for n in lengths)]
     wanted = F.when(size >= WINDOW, F.lit(-1)).otherwise(size)
-    seeds = items.select("item", wanted.alias("wanted"), _windows("item_text")).select("item", "wanted", F.col("pos").alias("at"), F.posexplode(F.array(*_hashes(masks))).alias("mask", "hash"))
+    seeds = items.select("item", wanted.alias("wanted"), _padded(F.col("item_text")).alias("words")).select("item", "wanted", _windows("words"))
+    seeds = seeds.select("item", "wanted", F.col("pos").alias("at"), F.posexplode(F.array(*_hashes(masks))).alias("mask", "hash"))
     kind = F.element_at(F.array(*(F.lit(-1) for _ in MASKS), *map(F.lit, lengths)), F.col("mask") + 1)
     seeds = seeds.where((F.col("wanted") == kind) & ((kind < 0) | (F.col("at") == 0))).select("item", "at", "hash").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = texts.select("id", _windows(_words("text"))).select("id", "pos", F.explode(F.array(*_hashes(masks))).alias("hash"))
+    # The words have a projection of their own, so that each text is cut into words once.
+    found = texts.select("id", _padded(_words("text")).alias("words")).select("id", _windows("words")).select("id", "pos", F.explode(F.array(*_hashes(masks))).alias("hash"))
 
     # A part of the benchmark has about part_words words, which bounds what is broadcast; a larger benchmark takes more passes.
     hits = None
@@ -54,8 +59,11 @@ def find_leaks(
         joined = found.join(F.broadcast(own), "hash").select(F.col("id").alias("in"), "item", (F.col("pos") - F.col("at")).alias("shift"))
         hits = joined if hits is None else hits.unionByName(joined)
 
-    # Only documents with hits are cut into words again.
-    placed = hits.distinct().join(texts, F.col("in").eqNullSafe(F.col("id"))).select("id", "item", "shift", _words("text").alias("words")).join(items, "item")
+    # Only documents with hits are cut into words again, once each.
+    hits = hits.distinct().checkpoint()
+    hit = hits.select("in").distinct()
+    again = texts.join(hit, texts["id"].eqNullSafe(hit["in"]), "left_semi").select("id", _words("text").alias("words"))
+    placed = again.join(hits, F.col("id").eqNullSafe(F.col("in"))).join(items, "item")
     own = F.slice("item_text", 1 + F.greatest(F.lit(0), -F.col("shift")), size)
     there = F.slice("words", 1 + F.greatest(F.lit(0), F.col("shift")), size)
     equal = F.size(F.filter(F.zip_with(own, there, lambda a, b: a == b), lambda x: x))
@@ -79,10 +87,14 @@ def _words(text_col: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), F.lit(_WORD), F.lit(0))
 
 
-def _windows(words: str | Column) -> Column:
-    """(pos, w): every window as a row of its words, from shifted copies of the array; blanks follow the last words."""
-    padded = F.concat(words, F.array_repeat(F.lit(""), WINDOW - SHORTEST))
-    shifted = [F.slice(padded, i + 1, F.greatest(F.size(padded) - WINDOW + 1, F.lit(0))).alias(f"w{i}") for i in range(WINDOW)]
+def _padded(words: Column) -> Column:
+    """``words`` with blanks after them, so that the last few of them have a window too."""
+    return F.concat(words, F.array_repeat(F.lit(""), WINDOW - SHORTEST))
+
+
+def _windows(words: str) -> Column:
+    """(pos, w): every window as a row of its words, from shifted copies of the array."""
+    shifted = [F.slice(words, i + 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(0))).alias(f"w{i}") for i in range(WINDOW)]
     return F.posexplode(F.arrays_zip(*shifted)).alias("pos", "w")
 
 

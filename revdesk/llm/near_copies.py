@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revdesk.llm.blocks import deal_blocks, spanning_links
-from revdesk.llm.words import shingle_hashes, word_blocks
+from revdesk.llm.words import send_short_batches, shingle_hashes, word_blocks
 from revdesk.operators.components import connected_components
 from revdesk.session import shared_dir
 
@@ -58,6 +58,7 @@ def near_copies(
     no component.
     """
     shared_dir(docs.sparkSession)
+    send_short_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = texts.mapInArrow(

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revdesk.llm.words import distinct, mix, select_words, word_blocks
+from revdesk.llm.words import distinct, mix, select_words, send_short_batches, word_blocks
 
 MIN_WORDS = 24
 MIN_PERIODS = 3
@@ -44,6 +44,7 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     empty texts have no runs and collapse to an empty text; rows that repeat an
     id each give a row.
     """
+    send_short_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, runs array<struct<start: long, length: long, period: long>>, collapsed string"
     return texts.mapInArrow(_run_batches, schema).withColumnRenamed("id", id_col)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revdesk.llm.boosting import Trees, fit_trees, score_trees
-from revdesk.llm.words import Words, mix, shingle_hashes, slice_hashes, word_blocks
+from revdesk.llm.words import Words, mix, send_short_batches, shingle_hashes, slice_hashes, word_blocks
 
 SAMPLE_ROWS = 20_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -73,6 +73,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample_rows: int) -> Trees:
     """Trees fitted on the labelled documents with the smallest hashed ids, ``sample_rows`` at most."""
+    send_short_batches(docs.sparkSession)
     marks = labels.select(F.col(id_col).alias("id"), F.col("quality").alias("y")).where("id IS NOT NULL AND y IN (0, 1)")
     marks = marks.groupBy("id").agg(F.max("y").alias("y")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

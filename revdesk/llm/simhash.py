@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revdesk.llm.blocks import deal_blocks, spanning_links
-from revdesk.llm.words import Words, word_blocks
+from revdesk.llm.words import Words, send_short_batches, word_blocks
 from revdesk.operators.components import connected_components
 from revdesk.session import shared_dir
 
@@ -65,6 +65,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows with a null id have no component and link nothing.
     """
     shared_dir(docs.sparkSession)
+    send_short_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     prints = texts.mapInArrow(lambda batches: _print_batches(batches, words), f"id {id_type}, print long").checkpoint()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revdesk.llm.words import slices, text_blocks
+from revdesk.llm.words import send_short_batches, slices, text_blocks
 from revdesk.session import shared_dir
 
 MIN_DOCUMENTS = 10
@@ -58,6 +58,7 @@ def source_divergence(
     empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
+    send_short_batches(docs.sparkSession)
     filled = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))]
     texts = docs.select(*filled)
     # A source's place among those of its language, from 0.

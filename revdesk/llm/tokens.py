@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revdesk.llm.files import new_file
-from revdesk.llm.words import distinct, is_space, slice_hashes, text_blocks
+from revdesk.llm.words import distinct, is_space, send_short_batches, slice_hashes, text_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -161,6 +161,7 @@ def write_token_files(docs: DataFrame, folder: str, ranks: bytes, text_col: str
 
     One file per partition, little-endian, without header or index.
     """
+    send_short_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from revdesk.llm.files import new_file, read_range
 from revdesk.llm.tokens import encoder, id_type
-from revdesk.llm.words import mix
+from revdesk.llm.words import mix, send_short_batches
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8192
@@ -60,6 +60,7 @@ def write_training_order(
     of sequences, so it must give equal rows in equal partitions both times, as
     tables in files do; a difference stops the job.
     """
+    send_short_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 

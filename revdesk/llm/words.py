@@ -13,9 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 19
 
+_BATCH_ROWS, _USUAL_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -41,6 +44,15 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
+def send_short_batches(spark: SparkSession) -> None:
+    """Let fewer rows go to Python at once: whole texts are long rows, and both sides hold a batch in memory.
+
+    A number that the session was given is kept.
+    """
+    if spark.conf.get(_BATCH_ROWS) == _USUAL_ROWS:
+        spark.conf.set(_BATCH_ROWS, "1000")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all 64-bit values, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
