@@ -7,10 +7,11 @@ table exactly once, also after a restart.
 
 ``ingest_folder`` works on sheet rows that already arrive as Parquet files.
 Sheet rows arrive per workbook.  Every micro-batch drops files whose name is
-already recorded for its folder by an earlier batch, keeps one copy of
-workbooks that landed twice, turns the rest into the cell table, and records their names.  A batch writes its cells and its file
-names under its own batch id with overwrite, so a batch replayed after a stop
-replaces its own output instead of adding to it.
+already recorded for its folder by an earlier batch, keeps the first of the
+files that landed under one name, turns the rest into the cell table, and
+records their names.  A batch writes its cells and its file names under its own
+batch id with overwrite, so a batch replayed after a stop replaces its own
+output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, folder: str
     if seen is not None:
         earlier = seen.filter(F.col("batch") < epoch).select("file_name")
         new = batch.join(earlier, "file_name", "left_anti")
-    # Copies of one workbook that land together agree in these columns.
-    new = new.dropDuplicates(["file_name", "sheet_name", "row_index"]).withColumn("folder", F.lit(folder))
+    # Of workbooks that landed under one name, the first counts, whole; their rows are never mixed.
+    first = new.groupBy("file_name").agg(F.min("landed").alias("landed"))
+    new = new.join(first, ["file_name", "landed"], "left_semi").drop("landed").withColumn("folder", F.lit(folder))
     cells = workbook_cells(new).drop("folder")
     cells.write.mode("overwrite").parquet(f"{cells_path}/folder={folder}/batch={epoch}")
     new.select("file_name").distinct().write.mode("overwrite").parquet(f"{files_path}/folder={folder}/batch={epoch}")
@@ -52,7 +54,8 @@ def ingest_folder(
     glob: str | None = None,
 ):
     """Run the ingest stream of one folder until everything available is processed."""
-    stream = table_stream(spark, source, table, max_files, glob)
+    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    stream = table_stream(spark, source, table, max_files, glob).select("*", landed.alias("landed"))
     return run_available(
         stream,
         lambda df, epoch: _ingest_batch(spark, df, epoch, folder, cells_path, files_path),

@@ -150,3 +150,17 @@ def test_a_stop_between_write_and_commit_loses_nothing(spark, sf001, scratch, mo
     SC.curate_follower_batch(rows, target)
     SC.curate_follower_batch(rows, f"{scratch}/whole")
     assert spark_rows(read_current(spark, target)) == spark_rows(read_current(spark, f"{scratch}/whole"))
+
+
+def test_two_versions_of_a_workbook_in_one_batch_leave_the_first(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/deal_sheets.parquet")
+    rows = rows.where(F.col("file_name") == rows.agg(F.min("file_name")).first()[0])
+    os.mkdir(f"{scratch}/landing")
+    for version, part in (("first", rows.where("row_index % 3 != 0")), ("second", rows)):
+        part.coalesce(1).write.parquet(f"{scratch}/{version}")
+        file = next(f for f in os.listdir(f"{scratch}/{version}") if f.endswith(".parquet"))
+        os.rename(f"{scratch}/{version}/{file}", f"{scratch}/landing/{version}.parquet")
+        os.utime(f"{scratch}/landing/{version}.parquet", (1e9 + len(version), 1e9 + len(version)))
+    SW.ingest_folder(spark, f"{scratch}/landing", "deals", "deal_sheets", f"{scratch}/cells", f"{scratch}/files", f"{scratch}/checkpoint", glob="*.parquet")
+    want = workbook_cells(rows.where("row_index % 3 != 0").withColumn("folder", F.lit("deals"))).select(*SW.CELL_COLUMNS)
+    assert sorted(map(str, SW.read_cells(spark, f"{scratch}/cells").collect())) == sorted(map(str, want.collect()))
