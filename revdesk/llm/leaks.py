@@ -21,6 +21,7 @@ WINDOW = 8
 #: Items of fewer words are everyday phrases.
 SHORTEST = 4
 PART_WORDS = 500_000
+BROADCAST_HITS = 1_000_000
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -62,6 +63,8 @@ def find_leaks(
     # Only documents with hits are cut into words again, once each.
     hits = hits.distinct().checkpoint()
     hit = hits.select("in").distinct()
+    # Few ids are sent to the texts; many are joined by a shuffle.
+    hit = F.broadcast(hit) if hits.count() <= BROADCAST_HITS else hit
     again = texts.join(hit, texts["id"].eqNullSafe(hit["in"]), "left_semi").select("id", _words("text").alias("words"))
     placed = again.join(hits, F.col("id").eqNullSafe(F.col("in"))).join(items, "item")
     own = F.slice("item_text", 1 + F.greatest(F.lit(0), -F.col("shift")), size)
