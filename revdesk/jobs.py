@@ -34,6 +34,7 @@ from revdesk.session import run_dir, shared_dir
 from revdesk.sources import sinks
 from revdesk.sources.jdbc import read_jdbc_increment
 from revdesk.sources.tables import DeskTables
+from revdesk.sources.workbook_cells import import_workbook_files
 from revdesk.streaming import curated as SC
 from revdesk.streaming import notices as SN
 from revdesk.streaming import payback as SP
@@ -56,6 +57,11 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.workbook_cells(_t(spark, data_dir).all_sheets())
 
 
+def workbook_file_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Cells of the workbooks that arrive as raw files, stored by folder; unreadable files are set aside by name."""
+    return import_workbook_files(_t(spark, data_dir).workbook_files, target or run_dir(spark, "workbook-files"))
+
+
 def normalize_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired date and date-cell kind of every dated sheet row."""
     return W.normalize_dates(_t(spark, data_dir).all_sheets())
