@@ -65,11 +65,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_parquet_or_none(spark: SparkSession, path: str, schema=None):
+def read_parquet_or_none(spark: SparkSession, path: str, schema=None, **options):
     """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
     from pyspark.errors import AnalysisException
 
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+    reader = spark.read.options(**options)
+    reader = reader.schema(schema) if schema is not None else reader
     try:
         df = reader.parquet(path)
         if schema is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import duck_connection, duck_rows, spark_rows
 from revdesk import jobs
-from revdesk.operators.merge import read_current
+from revdesk.operators.merge import KEEP_COMMITS, read_current, upsert_latest
 from revdesk.plans import workbooks as W
 from revdesk.plans.duckdb_sql import AD_INCOME_DAILY, AD_LATEST, FOLLOWER_LATEST, UPGRADE_NOTICES
 from revdesk.session import read_parquet_or_none
@@ -59,6 +59,26 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     assert spark_rows(read_current(spark, target)) == first
 
 
+def test_replaced_versions_go_once_their_readers_are_done(spark, scratch):
+    target = f"{scratch}/curated"
+
+    def upsert(at, days):
+        rows = spark.range(days).selectExpr("1 AS k", "date_add(DATE'2019-01-01', CAST(id AS int)) AS day", f"{at} AS v", f"{at} AS at")
+        upsert_latest(rows.selectExpr("k", "day", "v", "at"), target, ["k", "day"], "at", ["v"], "day")
+
+    upsert(0, 3)
+    for at in range(1, KEEP_COMMITS):
+        upsert(at, 2)
+    reader = read_current(spark, target)
+    for at in range(KEEP_COMMITS, 3 * KEEP_COMMITS):
+        if at == 2 * KEEP_COMMITS - 1:
+            assert sorted(r.v for r in reader.collect()) == [0, KEEP_COMMITS - 1, KEEP_COMMITS - 1]
+        upsert(at, 2)
+    assert sorted(r.v for r in read_current(spark, target).collect()) == [0, 3 * KEEP_COMMITS - 1, 3 * KEEP_COMMITS - 1]
+    # The first version still holds the third day.
+    assert len(os.listdir(f"{target}/versions")) <= KEEP_COMMITS + 2
+
+
 def test_follower_stream_matches_latest(spark, con, scratch):
     land = f"{scratch}/land"
     _land(con, "follower_daily", land, 3, [0, 1, 2])
