@@ -30,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revdesk.llm.words import distinct, is_space, slices, word_blocks
-from revdesk.session import shared_dir
+from revdesk.llm.words import distinct, is_space, send_short_batches, slices, word_blocks
+from revdesk.session import run_dir
 
 FREQUENT = 1 << 20
 END_OF_TEXT = 0xFF
@@ -54,13 +54,20 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
     token alone.  A row for which ``is_training`` is null is learned from.
     Repeated rows are scored, and learned from, as often as they occur.
     """
-    shared_dir(docs.sparkSession)
     spark = docs.sparkSession
+    send_short_batches(spark)
+    folder = run_dir(spark, "language-scores")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     train = F.coalesce(is_training, F.lit(True))
     texts = docs.select(F.col(id_col).alias("id"), train.alias("train"), F.col(text_col).cast("string").alias("text"))
 
     gathered = texts.select("train", "text").mapInArrow(_gather, "kind int, key long, n long, trained long, word string")
-    gathered = gathered.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"), F.any_value("word").alias("word")).checkpoint()
+    gathered = gathered.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"), F.any_value("word").alias("word"))
+    gathered = stored(gathered, "counts")
     tokens = gathered.where("kind = 0").select("key", "n", "trained", "word")
     n_all, n_train, known, n_bytes = tokens.agg(
         F.coalesce(F.sum("n"), F.lit(0)),
@@ -70,7 +77,7 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
     ).first()
     log_total = float(np.log10(n_train + 0.5 * (known + 1)))
     table, short = _byte_model(gathered.where("kind = 1"))
-    tokens = _code_words(tokens, n_bytes, short).checkpoint()
+    tokens = stored(_code_words(tokens, n_bytes, short), "tokens")
     is_frequent = F.col("n") * FREQUENT >= n_all
     frequent = tokens.where(is_frequent).select("key", "trained", "code").toPandas().sort_values("key")
     model = spark.sparkContext.broadcast((*(frequent[c].to_numpy() for c in frequent), _between_words(table)))
