@@ -92,10 +92,11 @@ def linked_prints(prints: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     keys = prints.select("print").repartition(n_tasks, "print").mapInArrow(_key_batches, "key long, print long, stored boolean")
     stored = keys.where("stored").select("key", F.col("print").alias("a")).checkpoint()
     sizes = stored.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("a").alias("a"))
+    # Spark takes the keys for as small as the prints they are made of, and would broadcast them: hence the merge joins.
     long = sizes.where(F.col("size") > short_list).select("key", "a", F.lit(True).alias("long"))
-    short = stored.join(sizes.where(F.col("size") <= short_list).select("key"), "key", "left_semi").withColumn("long", F.lit(False))
+    short = stored.hint("merge").join(sizes.where(F.col("size") <= short_list).select("key"), "key", "left_semi").withColumn("long", F.lit(False))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
-    met = keys.select("key", F.col("print").alias("b")).join(short.unionByName(long), "key")
+    met = keys.select("key", F.col("print").alias("b")).hint("merge").join(short.unionByName(long), "key")
     met = met.where(F.col("long") | ((F.col("a") < F.col("b")) & near)).withColumn("near", near).checkpoint()
     links = met.where("near AND a != b").select("a", "b").distinct()
     members = met.where("long").select(F.col("key").alias("hub"), "a", F.col("b").alias("id"))

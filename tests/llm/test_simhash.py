@@ -61,6 +61,22 @@ def test_links_connect_what_all_pairs_connect(spark, short_list):
     assert {p: found.get(p, p) for p in prints} == groups_of(prints, lambda a, b: bits_apart(a, b) <= MAX_BITS)
 
 
+def test_keys_are_never_broadcast(spark, monkeypatch):
+    prints, plans = spark.range(100).selectExpr("xxhash64(id) AS print"), []
+    checkpoint = type(prints).checkpoint
+
+    def noted(self, *args):
+        out = checkpoint(self, *args)
+        plans.append(self._jdf.queryExecution().toString())
+        return out
+
+    monkeypatch.setattr(type(prints), "checkpoint", noted)
+    linked_prints(prints)
+    # A print has about a hundred keys, which the planner's estimate leaves out.
+    joins = re.findall(r"(\w+Join) \[key#", "".join(plans))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_documents_and_odd_rows(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdeé", k=5)) for _ in range(300)]
