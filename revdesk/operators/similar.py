@@ -59,7 +59,8 @@ def nearest_keys(typed: DataFrame, known: DataFrame) -> DataFrame:
     exact = typed.join(known, "key", "left_semi").select("key", F.col("key").alias("nearest"), F.lit(0).alias("distance"))
     asked = _signed(typed.join(known, "key", "left_anti"), SHORT + MAX_EDITS, _MOVED_PARTS, SHORT + 1 - MAX_EDITS)
     offered = _signed(known, SHORT, _PARTS, SHORT + 1).withColumnRenamed("key", "other")
-    pairs = asked.join(offered, "signature").select("key", "other", F.levenshtein("key", "other").alias("distance"))
+    # Spark takes the signatures for as small as the keys they are made of, and would broadcast them: hence the merge join.
+    pairs = asked.hint("merge").join(offered, "signature").select("key", "other", F.levenshtein("key", "other").alias("distance"))
     # The first and the last of the nearest keys differ when there are several.
     near = pairs.where(F.col("distance") <= MAX_EDITS).groupBy("key").agg(
         F.min(F.struct("distance", "other")).alias("first"), F.max(F.struct(-F.col("distance"), "other")).alias("last")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 from revdesk import jobs
@@ -48,6 +49,14 @@ def test_nearest_keys_equal_comparing_all_pairs(spark):
     assert any(len(x) > SHORT and d > 0 for x, (_, d) in want.items())
 
 
+def test_signatures_are_never_broadcast(spark):
+    keys = spark.createDataFrame([("abcdef",), ("abcdxx",)], "key string")
+    near = nearest_keys(keys, keys.where("key = 'abcdef'"))
+    assert len(near.collect()) == 2
+    # A key has up to hundreds of signatures, which the planner's estimate leaves out.
+    assert set(re.findall(r"(\w+Join) \[signature#", near._jdf.queryExecution().toString())) == {"SortMergeJoin"}
+
+
 def test_chains_circles_and_shared_aliases_are_one_group(spark):
     accounts = spark.createDataFrame(
         [("d", None, " Name ", 0, 0), ("e", None, "name", 0, 0), ("f", None, "", 0, 0), ("g", None, None, 0, 0)], ACCOUNTS
