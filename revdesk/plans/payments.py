@@ -27,7 +27,8 @@ def payment_account_links(payments: DataFrame, accounts: DataFrame) -> DataFrame
     keyed = payments.withColumn("key", F.coalesce(alias_key("handle"), own))
     typed = keyed.select("key").where(~F.col("key").startswith(" ")).distinct()
     known = account_keys(accounts).select(F.col("alias").alias("key")).distinct()
-    found = keyed.join(nearest_keys(typed, known), "key", "left")
+    # Payments take little room in their files but much in memory, so they are never broadcast.
+    found = keyed.hint("merge").join(nearest_keys(typed, known), "key", "left")
     matched_by = (
         F.when(F.col("distance").isNull(), "none")
         .when(F.col("distance") == 0, "exact")

@@ -57,6 +57,13 @@ def test_signatures_are_never_broadcast(spark):
     assert set(re.findall(r"(\w+Join) \[signature#", near._jdf.queryExecution().toString())) == {"SortMergeJoin"}
 
 
+def test_receivables_never_broadcast_the_payments(spark, data_root):
+    owed = jobs.deal_receivables(spark, f"{data_root}/sf0.001", "2019-03-10")
+    assert owed.collect()
+    joins = re.findall(r"(\w+Join) \[key#\d+\], \[key#\d+\], (?:Inner|LeftOuter)", owed._jdf.queryExecution().toString())
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_chains_circles_and_shared_aliases_are_one_group(spark):
     accounts = spark.createDataFrame(
         [("d", None, " Name ", 0, 0), ("e", None, "name", 0, 0), ("f", None, "", 0, 0), ("g", None, None, 0, 0)], ACCOUNTS
