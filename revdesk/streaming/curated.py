@@ -31,14 +31,17 @@ def table_stream(
 ) -> DataFrame:
     """Stream of the Parquet files of table ``name`` landing in ``folder``.
 
-    Files are matched by ``glob`` (default ``<name>.parquet``, the layout of a
-    desk data folder); a landing folder of many files passes e.g. ``*.parquet``.
+    By default that is ``<name>.parquet`` of a desk data folder, one file or a
+    folder of part files; a landing folder of many files passes a ``glob`` that
+    matches their names, e.g. ``*.parquet``.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", glob or f"{name}.parquet")
-    reader = reader.option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    # As a pattern the path may be a file, and may appear after the stream has started.
+    return reader.parquet(f"{folder}/{name}[.]parquet")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> StreamingQuery:

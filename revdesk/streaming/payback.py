@@ -99,7 +99,7 @@ def payback_report_stream(
     as_of: _dt.date,
     since: _dt.date,
     max_files: int | None = None,
-    glob: str = "{name}.parquet",
+    glob: str | None = None,
 ) -> StreamingQuery:
     """Store the payback report for ``as_of`` after every batch of statistics; see :func:`read_report`.
 
@@ -149,7 +149,7 @@ def payback_report_stream(
         drop(f"{target}/totals/epoch={epoch - MERGE_EVERY}")
         drop(f"{target}/report/epoch={epoch - MERGE_EVERY}")
 
-    followers, ads = [table_stream(spark, folder, name, max_files, glob.format(name=name)) for name in ("follower_daily", "ad_stats")]
+    followers, ads = [table_stream(spark, folder, name, max_files, glob and glob.format(name=name)) for name in ("follower_daily", "ad_stats")]
     return run_available(_source_rows(followers, ads), handle, checkpoint)
 
 

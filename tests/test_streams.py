@@ -162,7 +162,7 @@ def test_a_stop_between_write_and_commit_loses_nothing(spark, sf001, scratch, mo
     def stop(*args):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr("revdesk.operators.merge.read_parquet_or_none", lambda s, path, *schema: stop() if "version=" in path else read_parquet_or_none(s, path, *schema))
+    monkeypatch.setattr("revdesk.operators.merge.read_parquet_or_none", lambda s, path, *schema, **options: stop() if "version=" in path else read_parquet_or_none(s, path, *schema, **options))
     with pytest.raises(KeyboardInterrupt):
         SC.curate_follower_batch(rows, target)
     monkeypatch.undo()
@@ -182,5 +182,28 @@ def test_two_versions_of_a_workbook_in_one_batch_leave_the_first(spark, sf001, s
         os.rename(f"{scratch}/{version}/{file}", f"{scratch}/landing/{version}.parquet")
         os.utime(f"{scratch}/landing/{version}.parquet", (1e9 + len(version), 1e9 + len(version)))
     SW.ingest_folder(spark, f"{scratch}/landing", "deals", "deal_sheets", f"{scratch}/cells", f"{scratch}/files", f"{scratch}/checkpoint", glob="*.parquet")
-    want = workbook_cells(rows.where("row_index % 3 != 0").withColumn("folder", F.lit("deals"))).select(*SW.CELL_COLUMNS)
+    want = W.workbook_cells(rows.where("row_index % 3 != 0").withColumn("folder", F.lit("deals"))).select(*SW.CELL_COLUMNS)
     assert sorted(map(str, SW.read_cells(spark, f"{scratch}/cells").collect())) == sorted(map(str, want.collect()))
+
+
+def _in_parts(spark, data, folder, names):
+    """A data folder with the named tables as folders of part files, rows dealt at random, and the others as they are."""
+    os.makedirs(folder)
+    for file in os.listdir(data):
+        if file.removesuffix(".parquet") in names:
+            spark.read.parquet(f"{data}/{file}").repartition(3).write.parquet(f"{folder}/{file}")
+        else:
+            os.symlink(f"{data}/{file}", f"{folder}/{file}")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job", ["upgrade_notice_stream", "ad_stats_latest_stream", "follower_daily_latest_stream", "ad_income_daily_stream", "payback_report_incremental"]
+)
+def test_streams_read_tables_of_several_part_files(spark, data_root, scratch, job):
+    data = f"{data_root}/sf0.001"
+    parts = _in_parts(spark, data, f"{scratch}/tables", ["notifications", "ad_stats", "follower_daily"])
+    run = getattr(jobs, job)
+    options = {"as_of": "2019-03-10"} if job == "payback_report_incremental" else {}
+    want = spark_rows(run(spark, data, **options))
+    assert want and spark_rows(run(spark, parts, **options)) == want
