@@ -53,9 +53,13 @@ def ingest_folder(
     max_files: int | None = None,
     glob: str | None = None,
 ):
-    """Run the ingest stream of one folder until everything available is processed."""
-    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path")
-    stream = table_stream(spark, source, table, max_files, glob).select("*", landed.alias("landed"))
+    """Run the ingest stream of one folder until everything available is processed.
+
+    Files matched by ``glob`` land one by one, each with whole workbooks.  The
+    part files of a table land together, since a workbook may be spread over them.
+    """
+    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path") if glob else F.lit(0)
+    stream = table_stream(spark, source, table, max_files if glob else None, glob).select("*", landed.alias("landed"))
     return run_available(
         stream,
         lambda df, epoch: _ingest_batch(spark, df, epoch, folder, cells_path, files_path),

@@ -11,6 +11,7 @@ from revdesk import jobs
 from revdesk.operators.merge import KEEP_COMMITS, read_current, upsert_latest
 from revdesk.plans import workbooks as W
 from revdesk.plans.duckdb_sql import AD_INCOME_DAILY, AD_LATEST, FOLLOWER_LATEST, UPGRADE_NOTICES
+from revdesk.schemas import SHEET_FOLDERS
 from revdesk.session import read_parquet_or_none
 from revdesk.sources.tables import DeskTables
 from revdesk.streaming import curated as SC
@@ -207,3 +208,9 @@ def test_streams_read_tables_of_several_part_files(spark, data_root, scratch, jo
     options = {"as_of": "2019-03-10"} if job == "payback_report_incremental" else {}
     want = spark_rows(run(spark, data, **options))
     assert want and spark_rows(run(spark, parts, **options)) == want
+
+
+def test_workbooks_spread_over_part_files_are_ingested_whole(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    parts = _in_parts(spark, data, f"{scratch}/tables", SHEET_FOLDERS.values())
+    assert spark_rows(jobs.workbook_ingest_stream(spark, parts)) == spark_rows(jobs.workbook_scan(spark, data))
